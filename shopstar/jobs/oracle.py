@@ -1,5 +1,7 @@
-"""Independent DuckDB statements of what the jobs return (filled in below)."""
+"""Job name -> independent DuckDB statement of its result."""
+
+from shopstar.jobs.duckdb_sql import statements
 
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return statements()

@@ -31,6 +31,12 @@ def _double(c: Column) -> Column:
     return c.cast("double")
 
 
+def rounded_mean(total: Column, count: Column) -> Column:
+    """An exact decimal total divided by a count, rounded to 2 places half
+    away from zero, as a double (null for a zero count)."""
+    return _double(F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2))
+
+
 def kpi_summary(fact: DataFrame, start: str | dt.date, as_of: str | dt.date) -> DataFrame:
     """Headline figures for the period; zeros, never nulls, when it is empty.
 
@@ -141,7 +147,7 @@ def recent_months(fact: DataFrame, months: int = 6) -> DataFrame:
             "total_orders",
             _double(F.round(F.col("rev"), 2)).alias("total_revenue"),
             "total_items_sold",
-            F.round(_double(F.col("rev")) / F.col("n"), 2).alias("avg_order_value"),
+            rounded_mean(F.col("rev"), F.col("n")).alias("avg_order_value"),
         )
         .orderBy(F.desc("month"))
     )
@@ -162,8 +168,8 @@ def tier_report(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         "customer_count",
         "total_orders",
         _double(F.round(F.col("rev"), 2)).alias("total_revenue"),
-        F.round(_double(F.col("rev")) / F.col("n"), 2).alias("avg_order_value"),
-        F.round(F.try_divide(_double(F.col("rev")), F.col("customer_count")), 2).alias("revenue_per_customer"),
+        rounded_mean(F.col("rev"), F.col("n")).alias("avg_order_value"),
+        rounded_mean(F.col("rev"), F.col("customer_count")).alias("revenue_per_customer"),
     ).orderBy(F.desc_nulls_first("total_revenue"), F.asc("customer_tier"))
 
 
@@ -174,14 +180,15 @@ def report_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").cast("bigint").alias("total_customers"),
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
         money_sum(F.col("total_amount")).alias("rev"),
-        F.avg("order_rating").alias("rating"),
+        money_sum(F.col("order_rating")).alias("rating_sum"),
+        F.count("order_rating").alias("ratings"),
         F.count_distinct("product_id").cast("bigint").alias("unique_products"),
     )
     return agg.select(
         "total_customers",
         "total_orders",
         _double(F.round(F.col("rev"), 2)).alias("total_revenue"),
-        F.round(F.col("rating"), 2).alias("avg_rating"),
+        rounded_mean(F.col("rating_sum"), F.col("ratings")).alias("avg_rating"),
         "unique_products",
     )
 
@@ -193,8 +200,11 @@ def catalog_summary(dim_product: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("product_count"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.round(F.avg("sales_price"), 2).alias("avg_price"),
+            money_sum(F.col("sales_price")).alias("_price_sum"),
+            F.count("sales_price").alias("_prices"),
         )
+        .select("product_name", "product_count", "total_quantity",
+                rounded_mean(F.col("_price_sum"), F.col("_prices")).alias("avg_price"))
         .orderBy(F.asc_nulls_last("product_name"))
     )
 
