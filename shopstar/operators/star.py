@@ -64,15 +64,22 @@ def filter_dates(df: DataFrame, start: str | dt.date | None, end: str | dt.date
                  column: str = "order_date") -> DataFrame:
     """Keep rows with ``start <= column <= end`` (either bound optional).
 
-    Bounds are date literals, so the predicate can reach a Parquet scan and,
-    on a table partitioned by date parts, prune partitions.
+    Bounds are date literals, so the predicate can reach a Parquet scan. When
+    the table also carries ``order_year`` (the fact, stored partitioned by it),
+    the same bounds are stated on that column too: a redundant condition for
+    the result, but one that lets Spark skip whole year partitions.
     """
     c = F.col(column)
     cond = F.lit(True)
+    year_col = "order_year" if column == "order_date" and "order_year" in df.columns else None
     if start is not None:
         cond = cond & (c >= F.lit(_date(start)))
+        if year_col:
+            cond = cond & (F.col(year_col) >= F.lit(_date(start).year))
     if end is not None:
         cond = cond & (c <= F.lit(_date(end)))
+        if year_col:
+            cond = cond & (F.col(year_col) <= F.lit(_date(end).year))
     return df.filter(cond)
 
 
