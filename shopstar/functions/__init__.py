@@ -11,7 +11,10 @@ from shopstar.functions.numbers import (
 )
 from shopstar.functions.text import (
     clean_string,
+    clean_text,
+    finish_clean_string,
     null_if_missing,
+    remove_placeholders,
     strip_space,
     title_case_letters,
 )
@@ -20,6 +23,9 @@ __all__ = [
     "DATE_FORMATS",
     "DateFormat",
     "clean_string",
+    "clean_text",
+    "finish_clean_string",
+    "remove_placeholders",
     "null_if_missing",
     "parse_mixed_date",
     "read_decimal",

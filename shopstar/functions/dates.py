@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopstar.functions.text import _col, null_if_missing, strip_space
+from shopstar.functions.text import _col, clean_text
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,15 @@ def _parse_one(text: Column, fmt: DateFormat) -> Column:
 
 
 def parse_mixed_date(
-    c: Column | str, formats: Sequence[DateFormat] = DATE_FORMATS
+    c: Column | str, formats: Sequence[DateFormat] = DATE_FORMATS, cleaned: bool = False
 ) -> Column:
     """Parse text written in any of ``formats`` into a date; null otherwise.
 
-    Missing tokens and blanks are null; the text is trimmed first. The result
-    is one ``coalesce`` over per-format parses, evaluated lazily per row, so a
-    value in the first format costs one pattern test and one parse.
+    Missing tokens and blanks are null; the text is trimmed first (pass
+    ``cleaned=True`` when ``c`` already went through ``clean_text``, so the
+    trim is not repeated in every branch). The result is one ``coalesce`` over
+    per-format parses, evaluated lazily per row, so a value in the first
+    format costs one pattern test and one parse.
     """
-    text = strip_space(null_if_missing(_col(c)))
+    text = _col(c) if cleaned else clean_text(_col(c))
     return F.coalesce(*[_parse_one(text, f) for f in formats])

@@ -11,36 +11,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopstar import rules
-from shopstar.functions.text import _col, null_if_missing, strip_space
+from shopstar.functions.text import _col, clean_text
 
 # Wide enough for every 64-bit integer id, with ten fractional digits.
 ID_DECIMAL = "decimal(38,10)"
 
 
-def _numeric_text(c: Column | str) -> Column:
-    v = strip_space(null_if_missing(c))
+def _numeric_text(c: Column | str, cleaned: bool) -> Column:
+    v = _col(c) if cleaned else clean_text(c)
     return F.when(v.rlike(rules.NUMBER_PATTERN), v)
 
 
-def read_decimal(c: Column | str) -> Column:
-    """Trimmed text read as an exact decimal; ids above 2^53 stay exact."""
-    return _numeric_text(c).try_cast(ID_DECIMAL)
+def read_decimal(c: Column | str, cleaned: bool = False) -> Column:
+    """Trimmed text read as an exact decimal; ids above 2^53 stay exact.
+    ``cleaned`` says ``c`` already went through ``clean_text``."""
+    return _numeric_text(c, cleaned).try_cast(ID_DECIMAL)
 
 
-def read_long(c: Column | str) -> Column:
+def read_long(c: Column | str, cleaned: bool = False) -> Column:
     """Text read as a number and truncated toward zero to a 64-bit integer;
     null when not a number or out of range."""
-    return read_decimal(c).try_cast("bigint")
+    return read_decimal(c, cleaned).try_cast("bigint")
 
 
-def read_int(c: Column | str) -> Column:
+def read_int(c: Column | str, cleaned: bool = False) -> Column:
     """As ``read_long`` for a 32-bit integer."""
-    return read_decimal(c).try_cast("int")
+    return read_decimal(c, cleaned).try_cast("int")
 
 
-def read_double(c: Column | str) -> Column:
+def read_double(c: Column | str, cleaned: bool = False) -> Column:
     """Trimmed text read as a double; null when not plain number text."""
-    return _numeric_text(c).try_cast("double")
+    return _numeric_text(c, cleaned).try_cast("double")
 
 
 def round_half_even(c: Column | str, places: int) -> Column:

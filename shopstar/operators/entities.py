@@ -8,31 +8,29 @@ raw order before incomplete rows are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstar import rules
 from shopstar.functions import (
-    clean_string,
-    null_if_missing,
+    clean_text,
+    finish_clean_string,
     parse_mixed_date,
+    read_decimal,
     read_double,
     read_int,
     read_long,
-    strip_space,
+    remove_placeholders,
 )
 from shopstar.operators.cleaning import (
-    clean_product_name,
     date_parts,
     flag_value,
     normalize_headers,
     profit_margin,
     rating_statistics,
-    rating_value,
     repaired_rating,
     require_columns,
     stock_value,
-    valid_id_value,
 )
 
 CUSTOMER_COLUMNS = [
@@ -57,6 +55,10 @@ def _passthrough(df: DataFrame, names: list[str]) -> list:
     return [F.col(c) for c in names if c in df.columns]
 
 
+def _text_or_null(df: DataFrame, name: str, prepare) -> Column:
+    return prepare(F.col(name)) if name in df.columns else F.lit(None).cast("string")
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Cleaned customer records, one per raw record with a usable id.
 
@@ -64,71 +66,90 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     becomes 12 and may repeat another id). Text fields are tidied and
     defaulted; unparsable sign-up dates stay as null with the row kept.
     Repeated records are all kept: de-duplication is the upsert's job.
+
+    Each raw cell is prepared (tokens nulled, stripped) once in a first
+    projection; the rules then read the prepared columns.
     """
     df = normalize_headers(raw)
     require_columns(df, ["customer_id"])
     fills = rules.CUSTOMER_FILLS
-    kept = df.withColumn("_id", valid_id_value(F.col("customer_id"))).filter(F.col("_id").isNotNull())
-    signup = parse_mixed_date(F.col("signup_date")) if "signup_date" in df.columns else F.lit(None).cast("date")
-
-    def text(name: str):
-        value = clean_string(F.col(name)) if name in df.columns else F.lit(None).cast("string")
-        return F.coalesce(value, F.lit(fills[name])).alias(name)
-
-    out = kept.select(
+    texts = ["city", "customer_tier", "preferred_contact_method"]
+    staged = df.select(
+        read_decimal(F.col("customer_id")).alias("_id"),
+        _text_or_null(df, "signup_date", clean_text).alias("_signup"),
+        *[_text_or_null(df, c, remove_placeholders).alias(f"_{c}") for c in texts],
+        *_passthrough(df, ["ingested_at", "source_file"]),
+    ).filter(F.col("_id") > 0)
+    out = staged.select(
         F.col("_id").try_cast("bigint").alias("customer_id"),
-        text("city"),
-        signup.alias("signup_date"),
-        text("customer_tier"),
-        text("preferred_contact_method"),
+        *[F.coalesce(finish_clean_string(F.col(f"_{c}")), F.lit(fills[c])).alias(c) for c in texts],
+        parse_mixed_date(F.col("_signup"), cleaned=True).alias("signup_date"),
         *_passthrough(df, ["ingested_at", "source_file"]),
     )
     out = out.withColumns(date_parts(F.col("signup_date"), "signup"))
     return out.select(*[c for c in CUSTOMER_COLUMNS if c in out.columns])
 
 
-def _date_gate(valid_dates):
-    return F.when(valid_dates > 0, F.lit(True)).otherwise(
-        F.raise_error(F.lit("no order date could be parsed; refusing to clean the order export"))
-    )
+def typed_row(*columns: Column) -> Column:
+    """One output row per input row holding ``columns``, as a generator.
+
+    Catalyst pushes a filter below a projection by copying the projected
+    expressions into the filter, so a filter on parsed values would parse
+    every date and number twice. Values produced by a generator cannot be
+    copied that way: each is computed once, and the filter reads the result.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def order_statistics(staged: DataFrame, has_rating: bool):
+    """The whole-column figures the order rules need, in one aggregate pass:
+    parsable dates and, with ratings, the invalid count and valid median.
+    The result is a single row whatever the data size."""
+    stats = [F.count(parse_mixed_date(F.col("_order_date"), cleaned=True)).alias("valid_dates")]
+    if has_rating:
+        stats += rating_statistics(read_double(F.col("_order_rating"), cleaned=True))
+    return staged.agg(*stats).first()
 
 
 def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
     """Every raw order row with its cleaned, typed values, before the
     incomplete rows are dropped.
 
-    Ratings are repaired over all rows here. With ``gate`` the plan fails at
-    run time when no order date parses. Raw ``order_id`` is kept as
-    ``raw_order_id`` so rejected rows can be traced.
+    Ratings are repaired over all rows here. With ``gate`` the call fails
+    before any row is processed when no order date parses. Raw ``order_id``
+    is kept as ``raw_order_id`` so rejected rows can be traced. Each raw cell
+    is prepared once in a first projection; one small aggregate job computes
+    the date coverage and the rating statistics together.
     """
     df = normalize_headers(raw)
     require_columns(df)
-    order_date = parse_mixed_date(F.col("order_date"))
     has_rating = "order_rating" in df.columns
-    stats = [F.count(order_date).alias("valid_dates")]
-    if has_rating:
-        stats += rating_statistics(rating_value(F.col("order_rating")))
-    summary = df.agg(F.struct(*stats).alias("s")).scalar()
-    staged = df.withColumn("_s", summary)
-    if gate:
-        staged = staged.filter(_date_gate(F.col("_s.valid_dates")))
+    text_cols = list(rules.REQUIRED_ORDER_COLUMNS) + (["order_rating"] if has_rating else [])
+    staged = df.select(
+        F.col("order_id").alias("raw_order_id"),
+        *[clean_text(F.col(c)).alias(f"_{c}") for c in text_cols],
+        *_passthrough(df, ["ingested_at", "source_file"]),
+    )
+    stats = order_statistics(staged, has_rating) if (gate or has_rating) else None
+    if gate and stats["valid_dates"] == 0:
+        raise NoParsableDatesError("no order date could be parsed; refusing to clean the order export")
     if has_rating:
-        rating = F.coalesce(
-            repaired_rating(rating_value(F.col("order_rating")),
-                            F.col("_s.invalid_ratings"), F.col("_s.rating_median")),
-            F.lit(rules.DEFAULT_RATING),
-        )
+        rating = read_double(F.col("_order_rating"), cleaned=True)
+        repaired = repaired_rating(rating, F.lit(stats["invalid_ratings"]), F.lit(stats["rating_median"]))
+        rating_out = F.coalesce(repaired, F.lit(rules.DEFAULT_RATING))
     else:
-        rating = F.lit(rules.DEFAULT_RATING)
+        rating_out = F.lit(rules.DEFAULT_RATING)
     typed = staged.select(
-        F.col("order_id").alias("raw_order_id"),
-        read_long(F.col("order_id")).alias("order_id"),
-        read_long(F.col("customer_id")).alias("customer_id"),
-        strip_space(null_if_missing(F.col("product_id"))).alias("product_id"),
-        read_int(F.col("quantity")).alias("quantity"),
-        order_date.alias("order_date"),
-        rating.cast("double").alias("order_rating"),
-        *_passthrough(df, ["ingested_at", "source_file"]),
+        typed_row(
+            F.col("raw_order_id"),
+            read_long(F.col("_order_id"), cleaned=True).alias("order_id"),
+            read_long(F.col("_customer_id"), cleaned=True).alias("customer_id"),
+            F.col("_product_id").alias("product_id"),
+            read_int(F.col("_quantity"), cleaned=True).alias("quantity"),
+            parse_mixed_date(F.col("_order_date"), cleaned=True).alias("order_date"),
+            rating_out.cast("double").alias("order_rating"),
+            *_passthrough(df, ["ingested_at", "source_file"]),
+        )
     )
     return typed.withColumns(date_parts(F.col("order_date"), "order", weekday_name=True))
 
@@ -158,18 +179,20 @@ def clean_products(raw: DataFrame) -> DataFrame:
     df = normalize_headers(raw)
     require_columns(df, ["product_id", "quantity", "cost", "sales_price"])
     numbers = ["quantity", "cost", "sales_price"]
-    name = clean_product_name(F.col("product_name")) if "product_name" in df.columns else F.lit(rules.UNKNOWN_PRODUCT)
-    gluten = clean_string(F.col("gluten_free")) if "gluten_free" in df.columns else F.lit(None).cast("string")
-    read = df.select(
-        strip_space(null_if_missing(F.col("product_id"))).alias("product_id"),
-        name.alias("product_name"),
-        F.coalesce(gluten, F.lit(rules.GLUTEN_FREE_FILL)).alias("gluten_free"),
-        *[read_double(F.col(c)).alias(c) for c in numbers],
+    staged = df.select(
+        clean_text(F.col("product_id")).alias("product_id"),
+        _text_or_null(df, "product_name", clean_text).alias("_name"),
+        _text_or_null(df, "gluten_free", remove_placeholders).alias("_gluten"),
+        *[clean_text(F.col(c)).alias(f"_{c}") for c in numbers],
     )
-    medians = read.agg(F.struct(*[F.median(c).alias(c) for c in numbers]).alias("m")).scalar()
-    filled = read.withColumn("_m", medians).withColumns(
-        {c: F.coalesce(F.col(c), F.col("_m")[c]) for c in numbers}
+    read = staged.select(
+        "product_id",
+        F.coalesce(F.nullif(F.col("_name"), F.lit("")), F.lit(rules.UNKNOWN_PRODUCT)).alias("product_name"),
+        F.coalesce(finish_clean_string(F.col("_gluten")), F.lit(rules.GLUTEN_FREE_FILL)).alias("gluten_free"),
+        *[read_double(F.col(f"_{c}"), cleaned=True).alias(c) for c in numbers],
     )
+    medians = read.agg(*[F.median(c).alias(c) for c in numbers]).first()
+    filled = read.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in numbers})
     out = filled.select(
         "product_id",
         "product_name",

@@ -25,6 +25,10 @@ WHITESPACE_CLASS = (
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same set as a string of characters, derived from Python's own rule
+# (every code point whose ``str.isspace()`` is true), for Spark's ``btrim``.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
+
 # Plain decimal number text: optional sign, digits with an optional point,
 # optional exponent. Infinity, NaN and hexadecimal forms are not numbers here.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"

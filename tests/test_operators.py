@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopstar.operators import analytics, quality
@@ -18,7 +17,7 @@ from shopstar.operators.cleaning import (
     repair_ratings,
     validate_ids,
 )
-from shopstar.operators.entities import clean_customers, clean_orders, clean_products
+from shopstar.operators.entities import NoParsableDatesError, clean_customers, clean_orders, clean_products
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, join_known_customers
 from shopstar.rules import LoadWindow
 from tests.helpers import column, raw_customers, raw_orders, raw_products, text_frame
@@ -106,8 +105,8 @@ def test_clean_orders_requires_columns(spark):
 
 def test_clean_orders_fails_when_no_date_parses(spark):
     df = raw_orders(spark, [("1", "1", "P1", "1", "invalid", "4"), ("2", "1", "P1", "1", "TBD", "4")])
-    with pytest.raises(PySparkException, match="no order date"):
-        clean_orders(df).collect()
+    with pytest.raises(NoParsableDatesError, match="no order date"):
+        clean_orders(df)
 
 
 def test_clean_orders_drops_incomplete_rows(spark):
