@@ -102,9 +102,10 @@ def typed_row(*columns: Column) -> Column:
 
 
 def order_statistics(staged: DataFrame, has_rating: bool):
-    """The whole-column figures the order rules need, in one aggregate pass:
-    parsable dates and, with ratings, the invalid count and valid median.
-    The result is a single row whatever the data size."""
+    """The whole-column figures the order rules need, in one aggregate pass
+    over the prepared date and rating columns: how many dates parse and, with
+    ratings, the invalid count and the median of valid ratings. Partial
+    aggregates run on every partition; the result is one row at any scale."""
     stats = [F.count(parse_mixed_date(F.col("_order_date"), cleaned=True)).alias("valid_dates")]
     if has_rating:
         stats += rating_statistics(read_double(F.col("_order_rating"), cleaned=True))

@@ -20,12 +20,13 @@ from shopstar.operators.entities import (
     ORDER_COLUMNS,
     PRODUCT_COLUMNS,
     NoParsableDatesError,
+    order_statistics,
     clean_customers,
     clean_orders,
     clean_products,
 )
 from shopstar.operators.cleaning import normalize_headers, require_columns
-from shopstar.operators.quality import date_parse_coverage
+from shopstar.functions import clean_text
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
 from shopstar.sources import schemas
@@ -42,10 +43,11 @@ STAR_ORDER = ("dim_date", "dim_customer", "dim_product", "fact_orders")
 
 def check_order_export(raw_orders: DataFrame) -> None:
     """Gates of the transform: required columns (plan time) and at least one
-    parsable order date (one aggregate job). Nothing is written before both pass."""
-    require_columns(normalize_headers(raw_orders))
-    coverage = date_parse_coverage(raw_orders, gate=False).first()
-    if coverage is None or coverage["valid_dates"] == 0:
+    parsable order date (one aggregate job). Nothing is written before both
+    pass."""
+    orders = require_columns(normalize_headers(raw_orders))
+    staged = orders.select(clean_text(F.col("order_date")).alias("_order_date"))
+    if order_statistics(staged, has_rating=False)["valid_dates"] == 0:
         raise NoParsableDatesError("no order date could be parsed; nothing was written")
 
 

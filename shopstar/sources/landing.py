@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shopstar.operators.cleaning import null_missing_tokens
 from shopstar.sources import schemas
+from shopstar.sources.warehouse import spread_scan
 
 RAW_TABLES: dict[str, StructType] = {
     "customers": schemas.RAW_CUSTOMERS,
@@ -48,43 +49,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    hpath, fs = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-# Below this much stored data per task, spreading a scan is not worth a shuffle.
-SPREAD_MIN_BYTES_PER_TASK = 1 << 20
-
-
-def spread_scan(df: DataFrame, stored_bytes: int, min_bytes_per_task: int = SPREAD_MIN_BYTES_PER_TASK) -> DataFrame:
-    """Spread a scan that arrives in too few splits over the cluster.
-
-    A landed table stored as one large row group or one unsplittable file is
-    read by a single task, and every row-level rule after it (trimming,
-    parsing, casting) then runs on one core. When the scan has fewer
-    partitions than the cluster's default parallelism and holds at least
-    ``min_bytes_per_task`` per extra task, the rows are redistributed
-    round-robin (deterministically, so a retried task reads the same rows).
-    A table landed as many files already has enough splits and is left alone.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    target = min(parallelism, stored_bytes // max(min_bytes_per_task, 1))
-    return df.repartition(int(target)) if target > splits else df
-
-
 def read_landed(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one landed table; fail if it is absent rather than yield no rows.
 
     With ``schema`` the declared columns are selected by name and cast, so a
     table whose columns are stored in another order still binds correctly.
-    A table that arrives in too few splits is spread (``spread_scan``).
+    A table that arrives in fewer splits than the cluster has cores (one large
+    row group, one unsplittable file) is spread first (``spread_scan``).
     """
     path = table_path(folder, name)
     if not _exists(spark, path) and not os.path.exists(path):
         raise MissingInputError(f"landed table not found: {path}")
-    df = spread_scan(spark.read.parquet(path), _stored_bytes(spark, path))
+    df = spread_scan(spark.read.parquet(path))
     if schema is None:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]

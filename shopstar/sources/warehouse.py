@@ -42,6 +42,41 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shopstar/{label}/{uuid.uuid4().hex}"
 
 
+# Below this much stored input per task, spreading a scan is not worth a shuffle.
+SPREAD_MIN_BYTES_PER_TASK = 256 << 10
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes stored in the files a DataFrame reads."""
+    spark = df.sparkSession
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
+def spread_scan(df: DataFrame, min_bytes_per_task: int = SPREAD_MIN_BYTES_PER_TASK) -> DataFrame:
+    """Spread rows that arrive in too few splits over the cluster.
+
+    A table stored as one large row group or one unsplittable file is read by
+    a single task, and every row-level rule after it (trimming, parsing,
+    casting) then runs on one core. When the scan has fewer partitions than
+    the cluster's default parallelism and holds at least
+    ``min_bytes_per_task`` per extra task, the rows are redistributed
+    round-robin (deterministically, so a retried task reads the same rows).
+    A table landed as many files already has enough splits and is left
+    alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= parallelism:
+        return df
+    target = min(parallelism, stored_bytes(df) // max(min_bytes_per_task, 1))
+    return df.repartition(int(target)) if target > splits else df
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
