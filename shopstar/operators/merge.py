@@ -9,7 +9,7 @@ gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.operators.star import join_repeated, load_window, multiplicity
@@ -51,11 +51,18 @@ def upsert_customers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def latest_order_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
     """For each order id, its rows with the greatest ``ingested_at``, exact
-    repeats collapsed. One shuffle on the key: the window and the
-    de-duplication share its partitioning."""
-    w = Window.partitionBy(key)
-    newest = orders.withColumn("_newest", F.max("ingested_at").over(w))
-    return newest.filter(F.col("ingested_at") == F.col("_newest")).drop("_newest").dropDuplicates()
+    repeats collapsed.
+
+    The newest landing time per key is a grouped ``max`` (combined map-side,
+    so an id repeated in a third of the rows sends one partial row per
+    partition); joining it back keeps that landing's rows, and Spark's
+    adaptive execution splits a skewed join partition. The final
+    de-duplication is again an aggregation with map-side combining. A window
+    per key would instead sort every row of a hot key in one task.
+    """
+    newest = orders.groupBy(key).agg(F.max("ingested_at").alias("_newest"))
+    kept = orders.join(newest, (orders[key] == newest[key]) & (orders["ingested_at"] == newest["_newest"]), "left_semi")
+    return kept.dropDuplicates()
 
 
 def merge_order_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
