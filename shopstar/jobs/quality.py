@@ -9,7 +9,7 @@ from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import quality
 from shopstar.operators.cleaning import missing_profile as profile
 from shopstar.operators.cleaning import null_missing_tokens
-from shopstar.operators.star import dim_date, filter_future, filter_year
+from shopstar.operators.star import dim_date
 from shopstar.sources import landing
 from shopstar.sources.warehouse import overwrite_table, read_table, run_folder
 
@@ -31,20 +31,18 @@ def name_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows after each stage, raw exports to the fact."""
-    orders = cleaned_orders(spark, folder)
-    in_year = filter_year(orders, WINDOW.year)
-    return quality.stage_counts({
+    """Rows after each stage, raw exports to the fact. The three order stages
+    are counted in one pass over the cleaned orders."""
+    orders = quality.order_stage_counts(cleaned_orders(spark, folder), WINDOW)
+    others = quality.stage_counts({
         "raw_customers": landing.raw_customers(spark, folder),
         "raw_orders": landing.raw_orders(spark, folder),
         "raw_products": landing.raw_products(spark, folder),
         "clean_customers": cleaned_customers(spark, folder),
-        "clean_orders": orders,
         "clean_products": cleaned_products(spark, folder),
-        "orders_in_year": in_year,
-        "orders_not_future": filter_future(in_year, WINDOW.as_of),
         "fact": fact_rows(spark, folder),
     })
+    return others.unionByName(orders)
 
 
 def future_date_audit(spark: SparkSession, folder: str) -> DataFrame:

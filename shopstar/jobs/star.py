@@ -30,7 +30,7 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "build_fact")
     frame = fact_rows(spark, folder)
     path = f"{out}/star/fact_orders"
-    overwrite_table(pipeline._star_select(frame, "fact_orders", pipeline.default_load_ts(WINDOW)), path)
+    overwrite_table(pipeline.star_table_rows(frame, "fact_orders", pipeline.default_load_ts(WINDOW)), path)
     totals_path = f"{out}/load_totals"
     stored = read_table(spark, path)
     overwrite_table(stored.agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").alias("revenue")),
@@ -101,8 +101,8 @@ def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "build_dimensions")
     dim_customer, dim_product = dimensions(spark, folder)
     stamp = pipeline.default_load_ts(WINDOW)
-    overwrite_table(pipeline._star_select(dim_customer, "dim_customer", stamp), f"{out}/star/dim_customer")
-    overwrite_table(pipeline._star_select(dim_product, "dim_product", stamp), f"{out}/star/dim_product")
+    overwrite_table(pipeline.star_table_rows(dim_customer, "dim_customer", stamp), f"{out}/star/dim_customer")
+    overwrite_table(pipeline.star_table_rows(dim_product, "dim_product", stamp), f"{out}/star/dim_product")
     stored = read_table(spark, f"{out}/star/dim_product")
     contract = cleaned_products(spark, folder).schema
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.fields])

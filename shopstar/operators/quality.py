@@ -92,6 +92,20 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def order_stage_counts(orders: DataFrame, window: LoadWindow) -> DataFrame:
+    """Cleaned orders, those of the load year, and those of the load year not
+    after the as-of date, counted in one aggregate pass."""
+    d = F.col("order_date")
+    in_year = d.between(F.lit(dt.date(window.year, 1, 1)), F.lit(dt.date(window.year, 12, 31)))
+    not_future = in_year & (d <= F.lit(dt.date.fromisoformat(window.as_of)))
+    wide = orders.agg(
+        F.count(F.lit(1)).cast("bigint").alias("clean_orders"),
+        F.count_if(in_year).cast("bigint").alias("orders_in_year"),
+        F.count_if(not_future).cast("bigint").alias("orders_not_future"),
+    )
+    return wide.unpivot([], ["clean_orders", "orders_in_year", "orders_not_future"], "stage", "row_count")
+
+
 def future_date_audit(orders: DataFrame, window: LoadWindow, sample: int = 5) -> DataFrame:
     """Orders of the load year dated after the as-of date: their number, on
     each of the ``sample`` earliest distinct such dates."""

@@ -81,7 +81,7 @@ def default_load_ts(window: LoadWindow) -> dt.datetime:
     return dt.datetime.combine(dt.date.fromisoformat(window.as_of), dt.time())
 
 
-def _star_select(df: DataFrame, table: str, load_ts: dt.datetime | None) -> DataFrame:
+def star_table_rows(df: DataFrame, table: str, load_ts: dt.datetime | None) -> DataFrame:
     """Project ``df`` onto a declared star table, casting by name and
     stamping the audit columns."""
     cols = []
@@ -123,7 +123,7 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: Da
     paths = create_star_schema(spark, folder)
     frames = star_dataframes(spark, cleaned, aliases, window)
     for table in STAR_ORDER:
-        stamped = _star_select(frames[table], table, stamp) if table != "dim_date" else frames[table]
+        stamped = star_table_rows(frames[table], table, stamp) if table != "dim_date" else frames[table]
         overwrite_table(stamped, paths[table])
     return paths
 
