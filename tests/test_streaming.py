@@ -38,3 +38,23 @@ def test_clean_orders_stream_writes_each_row_once(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     out = streams.stream_clean_orders(spark, folder)
     assert out.count() == landing.raw_orders(spark, folder).count() - 139
+
+
+def test_monthly_revenue_state_across_batches_and_restarts(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    raw = landing.raw_orders(spark, folder)
+    customers, products = cleaned_customers(spark, folder), cleaned_products(spark, folder)
+    source, out = os.path.join(scratch, "feed"), os.path.join(scratch, "monthly")
+    # Repeated order ids land in different batches, so the running distinct
+    # count must remember ids across batches and restarts.
+    for i, part in enumerate(raw.randomSplit([0.4, 0.3, 0.3], seed=11)):
+        part.write.mode("overwrite").parquet(os.path.join(source, f"batch={i}"))
+        for _ in range(2):
+            priced = feed_jobs.priced_feed(feed_jobs.order_feed(spark, source + "/*"), customers, products,
+                                           WINDOW.as_of)
+            feed_jobs.run_to_end(feed_jobs.running_monthly_revenue(priced, out))
+    streamed = feed_jobs.monthly_revenue_result(spark, out)
+    batch = feed_jobs.priced_feed(raw, customers, products, WINDOW.as_of)
+    expected = batch.groupBy("month").agg(F.count_distinct("order_id").alias("orders"),
+                                          F.sum("total_amount").cast("double").alias("revenue"))
+    assert compare(streamed.collect(), expected.collect()) is None
