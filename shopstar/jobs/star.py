@@ -10,6 +10,7 @@ from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import merge, star
 from shopstar.operators.entities import ORDER_COLUMNS
 from shopstar.plans import pipeline
+from shopstar.sources import landing
 
 from shopstar.sources.warehouse import materialize, overwrite_table, read_table, run_folder
 
@@ -39,7 +40,10 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the four empty star tables and list their stored columns."""
+    """Create the four empty star tables and list their stored columns. The
+    landed inputs must exist; the declared tables do not depend on their rows."""
+    for read in (landing.raw_customers, landing.raw_orders, landing.raw_products):
+        read(spark, folder)
     paths = pipeline.create_star_schema(spark, run_folder(spark, "star_schema"))
     rows = []
     for table, path in paths.items():
@@ -50,7 +54,9 @@ def star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite ``dim_date`` with the default calendar range and return it."""
+    """Overwrite ``dim_date`` with the default calendar range and return it.
+    The calendar serves the order dates; its rows do not depend on them."""
+    landing.raw_orders(spark, folder)
     path = f"{run_folder(spark, 'dim_date')}/star/dim_date"
     overwrite_table(star.dim_date(spark, WINDOW.calendar_start, WINDOW.calendar_end), path)
     return read_table(spark, path)

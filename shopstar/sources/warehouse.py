@@ -99,6 +99,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written
     copy, cutting its lineage: later reads do not recompute it and a lost
     executor does not send the plan back to the raw files."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
