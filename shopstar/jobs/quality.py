@@ -92,3 +92,13 @@ def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_order_audit(cleaned_orders(spark, folder))
+
+
+def order_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing delay of cleaned orders per landing month."""
+    return quality.order_landing_delay(cleaned_orders(spark, folder))
+
+
+def product_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids listed with more than one price in the cleaned catalogue."""
+    return quality.product_price_conflicts(cleaned_products(spark, folder))

@@ -264,3 +264,43 @@ def distinct_value_report(df: DataFrame, column: str, **derived) -> DataFrame:
     values = df.select(F.col(column).alias("raw_value")).distinct()
     return values.select("raw_value", *[expr(F.col("raw_value")).alias(name) for name, expr in derived.items()])
 
+
+
+def landing_date(ts) -> "F.Column":
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def order_landing_delay(orders: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """How late cleaned order rows land, per landing month: rows, rows landing
+    more than ``late_after_days`` after their order date, pre-orders (dated
+    after they landed), and the median and largest delay in days.
+
+    The exact median keeps one count per distinct delay per month, which is
+    bounded by the range of delays, so the aggregation stays small.
+    """
+    delay = F.datediff(landing_date(F.col("ingested_at")), F.col("order_date"))
+    staged = orders.select(F.trunc(landing_date(F.col("ingested_at")), "month").alias("landing_month"),
+                           delay.alias("delay_days"))
+    return staged.groupBy("landing_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("delay_days") > late_after_days).cast("bigint").alias("late_rows"),
+        F.count_if(F.col("delay_days") < 0).cast("bigint").alias("preorder_rows"),
+        F.median("delay_days").cast("double").alias("median_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+
+
+def product_price_conflicts(products: DataFrame) -> DataFrame:
+    """Catalogue product ids listed with more than one sales price: their
+    rows, distinct prices and price range. Each such id multiplies every
+    matching order line in the fact."""
+    per_price = products.filter(F.col("product_id").isNotNull()).groupBy("product_id", "sales_price").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_id = per_price.groupBy("product_id").agg(
+        F.sum("n").cast("bigint").alias("catalogue_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_prices"),
+        F.min("sales_price").alias("min_price"),
+        F.max("sales_price").alias("max_price"),
+    )
+    return per_id.filter(F.col("distinct_prices") > 1)
