@@ -28,15 +28,27 @@ def read_decimal(c: Column | str, cleaned: bool = False) -> Column:
     return _numeric_text(c, cleaned).try_cast(ID_DECIMAL)
 
 
+# Digit strings short enough to fit the integer type whatever the digits.
+_PLAIN_INTEGER = {"bigint": r"^[+-]?[0-9]{1,18}$", "int": r"^[+-]?[0-9]{1,9}$"}
+
+
+def _read_integer(c: Column | str, cleaned: bool, type_name: str) -> Column:
+    v = _col(c) if cleaned else clean_text(c)
+    exact = read_decimal(v, cleaned=True).try_cast(type_name)
+    return F.when(v.rlike(_PLAIN_INTEGER[type_name]), v.try_cast(type_name)).otherwise(exact)
+
+
 def read_long(c: Column | str, cleaned: bool = False) -> Column:
     """Text read as a number and truncated toward zero to a 64-bit integer;
-    null when not a number or out of range."""
-    return read_decimal(c, cleaned).try_cast("bigint")
+    null when not a number or out of range. Plain digit strings take a direct
+    integer cast; anything else (``12.0``, ``1e3``, 19 digits) goes through
+    the exact decimal reading."""
+    return _read_integer(c, cleaned, "bigint")
 
 
 def read_int(c: Column | str, cleaned: bool = False) -> Column:
     """As ``read_long`` for a 32-bit integer."""
-    return read_decimal(c, cleaned).try_cast("int")
+    return _read_integer(c, cleaned, "int")
 
 
 def read_double(c: Column | str, cleaned: bool = False) -> Column:

@@ -236,14 +236,16 @@ def standardize_dates(df: DataFrame, column: str, output: str | None = None) ->
 
 def date_parts(date: Column, prefix: str, weekday_name: bool = False) -> dict[str, Column]:
     """Year, month and quarter of a date (null for a null date), optionally the
-    full English weekday name."""
+    full English weekday name (a lookup on the weekday number, cheaper per
+    row than formatting the date)."""
     parts = {
         f"{prefix}_year": F.year(date),
         f"{prefix}_month": F.month(date),
         f"{prefix}_quarter": F.quarter(date),
     }
     if weekday_name:
-        parts[f"{prefix}_day_of_week"] = F.date_format(date, "EEEE")
+        names = F.array(*[F.lit(n) for n in rules.WEEKDAY_NAMES])
+        parts[f"{prefix}_day_of_week"] = F.when(date.isNotNull(), F.element_at(names, F.weekday(date) + 1))
     return parts
 
 

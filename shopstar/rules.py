@@ -33,6 +33,9 @@ WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace(
 # optional exponent. Infinity, NaN and hexadecimal forms are not numbers here.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# English weekday names, Monday first (Spark's weekday() numbers Monday 0).
+WEEKDAY_NAMES: tuple[str, ...] = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 # Substrings deleted by string cleaning, in this order (case-sensitive).
 PLACEHOLDER_WORDS: tuple[str, ...] = ("NULL", "None")
 

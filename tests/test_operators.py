@@ -220,3 +220,11 @@ def test_dim_date(spark):
         dt.date(2020, 1, 1), "Wednesday", 3, False, "January")
     weekend = cal.filter(F.col("is_weekend")).select("day_name").distinct().collect()
     assert sorted(r[0] for r in weekend) == ["Saturday", "Sunday"]
+
+
+def test_weekday_name_of_a_missing_date_is_null(spark):
+    from shopstar.operators.cleaning import date_parts
+
+    df = spark.createDataFrame([(dt.date(2026, 1, 5),), (None,), (dt.date(2026, 1, 11),)], "d date")
+    names = [r[0] for r in df.select(date_parts(F.col("d"), "x", weekday_name=True)["x_day_of_week"]).collect()]
+    assert names == ["Monday", None, "Sunday"]
