@@ -468,6 +468,20 @@ FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
 JOIN clean_products p ON o.product_id = p.product_id
 WHERE o.order_date <= {_AS_OF} GROUP BY 1 ORDER BY 1"""
 
+ORDER_LANDING_DELAY_SQL = _ORDERS_ONLY + """
+SELECT CAST(date_trunc('month', landed) AS DATE) AS landing_month, count(*) AS rows,
+       count(*) FILTER (WHERE delay > 7) AS late_rows, count(*) FILTER (WHERE delay < 0) AS preorder_rows,
+       CAST(median(delay) AS DOUBLE) AS median_delay_days, max(delay) AS max_delay_days
+FROM (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS landed,
+             datediff('day', order_date, CAST(timezone('UTC', ingested_at) AS DATE)) AS delay
+      FROM clean_orders)
+GROUP BY 1"""
+PRODUCT_PRICE_CONFLICTS_SQL = _PRODUCTS_ONLY + """
+SELECT product_id, sum(n) AS catalogue_rows, count(*) AS distinct_prices, min(sales_price) AS min_price,
+       max(sales_price) AS max_price
+FROM (SELECT product_id, sales_price, count(*) AS n FROM clean_products WHERE product_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY product_id HAVING count(*) > 1"""
+
 
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement, for every job with a fixed expected result."""

@@ -17,8 +17,8 @@ from shopstar.sources.warehouse import materialize, overwrite_table, read_table,
 _ORDER_SHORT = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
 
 
-def _fact_as_contract(df: DataFrame) -> DataFrame:
-    """A stored fact table with the fact's contract types (money as double)."""
+def _fact_as_cleaned_types(df: DataFrame) -> DataFrame:
+    """A stored fact table with the fact's cleaned types (money as double)."""
     return df.select(
         *[F.col(c).cast("double").alias(c) if c in ("order_rating", "total_amount") else F.col(c)
           for c in star.FACT_COLUMNS]
@@ -36,7 +36,7 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_table(spark, path)
     overwrite_table(stored.agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").alias("revenue")),
                     totals_path)
-    return _fact_as_contract(stored)
+    return _fact_as_cleaned_types(stored)
 
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,15 +103,15 @@ def join_fact_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite ``dim_customer`` and ``dim_product``; return the product
-    dimension as stored (contract types)."""
+    dimension as stored, in its cleaned types."""
     out = run_folder(spark, "build_dimensions")
     dim_customer, dim_product = dimensions(spark, folder)
     stamp = pipeline.default_load_ts(WINDOW)
     overwrite_table(pipeline.star_table_rows(dim_customer, "dim_customer", stamp), f"{out}/star/dim_customer")
     overwrite_table(pipeline.star_table_rows(dim_product, "dim_product", stamp), f"{out}/star/dim_product")
     stored = read_table(spark, f"{out}/star/dim_product")
-    contract = cleaned_products(spark, folder).schema
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.fields])
+    cleaned = cleaned_products(spark, folder).schema
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in cleaned.fields])
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:

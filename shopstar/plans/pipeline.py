@@ -105,7 +105,7 @@ def create_star_schema(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def star_dataframes(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame,
                     window: LoadWindow) -> dict[str, DataFrame]:
-    """The four star tables as DataFrames (contract types, before storage typing)."""
+    """The four star tables as DataFrames (cleaned types, before storage typing)."""
     dim_customer, dim_product = build_dimensions(cleaned["customers"], cleaned["products"], aliases)
     return {
         "dim_date": dim_date(spark, window.calendar_start, window.calendar_end),

@@ -22,7 +22,7 @@ def _date(y, m, d):
         return None
 
 
-def reference_parse(s):
+def rules_in_python(s):
     if s is None or s in MISSING_TOKENS:
         return None
     t = s.strip()
@@ -69,10 +69,10 @@ def spellings(rng, n):
     return out
 
 
-def test_parse_matches_reference(spark):
+def test_parse_matches_plain_python_rules(spark):
     values = spellings(random.Random(20260915), 4000) + ["", "NULL", "n/a", None, "TBD", "0000-00-00"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_mixed_date(F.col("v"))).collect()]
-    mismatches = [(v, g, reference_parse(v)) for v, g in zip(values, got) if g != reference_parse(v)]
+    mismatches = [(v, g, rules_in_python(v)) for v, g in zip(values, got) if g != rules_in_python(v)]
     assert not mismatches, mismatches[:10]
     assert sum(g is not None for g in got) > len(values) // 3
