@@ -27,6 +27,7 @@ from shopstar.operators.entities import (
 )
 from shopstar.operators.cleaning import normalize_headers, require_columns
 from shopstar.functions import clean_text
+from shopstar.operators.quality import primary_key_check
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
 from shopstar.sources import schemas
@@ -115,13 +116,35 @@ def star_dataframes(spark: SparkSession, cleaned: Mapping[str, DataFrame], alias
     }
 
 
+class RepeatedKeysError(ValueError):
+    """A dimension key is repeated, so the fact would multiply order lines."""
+
+
+def check_unique_keys(frames: Mapping[str, DataFrame]) -> None:
+    """Fail naming the dimensions whose declared key is null or repeated.
+    One grouped count per dimension; only the offending keys come back, at
+    most a few per table."""
+    checks = {name: (frames[name], schemas.STAR_KEYS[name]) for name in ("dim_customer", "dim_product")}
+    offending = primary_key_check(checks).limit(20).collect()
+    if offending:
+        sample = ", ".join(f"{r.table_name}:{r.key_value} x{r.row_count}" for r in offending)
+        raise RepeatedKeysError(f"dimension keys are null or repeated: {sample}")
+
+
 def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
-              window: LoadWindow, load_ts: dt.datetime | None = None) -> dict[str, str]:
+              window: LoadWindow, load_ts: dt.datetime | None = None, strict_keys: bool = False) -> dict[str, str]:
     """Create the star, then overwrite dim_date, the two dimensions and, last,
-    the fact. Returns the table paths."""
+    the fact. Returns the table paths.
+
+    Repeated dimension keys multiply facts, as an inner join does. With
+    ``strict_keys`` the load instead fails before any table is replaced when
+    a customer or product key is null or repeated.
+    """
     stamp = load_ts or default_load_ts(window)
-    paths = create_star_schema(spark, folder)
     frames = star_dataframes(spark, cleaned, aliases, window)
+    if strict_keys:
+        check_unique_keys(frames)
+    paths = create_star_schema(spark, folder)
     for table in STAR_ORDER:
         stamped = star_table_rows(frames[table], table, stamp) if table != "dim_date" else frames[table]
         overwrite_table(stamped, paths[table])

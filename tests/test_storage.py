@@ -100,3 +100,16 @@ def test_run_writes_nothing_when_no_date_parses(spark, scratch):
     with pytest.raises(ValueError):
         pipeline.clean_all(raw, os.path.join(scratch, "c"))
     assert not os.path.exists(os.path.join(scratch, "c"))
+
+
+def test_strict_keys_refuses_repeated_dimension_keys(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    raw = {"customers": landing.raw_customers(spark, folder), "orders": landing.raw_orders(spark, folder),
+           "products": landing.raw_products(spark, folder)}
+    processed = pipeline.clean_all(raw, os.path.join(scratch, "p"))
+    cleaned = pipeline.read_processed(spark, processed)
+    aliases = landing.product_aliases(spark, folder)
+    target = os.path.join(scratch, "strict")
+    with pytest.raises(pipeline.RepeatedKeysError, match="dim_customer"):
+        pipeline.load_star(spark, cleaned, aliases, target, LoadWindow(), strict_keys=True)
+    assert not os.path.exists(target)
