@@ -1,4 +1,5 @@
-"""Small builders for hand-made test inputs."""
+"""Small builders for hand-made test inputs; every row passed to them is
+made up for the test."""
 
 from __future__ import annotations
 

@@ -25,6 +25,7 @@ def values(spark, expr, inputs):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+# Dirty spellings below are made up for the test.
 @pytest.mark.parametrize("raw, expected", [
     ("2024-11-21", dt.date(2024, 11, 21)),
     ("11/21/2024", dt.date(2024, 11, 21)),

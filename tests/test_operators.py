@@ -144,6 +144,7 @@ def test_zero_price_gives_null_margin(spark):
 
 
 def flow_inputs(spark):
+    # Customers, orders and products made up for the test.
     customers = raw_customers(spark, [
         ("1", "  New York  ", "2024-01-15", "Gold", "Email"),
         ("2", "  Los Angeles  ", "2024-02-20", "Silver", "Phone"),

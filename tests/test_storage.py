@@ -17,6 +17,7 @@ from tests.helpers import raw_products, text_frame
 
 def test_csv_export_missing_tokens_and_quoting(spark, scratch):
     path = os.path.join(scratch, "export.csv")
+    # A small export made up for the test, with missing tokens, doubled quotes and a line break.
     with open(path, "w", encoding="utf-8") as f:
         f.write('id,name,note\n1,NULL,N/A\n2,"x ""q"", y"," NULL"\n3,"line\nbreak",\n4,  padded  ,#N/A\n')
     rows = read_csv_export(spark, path).orderBy("id").collect()
