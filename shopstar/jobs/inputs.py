@@ -31,6 +31,15 @@ def fact(spark: SparkSession, folder: str, window: LoadWindow = WINDOW) -> DataF
     )
 
 
+def fact_and_dimensions(spark: SparkSession, folder: str, window: LoadWindow = WINDOW
+                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fact, ``dim_customer`` and ``dim_product`` from one set of cleaned
+    tables, so the cleaners' statistics jobs run once."""
+    customers, products = cleaned_customers(spark, folder), cleaned_products(spark, folder)
+    dim_customer, dim_product = build_dimensions(customers, products, landing.product_aliases(spark, folder))
+    return build_fact(cleaned_orders(spark, folder), customers, products, window), dim_customer, dim_product
+
+
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``dim_customer`` and ``dim_product`` from the landed tables."""
     return build_dimensions(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, dimensions
+from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, fact_and_dimensions
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import quality
 from shopstar.operators.cleaning import missing_profile as profile
@@ -55,12 +55,12 @@ def load_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated keys of the four star tables."""
-    dim_customer, dim_product = dimensions(spark, folder)
+    fact, dim_customer, dim_product = fact_and_dimensions(spark, folder)
     return quality.primary_key_check({
         "dim_customer": (dim_customer, "customer_id"),
         "dim_product": (dim_product, "product_id"),
         "dim_date": (dim_date(spark, WINDOW.calendar_start, WINDOW.calendar_end), "date_id"),
-        "fact_orders": (fact_rows(spark, folder), "order_id"),
+        "fact_orders": (fact, "order_id"),
     })
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.jobs.inputs import WINDOW, dimensions
+from shopstar.jobs.inputs import WINDOW, dimensions, fact_and_dimensions
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import analytics
 from shopstar.operators.star import dim_date
@@ -26,13 +26,13 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    _, dim_product = dimensions(spark, folder)
-    return analytics.top_products(fact_rows(spark, folder), dim_product, WINDOW.period_start, WINDOW.as_of)
+    fact, _, dim_product = fact_and_dimensions(spark, folder)
+    return analytics.top_products(fact, dim_product, WINDOW.period_start, WINDOW.as_of)
 
 
 def tier_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    dim_customer, _ = dimensions(spark, folder)
-    return analytics.tier_analysis(fact_rows(spark, folder), dim_customer, WINDOW.period_start, WINDOW.as_of)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    return analytics.tier_analysis(fact, dim_customer, WINDOW.period_start, WINDOW.as_of)
 
 
 def recent_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,8 @@ def recent_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_report(spark: SparkSession, folder: str) -> DataFrame:
-    dim_customer, _ = dimensions(spark, folder)
-    return analytics.tier_report(fact_rows(spark, folder), dim_customer)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    return analytics.tier_report(fact, dim_customer)
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,16 +70,14 @@ def _counts(datasets: dict[str, DataFrame], label: str) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's four result sets computed together from one
     materialised period fact; returns each set's name and row count."""
-    dim_customer, dim_product = dimensions(spark, folder)
-    fact = materialize(fact_rows(spark, folder))
-    sets = pipeline.dashboard_datasets(fact, dim_product, dim_customer, WINDOW)
+    fact, dim_customer, dim_product = fact_and_dimensions(spark, folder)
+    sets = pipeline.dashboard_datasets(materialize(fact), dim_product, dim_customer, WINDOW)
     return _counts({k: materialize(v) for k, v in sets.items()}, "dataset")
 
 
 def report_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report's three result sets over one materialised fact;
     returns each set's name and row count."""
-    dim_customer, _ = dimensions(spark, folder)
-    fact = materialize(fact_rows(spark, folder))
-    sets = pipeline.report_datasets(fact, dim_customer)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    sets = pipeline.report_datasets(materialize(fact), dim_customer)
     return _counts({k: materialize(v) for k, v in sets.items()}, "dataset")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, dimensions
+from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, dimensions, fact_and_dimensions
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import merge, star
 from shopstar.operators.entities import ORDER_COLUMNS
@@ -90,14 +90,14 @@ def order_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fact_product(spark: SparkSession, folder: str) -> DataFrame:
-    _, dim_product = dimensions(spark, folder)
-    joined = star.join_fact_product(fact_rows(spark, folder), dim_product)
+    fact, _, dim_product = fact_and_dimensions(spark, folder)
+    joined = star.join_fact_product(fact, dim_product)
     return joined.select("order_id", "product_id", "order_date", "total_amount", "product_name")
 
 
 def join_fact_customer(spark: SparkSession, folder: str) -> DataFrame:
-    dim_customer, _ = dimensions(spark, folder)
-    joined = star.join_fact_customer(fact_rows(spark, folder), dim_customer)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    joined = star.join_fact_customer(fact, dim_customer)
     return joined.select("order_id", "customer_id", "total_amount", "customer_tier")
 
 
