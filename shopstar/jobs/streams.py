@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_products
 from shopstar.sources import landing
-from shopstar.sources.warehouse import read_table, run_folder
+from shopstar.sources.warehouse import materialize, read_table, run_folder
 from shopstar.streaming import orders as feed_jobs
 
 ORDER_FILE = f"{landing.TABLE_FILES['orders']}.parquet"
@@ -37,8 +37,10 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly orders and revenue over the order feed, priced against
     the cleaned customer and product tables."""
     out = run_folder(spark, "stream_monthly_revenue")
-    customers = cleaned_customers(spark, folder)
-    products = cleaned_products(spark, folder)
+    # The static sides are re-read by every micro-batch: clean and project them
+    # once and continue from the checkpointed copies.
+    customers = materialize(cleaned_customers(spark, folder).select("customer_id"))
+    products = materialize(cleaned_products(spark, folder).select("product_id", "sales_price"))
     for _ in range(2):
         feed = feed_jobs.order_feed(spark, folder, file_glob=ORDER_FILE)
         priced = feed_jobs.priced_feed(feed, customers, products, WINDOW.as_of)
