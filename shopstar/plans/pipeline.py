@@ -19,14 +19,10 @@ from shopstar.operators.entities import (
     CUSTOMER_COLUMNS,
     ORDER_COLUMNS,
     PRODUCT_COLUMNS,
-    NoParsableDatesError,
-    order_statistics,
     clean_customers,
     clean_orders,
     clean_products,
 )
-from shopstar.operators.cleaning import normalize_headers, require_columns
-from shopstar.functions import clean_text
 from shopstar.operators.quality import primary_key_check
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
@@ -42,25 +38,16 @@ PROCESSED_TABLES = ("customers", "products", "orders")
 STAR_ORDER = ("dim_date", "dim_customer", "dim_product", "fact_orders")
 
 
-def check_order_export(raw_orders: DataFrame) -> None:
-    """Gates of the transform: required columns (plan time) and at least one
-    parsable order date (one aggregate job). Nothing is written before both
-    pass."""
-    orders = require_columns(normalize_headers(raw_orders))
-    staged = orders.select(clean_text(F.col("order_date")).alias("_order_date"))
-    if order_statistics(staged, has_rating=False)["valid_dates"] == 0:
-        raise NoParsableDatesError("no order date could be parsed; nothing was written")
-
-
 def clean_all(raw: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Clean customers, products and orders and overwrite one processed table
     each under ``folder``; returns the written paths. Fails, writing nothing,
-    when the order export is unusable."""
-    check_order_export(raw["orders"])
+    when the order export is unusable: the order cleaner checks its columns
+    and date coverage while the plan is built, before the first write."""
+    orders = clean_orders(raw["orders"], gate=True)  # raises here, before any write
     cleaned = {
         "customers": clean_customers(raw["customers"]),
         "products": clean_products(raw["products"]),
-        "orders": clean_orders(raw["orders"], gate=False),
+        "orders": orders,
     }
     paths = {}
     for name in PROCESSED_TABLES:
