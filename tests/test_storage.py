@@ -114,3 +114,19 @@ def test_strict_keys_refuses_repeated_dimension_keys(spark, data_dir, scratch):
     with pytest.raises(pipeline.RepeatedKeysError, match="dim_customer"):
         pipeline.load_star(spark, cleaned, aliases, target, LoadWindow(), strict_keys=True)
     assert not os.path.exists(target)
+
+
+def test_spread_scan_only_spreads_under_split_inputs(spark, scratch):
+    from shopstar.sources.warehouse import spread_scan
+
+    one_file = os.path.join(scratch, "one")
+    spark.range(200_000).selectExpr("id", "repeat('x', 20) AS pad").coalesce(1).write.parquet(one_file)
+    single = spark.read.parquet(one_file)
+    assert single.rdd.getNumPartitions() == 1
+    spread = spread_scan(single, min_bytes_per_task=1)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.count() == 200_000
+    many = os.path.join(scratch, "many")
+    spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
+    split = spark.read.parquet(many)
+    assert spread_scan(split, min_bytes_per_task=1) is split
