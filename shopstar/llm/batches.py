@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopstar.llm.words import text_slices
+from shopstar.sources.warehouse import run_folder
 
 
 def map_texts(
@@ -48,3 +49,11 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text_c
                 yield batch.slice(at, len(texts)).filter(pa.array(np.asarray(keep(texts), bool)))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder that the cluster shares, and read from
+    there: later steps neither recompute it nor depend on any one executor."""
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

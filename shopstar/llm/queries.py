@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import decontaminate, licenses, repetition
+from shopstar.llm import (
+    bpe,
+    chat,
+    credentials,
+    decontaminate,
+    licenses,
+    near_duplicates,
+    repetition,
+    substring_duplicates,
+    token_files,
+    weak_quality,
+)
+from shopstar.sources.warehouse import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +61,65 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         decontaminate.items_digest().alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token-id files and read back from them. The end
+    id is 2."""
+    tokenizer = bpe.tokenizer_from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    files = run_folder(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), files, tokenizer, end_id=2)
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secret candidates in each document, with those that look live."""
+    found = credentials.scan_secrets(_table(spark, folder, "documents"))
+    base = [p.kind for p in credentials.BASE]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        F.sha2(credentials.span_digest(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        credentials.span_digest(F.col("spans")).alias("spans"),
+        "n_live",
+        "n_copied",
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded by the rank file and decoded again."""
+    tokenizer = bpe.tokenizer_from_ranks(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    encoded = bpe.encode_texts(_table(spark, folder, "documents"), tokenizer)
+    return bpe.decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), near_duplicates.Forest(shingle=2))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 20 words that occur earlier."""
+    found = substring_duplicates.remove_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of being good text for each document, and whether it is kept."""
+    return weak_quality.score_quality(_table(spark, folder, "documents"))
+
+
+def chat_digest(turns: DataFrame) -> DataFrame:
+    """Conversations stored as a row per turn (conv_id, turn, role, text),
+    formatted and read back."""
+    fields = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    records = turns.select("conv_id", "turn", F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"))
+    return chat.read_back(chat.format_conversations(chat.canonical_turns(records)))

@@ -61,6 +61,8 @@ FOLDED = byte_classes(WHITESPACE, lower=True)
 #: Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
+_EVERY = byte_classes(b"", lower=False)
+
 
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,3 +186,23 @@ def per_text(values: np.ndarray, words: Words) -> np.ndarray:
 def characters_before(data: np.ndarray) -> np.ndarray:
     """For each byte position, the number of characters that begin before it."""
     return np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)))
+
+
+def hash_pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each of the consecutive pieces that data is cut into; pieces
+    longer than a block get 0."""
+    out = np.zeros(len(start), np.uint64)
+    up, down = _powers(BLOCK)
+    at = 0
+    while at < len(start):
+        to = int(np.searchsorted(end, start[at] + BLOCK, "right"))
+        if to <= at:
+            at += 1
+            continue
+        low, high = int(start[at]), int(end[to - 1])
+        total = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_EVERY[data[low:high]] * up[: high - low], out=total[1:])
+        a, b = start[at:to] - low, end[at:to] - low
+        out[at:to] = mix((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64))
+        at = to
+    return out
