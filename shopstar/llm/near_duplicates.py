@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_column: str =
     ordered = rows.repartitionByRange("prefix", "rest", "doc").sortWithinPartitions("prefix", "rest", "doc")
     pairs = written(ordered.mapInArrow(lambda b: _neighbours(b, forest.small), "a long, b long").distinct(), "candidates")
 
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # the candidates grow with the corpus, so they are never broadcast
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
     shingles = written(
         map_texts(docs.join(asked, "doc_id", "left_semi"), lambda texts: [list(map(_pack, shingle_sets(texts, forest.shingle)))], "shingles binary"),
         "shingles",
