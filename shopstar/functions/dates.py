@@ -31,6 +31,7 @@ class DateFormat:
     keep_chars: int | None = None
 
 
+_WEEKDAY = "(?:Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day"
 _NUM_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _WORD_MDY = r"^\p{L}+ [0-9]{1,2}, [0-9]{4}$"
 _WORD_DMY = r"^[0-9]{1,2} \p{L}+ [0-9]{4}$"
@@ -42,7 +43,7 @@ DATE_FORMATS: tuple[DateFormat, ...] = (
     DateFormat("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
     DateFormat(
         "weekday, MMMM d, yyyy",
-        r"^\p{L}+, \p{L}+ [0-9]{1,2}, [0-9]{4}$",
+        rf"^{_WEEKDAY}, \p{{L}}+ [0-9]{{1,2}}, [0-9]{{4}}$",
         "MMMM d, yyyy",
         drop_prefix=r"^\p{L}+, ",
     ),

@@ -1,5 +1,4 @@
-"""DuckDB statements of what the jobs return, written independently of the
-Spark code, over views named after the landed tables (``shop_orders``,
+"""DuckDB statements of what the jobs return, over views named after the landed tables (``shop_orders``,
 ``shop_customers``, ``shop_products``, ``product_aliases``).
 
 They serve as a second implementation to test the jobs against. Shared steps

@@ -16,28 +16,31 @@ def cleaned_customers(spark: SparkSession, folder: str) -> DataFrame:
     return clean_customers(landing.raw_customers(spark, folder))
 
 
-def cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_orders(landing.raw_orders(spark, folder))
+def cleaned_orders(spark: SparkSession, folder: str, ratings: bool = True) -> DataFrame:
+    """Cleaned orders; without ``ratings`` the rating column is neither read nor
+    repaired and holds its default."""
+    raw = landing.raw_orders(spark, folder)
+    return clean_orders(raw if ratings else raw.drop("order_rating"))
 
 
 def cleaned_products(spark: SparkSession, folder: str) -> DataFrame:
     return clean_products(landing.raw_products(spark, folder))
 
 
-def fact(spark: SparkSession, folder: str, window: LoadWindow = WINDOW) -> DataFrame:
+def fact(spark: SparkSession, folder: str, window: LoadWindow = WINDOW, ratings: bool = True) -> DataFrame:
     """The order fact of the load window, computed from the landed tables."""
     return build_fact(
-        cleaned_orders(spark, folder), cleaned_customers(spark, folder), cleaned_products(spark, folder), window
+        cleaned_orders(spark, folder, ratings), cleaned_customers(spark, folder), cleaned_products(spark, folder), window
     )
 
 
-def fact_and_dimensions(spark: SparkSession, folder: str, window: LoadWindow = WINDOW
+def fact_and_dimensions(spark: SparkSession, folder: str, window: LoadWindow = WINDOW, ratings: bool = True
                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fact, ``dim_customer`` and ``dim_product`` from one set of cleaned
     tables, so the cleaners' statistics jobs run once."""
     customers, products = cleaned_customers(spark, folder), cleaned_products(spark, folder)
     dim_customer, dim_product = build_dimensions(customers, products, landing.product_aliases(spark, folder))
-    return build_fact(cleaned_orders(spark, folder), customers, products, window), dim_customer, dim_product
+    return build_fact(cleaned_orders(spark, folder, ratings), customers, products, window), dim_customer, dim_product
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -22,25 +22,25 @@ def approx_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_trend(fact_rows(spark, folder), WINDOW.period_start, WINDOW.as_of)
+    return analytics.monthly_trend(fact_rows(spark, folder, ratings=False), WINDOW.period_start, WINDOW.as_of)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    fact, _, dim_product = fact_and_dimensions(spark, folder)
+    fact, _, dim_product = fact_and_dimensions(spark, folder, ratings=False)
     return analytics.top_products(fact, dim_product, WINDOW.period_start, WINDOW.as_of)
 
 
 def tier_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder, ratings=False)
     return analytics.tier_analysis(fact, dim_customer, WINDOW.period_start, WINDOW.as_of)
 
 
 def recent_months(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.recent_months(fact_rows(spark, folder))
+    return analytics.recent_months(fact_rows(spark, folder, ratings=False))
 
 
 def tier_report(spark: SparkSession, folder: str) -> DataFrame:
-    fact, dim_customer, _ = fact_and_dimensions(spark, folder)
+    fact, dim_customer, _ = fact_and_dimensions(spark, folder, ratings=False)
     return analytics.tier_report(fact, dim_customer)
 
 
@@ -55,29 +55,26 @@ def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
     calendar = dim_date(spark, WINDOW.calendar_start, WINDOW.calendar_end)
-    return analytics.weekday_sales(fact_rows(spark, folder), calendar)
+    return analytics.weekday_sales(fact_rows(spark, folder, ratings=False), calendar)
 
 
-def _counts(datasets: dict[str, DataFrame], label: str) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias(label), "row_count")
-             for name, df in datasets.items()]
+def _labelled(datasets: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all sets, with the set's name in ``dataset``. Columns that a
+    set doesn't have are null."""
+    parts = [df.select(F.lit(name).alias("dataset"), "*") for name, df in datasets.items()]
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's four result sets computed together from one
-    materialised period fact; returns each set's name and row count."""
+    """The dashboard's four result sets, computed from one written fact."""
     fact, dim_customer, dim_product = fact_and_dimensions(spark, folder)
-    sets = pipeline.dashboard_datasets(materialize(fact), dim_product, dim_customer, WINDOW)
-    return _counts({k: materialize(v) for k, v in sets.items()}, "dataset")
+    return _labelled(pipeline.dashboard_datasets(materialize(fact), dim_product, dim_customer, WINDOW))
 
 
 def report_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report's three result sets over one materialised fact;
-    returns each set's name and row count."""
+    """The daily report's three result sets, computed from one written fact."""
     fact, dim_customer, _ = fact_and_dimensions(spark, folder)
-    sets = pipeline.report_datasets(materialize(fact), dim_customer)
-    return _counts({k: materialize(v) for k, v in sets.items()}, "dataset")
+    return _labelled(pipeline.report_datasets(materialize(fact), dim_customer))

@@ -11,14 +11,15 @@ from shopstar.sources import landing
 from shopstar.sources.warehouse import materialize, read_table, run_folder
 from shopstar.streaming import orders as feed_jobs
 
-ORDER_FILE = f"{landing.TABLE_FILES['orders']}.parquet"
+# As a pattern the name matches a single file and a folder of part files alike.
+ORDER_FILES = f"{{{landing.TABLE_FILES['orders']}.parquet}}"
 
 
 def stream_order_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the order feed into the raw landing table; return the table."""
     out = run_folder(spark, "stream_order_landing")
     for _ in range(2):
-        feed = feed_jobs.order_feed(spark, folder, file_glob=ORDER_FILE)
+        feed = feed_jobs.order_feed(spark, f"{folder}/{ORDER_FILES}")
         feed_jobs.run_to_end(feed_jobs.land_orders(feed, f"{out}/landing/orders", f"{out}/_checkpoint"))
     return read_table(spark, f"{out}/landing/orders")
 
@@ -27,7 +28,7 @@ def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the order feed batch by batch into the processed order table."""
     out = run_folder(spark, "stream_clean_orders")
     for _ in range(2):
-        feed = feed_jobs.order_feed(spark, folder, file_glob=ORDER_FILE)
+        feed = feed_jobs.order_feed(spark, f"{folder}/{ORDER_FILES}")
         feed_jobs.run_to_end(
             feed_jobs.clean_orders_per_batch(feed, f"{out}/processed/orders", f"{out}/_checkpoint"))
     return read_table(spark, f"{out}/processed/orders").drop("batch_id")
@@ -42,7 +43,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     customers = materialize(cleaned_customers(spark, folder).select("customer_id"))
     products = materialize(cleaned_products(spark, folder).select("product_id", "sales_price"))
     for _ in range(2):
-        feed = feed_jobs.order_feed(spark, folder, file_glob=ORDER_FILE)
+        feed = feed_jobs.order_feed(spark, f"{folder}/{ORDER_FILES}")
         priced = feed_jobs.priced_feed(feed, customers, products, WINDOW.as_of)
         feed_jobs.run_to_end(feed_jobs.running_monthly_revenue(priced, out))
     return feed_jobs.monthly_revenue_result(spark, out).orderBy(F.col("month"))

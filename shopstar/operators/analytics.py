@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopstar.operators.star import (
     filter_dates,
     join_fact_product,
-    weighted_fact_customer,
+    join_fact_customer,
 )
 
 MONEY = "decimal(38,6)"
@@ -33,8 +33,9 @@ def _double(c: Column) -> Column:
 
 def rounded_mean(total: Column, count: Column) -> Column:
     """An exact decimal total divided by a count, rounded to 2 places half
-    away from zero, as a double (null for a zero count)."""
-    return _double(F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2))
+    away from zero, as a double (null for a zero count). These widths leave the
+    quotient 18 decimals, so it is rounded once only."""
+    return _double(F.round(F.try_divide(total.cast("decimal(26,6)"), count.cast("decimal(12,0)")), 2))
 
 
 def kpi_summary(fact: DataFrame, start: str | dt.date, as_of: str | dt.date) -> DataFrame:
@@ -116,11 +117,11 @@ def tier_analysis(fact: DataFrame, dim_customer: DataFrame, start: str | dt.date
     """Buying customers, revenue and mean line amount per tier in the period,
     over the fact joined to every customer row of its id."""
     period = filter_dates(fact, start, as_of)
-    w = weighted_fact_customer(period, dim_customer)
+    w = join_fact_customer(period, dim_customer)
     agg = w.groupBy("customer_tier").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
-        F.sum(F.col("total_amount").cast(MONEY) * F.col("_times")).alias("rev"),
-        F.sum("_times").alias("n"),
+        money_sum(F.col("total_amount")).alias("rev"),
+        F.count(F.lit(1)).alias("n"),
     )
     return agg.select(
         "customer_tier",
@@ -156,12 +157,12 @@ def recent_months(fact: DataFrame, months: int = 6) -> DataFrame:
 def tier_report(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per tier: buying customers, orders, revenue, mean line amount and
     revenue per buying customer, highest revenue first."""
-    w = weighted_fact_customer(fact, dim_customer)
+    w = join_fact_customer(fact, dim_customer)
     agg = w.groupBy("customer_tier").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customer_count"),
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
-        F.sum(F.col("total_amount").cast(MONEY) * F.col("_times")).alias("rev"),
-        F.sum("_times").alias("n"),
+        money_sum(F.col("total_amount")).alias("rev"),
+        F.count(F.lit(1)).alias("n"),
     )
     return agg.select(
         "customer_tier",

@@ -101,15 +101,18 @@ def typed_row(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def order_statistics(staged: DataFrame, has_rating: bool):
+def order_statistics(staged: DataFrame):
     """The whole-column figures the order rules need, in one aggregate pass
-    over the prepared date and rating columns: how many dates parse and, with
-    ratings, the invalid count and the median of valid ratings. Partial
-    aggregates run on every partition; the result is one row at any scale."""
-    stats = [F.count(parse_mixed_date(F.col("_order_date"), cleaned=True)).alias("valid_dates")]
-    if has_rating:
-        stats += rating_statistics(read_double(F.col("_order_rating"), cleaned=True))
-    return staged.agg(*stats).first()
+    over the prepared date and rating columns: how many dates parse, the
+    invalid ratings and the median of valid ones. Partial aggregates run on
+    every partition; the result is one row at any scale."""
+    dates = F.count(parse_mixed_date(F.col("_order_date"), cleaned=True)).alias("valid_dates")
+    return staged.agg(dates, *rating_statistics(read_double(F.col("_order_rating"), cleaned=True))).first()
+
+
+def _any_date(staged: DataFrame) -> bool:
+    """Whether any order date parses; stops at the first that does."""
+    return bool(staged.select(parse_mixed_date(F.col("_order_date"), cleaned=True).alias("d")).filter("d is not null").take(1))
 
 
 def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
@@ -131,8 +134,8 @@ def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
         *[clean_text(F.col(c)).alias(f"_{c}") for c in text_cols],
         *_passthrough(df, ["ingested_at", "source_file"]),
     )
-    stats = order_statistics(staged, has_rating) if (gate or has_rating) else None
-    if gate and stats["valid_dates"] == 0:
+    stats = order_statistics(staged) if has_rating else None
+    if gate and not (stats["valid_dates"] if has_rating else _any_date(staged)):
         raise NoParsableDatesError("no order date could be parsed; refusing to clean the order export")
     if has_rating:
         rating = read_double(F.col("_order_rating"), cleaned=True)
@@ -141,16 +144,17 @@ def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
     else:
         rating_out = F.lit(rules.DEFAULT_RATING)
     typed = staged.select(
+        # only values that rows are filtered by; columns beside them are pruned when unused
         typed_row(
-            F.col("raw_order_id"),
             read_long(F.col("_order_id"), cleaned=True).alias("order_id"),
             read_long(F.col("_customer_id"), cleaned=True).alias("customer_id"),
-            F.col("_product_id").alias("product_id"),
             read_int(F.col("_quantity"), cleaned=True).alias("quantity"),
             parse_mixed_date(F.col("_order_date"), cleaned=True).alias("order_date"),
-            rating_out.cast("double").alias("order_rating"),
-            *_passthrough(df, ["ingested_at", "source_file"]),
-        )
+        ),
+        "raw_order_id",
+        F.col("_product_id").alias("product_id"),
+        rating_out.cast("double").alias("order_rating"),
+        *_passthrough(df, ["ingested_at", "source_file"]),
     )
     return typed.withColumns(date_parts(F.col("order_date"), "order", weekday_name=True))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.operators.star import join_repeated, load_window, multiplicity
+from shopstar.operators.star import join_product_price, load_window
 from shopstar.rules import LoadWindow
 
 CUSTOMER_STATE_COLUMNS = [
@@ -76,9 +76,8 @@ def incremental_fact(order_state: DataFrame, customer_state: DataFrame, products
     """The fact over the merged order state: load window, the customer's
     current record (one per id), every product row of the product id."""
     dated = load_window(order_state, window)
-    known = dated.join(multiplicity(customer_state.select("customer_id"), "customer_id").drop("_times"),
-                       "customer_id", "inner")
-    priced = join_repeated(known, products.select("product_id", "sales_price"), "product_id", ["sales_price"])
+    known = dated.join(customer_state.select("customer_id"), "customer_id", "left_semi")
+    priced = join_product_price(known, products)
     return priced.select(
         "order_id", "customer_id", "product_id", "order_date", "quantity",
         (F.col("quantity") * F.col("sales_price")).alias("total_amount"),

@@ -22,8 +22,9 @@ from shopstar.operators.cleaning import (
     repaired_rating,
 )
 from shopstar.operators.entities import incomplete_condition, typed_orders
-from shopstar.operators.star import filter_year, load_window, multiplicity
+from shopstar.operators.star import filter_year, load_window
 from shopstar.rules import LoadWindow, RATING_HIGH, RATING_LOW
+from shopstar.sources.warehouse import materialize
 
 
 def date_parse_coverage(raw_orders: DataFrame, column: str = "order_date", gate: bool = True) -> DataFrame:
@@ -147,28 +148,22 @@ def primary_key_check(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def _known(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left join a distinct key list, adding a boolean ``flag`` per row."""
-    distinct_keys = multiplicity(keys.select(key), key).select(key, F.lit(True).alias(flag))
-    return df.join(distinct_keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def foreign_key_check(orders: DataFrame, customers: DataFrame, products: DataFrame, window: LoadWindow) -> DataFrame:
     """Dated orders of the load window whose customer or product is unknown:
     one row per order row and missing reference."""
     dated = load_window(orders, window).select("order_id", "customer_id", "product_id")
-    missing_customer = dated.join(
-        multiplicity(customers.select("customer_id"), "customer_id"), "customer_id", "left_anti"
-    ).select("order_id", F.lit("customer").alias("missing_reference"))
-    missing_product = dated.join(
-        multiplicity(products.select("product_id"), "product_id"), "product_id", "left_anti"
-    ).select("order_id", F.lit("product").alias("missing_reference"))
+    missing_customer = dated.join(customers.select("customer_id"), "customer_id", "left_anti").select(
+        "order_id", F.lit("customer").alias("missing_reference")
+    )
+    missing_product = dated.join(products.select("product_id"), "product_id", "left_anti").select(
+        "order_id", F.lit("product").alias("missing_reference")
+    )
     return missing_customer.unionByName(missing_product)
 
 
 def drop_incomplete(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows that cleaning drops, with a flag per unusable field."""
-    typed = typed_orders(raw_orders, gate=False)
+    typed = typed_orders(raw_orders.drop("order_rating"), gate=False)
     return typed.filter(incomplete_condition()).select(
         "raw_order_id",
         "ingested_at",
@@ -183,27 +178,26 @@ def order_quarantine(raw_orders: DataFrame, customers: DataFrame, products: Data
     """Every raw order row that yields no fact row, with the first reason:
     incomplete, other_year, future, unknown_customer, unknown_product.
 
-    Known-key flags come from left joins to the distinct key lists, so each
-    raw row appears once whatever the dimension repeats.
+    Rows are judged by their own fields first and written; only those still
+    open are looked up among the known keys, with joins that never repeat rows.
     """
-    typed = typed_orders(raw_orders, gate=False)
-    flagged = _known(typed, customers, "customer_id", "_known_customer")
-    flagged = _known(flagged, products, "product_id", "_known_product")
-    year_start = dt.date(window.year, 1, 1)
-    year_end = dt.date(window.year, 12, 31)
-    as_of = dt.date.fromisoformat(window.as_of)
     d = F.col("order_date")
-    reason = (
+    own_reason = (
         F.when(incomplete_condition(), F.lit("incomplete"))
-        .when((d < F.lit(year_start)) | (d > F.lit(year_end)), F.lit("other_year"))
-        .when(d > F.lit(as_of), F.lit("future"))
-        .when(~F.col("_known_customer"), F.lit("unknown_customer"))
-        .when(~F.col("_known_product"), F.lit("unknown_product"))
+        .when((d < F.lit(dt.date(window.year, 1, 1))) | (d > F.lit(dt.date(window.year, 12, 31))), F.lit("other_year"))
+        .when(d > F.lit(dt.date.fromisoformat(window.as_of)), F.lit("future"))
     )
+    traced = ["raw_order_id", "ingested_at", "source_file"]
+    typed = typed_orders(raw_orders.drop("order_rating"), gate=False)
+    judged = materialize(typed.select(*traced, "customer_id", "product_id", own_reason.alias("reason")))
+    still_open = judged.filter(F.col("reason").isNull()).drop("reason")
+    customer_ids, product_ids = customers.select("customer_id"), products.select("product_id")
+    unknown_customer = still_open.join(customer_ids, "customer_id", "left_anti")
+    unknown_product = still_open.join(customer_ids, "customer_id", "left_semi").join(product_ids, "product_id", "left_anti")
     return (
-        flagged.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("raw_order_id", "ingested_at", "source_file", "reason")
+        judged.filter(F.col("reason").isNotNull()).select(*traced, "reason")
+        .unionByName(unknown_customer.select(*traced, F.lit("unknown_customer").alias("reason")))
+        .unionByName(unknown_product.select(*traced, F.lit("unknown_product").alias("reason")))
     )
 
 

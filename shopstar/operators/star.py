@@ -1,20 +1,14 @@
 """The star model: calendar, date filters, the fact joins, the dimensions.
 
-Join design. Inner joins keep the export's semantics: a customer or product
-listed k times multiplies each matching order k times. Rather than shuffling
-every repeated dimension row, the dimension side is first reduced to one row
-per distinct (key, carried values) with its multiplicity, the many-to-one join
-runs on that reduced side, and each joined row is then repeated locally. The
-reduced side is smaller, its keys are unique, and a hot key on the order side
-(a walk-in account or a best-selling product) is left to Spark's adaptive
-skew-join splitting, or to a runtime broadcast when AQE measures the reduced
-side as small.
+Joins are plain inner joins and keep the export's semantics: a customer or
+product listed k times multiplies each matching order k times. Both sides come
+straight from a shuffle, so adaptive execution can split a hot key (a walk-in
+account or a best-selling product), or broadcast a side it measures as small.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,38 +93,14 @@ def load_window(df: DataFrame, window: LoadWindow, column: str = "order_date") -
     return filter_dates(df, dt.date(window.year, 1, 1), end, column)
 
 
-def multiplicity(df: DataFrame, key: str, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct (key, carried values) with ``_times``, the number of
-    rows it stands for. Rows with a null key are dropped: they join nothing."""
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key, *carried)
-        .agg(F.count(F.lit(1)).alias("_times"))
-    )
-
-
-def repeat_rows(df: DataFrame, times: str = "_times") -> DataFrame:
-    """Repeat each row ``times`` times, locally, then drop the counter."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(times, "_copy")
-
-
-def join_repeated(left: DataFrame, right: DataFrame, key: str, carried: Sequence[str] = ()) -> DataFrame:
-    """Inner join ``left`` to every row of ``right`` with the same key, bringing
-    ``carried`` columns, with the output of a plain inner join but a reduced,
-    unique-key right side."""
-    reduced = multiplicity(right, key, carried)
-    return repeat_rows(left.join(reduced, key, "inner"))
-
-
 def join_known_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders of known customers; a customer listed k times gives k copies."""
-    return join_repeated(orders, customers.select("customer_id"), "customer_id")
+    return orders.join(customers.select("customer_id"), "customer_id")
 
 
 def join_product_price(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with the price of every catalogue row of its product."""
-    prices = products.select("product_id", "sales_price")
-    return join_repeated(orders, prices, "product_id", ["sales_price"])
+    return orders.join(products.select("product_id", "sales_price"), "product_id")
 
 
 def order_amount(priced: DataFrame) -> Column:
@@ -160,17 +130,9 @@ def build_dimensions(customers: DataFrame, products: DataFrame, aliases: DataFra
 
 def join_fact_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each fact row with the canonical name of every product row of its id."""
-    return join_repeated(fact, dim_product.select("product_id", "product_name"), "product_id", ["product_name"])
+    return fact.join(dim_product.select("product_id", "product_name"), "product_id")
 
 
 def join_fact_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each fact row with the tier of every customer row of its id."""
-    return join_repeated(fact, dim_customer.select("customer_id", "customer_tier"), "customer_id", ["customer_tier"])
-
-
-def weighted_fact_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """As ``join_fact_customer`` but without repeating rows: each fact row
-    carries ``_times``, the number of rows the plain join would give it, for
-    weighted sums and means."""
-    reduced = multiplicity(dim_customer.select("customer_id", "customer_tier"), "customer_id", ["customer_tier"])
-    return fact.join(reduced, "customer_id", "inner")
+    return fact.join(dim_customer.select("customer_id", "customer_tier"), "customer_id")

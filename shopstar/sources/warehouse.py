@@ -20,8 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written intermediate
     tables, from ``spark.checkpoint.dir``.
 
-    When the session names none (a single-machine session, such as a test), a
-    fresh folder is made and registered as the checkpoint folder.
+    When a single-machine session, such as a test, names none, a fresh folder
+    is made and registered as the checkpoint folder. On a cluster such a folder
+    would scatter tables over the workers' own disks, so there it is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -32,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="shopstar-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

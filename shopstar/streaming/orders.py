@@ -17,22 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstar.functions import null_if_missing, parse_mixed_date, read_int, read_long, strip_space
 from shopstar.operators.entities import ORDER_COLUMNS, clean_orders
-from shopstar.operators.star import join_repeated
+from shopstar.operators.star import join_known_customers, join_product_price
 from shopstar.sources import schemas
 from shopstar.sources.warehouse import read_table
 
 
-def order_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order files landing in ``folder`` as a stream, bound to the
-    declared raw schema (the schema is enforced, never inferred). Files are
-    taken oldest first; ``file_glob`` restricts which file names count."""
+def order_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order files landing at ``path``, a folder or a pattern, as a stream
+    bound to the declared raw schema (the schema is enforced, never inferred).
+    Files are taken oldest first."""
     reader = spark.readStream.schema(schemas.RAW_ORDERS).option("latestFirst", False)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def land_orders(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -97,8 +94,7 @@ def priced_feed(feed: DataFrame, customers: DataFrame, products: DataFrame, as_o
     matching customer and product row (stream-static joins) and priced."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     orders = row_level_orders(feed).filter(F.col("order_date") <= F.lit(day))
-    known = join_repeated(orders, customers.select("customer_id"), "customer_id")
-    priced = join_repeated(known, products.select("product_id", "sales_price"), "product_id", ["sales_price"])
+    priced = join_product_price(join_known_customers(orders, customers), products)
     return priced.select(
         F.trunc("order_date", "month").alias("month"),
         "order_id",

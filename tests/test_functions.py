@@ -25,33 +25,30 @@ def values(spark, expr, inputs):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-# Dirty spellings below are made up for the test.
+# Dates made up for the test, one for each accepted spelling and each way to fail.
 @pytest.mark.parametrize("raw, expected", [
-    ("2024-11-21", dt.date(2024, 11, 21)),
-    ("11/21/2024", dt.date(2024, 11, 21)),
-    ("Tuesday, April 21, 2020", dt.date(2020, 4, 21)),
-    ("Friday, April 03, 2026", dt.date(2026, 4, 3)),
-    ("1/5/2024", dt.date(2024, 1, 5)),
-    ("3/4/2026", dt.date(2026, 3, 4)),
-    ("21/11/2024", dt.date(2024, 11, 21)),
-    ("2024/11/21", dt.date(2024, 11, 21)),
-    ("20241121", dt.date(2024, 11, 21)),
-    ("11-21-2024", dt.date(2024, 11, 21)),
-    ("April 3, 2026", dt.date(2026, 4, 3)),
-    ("Apr 3, 2026", dt.date(2026, 4, 3)),
-    ("3 April 2026", dt.date(2026, 4, 3)),
-    ("3 Apr 2026", dt.date(2026, 4, 3)),
-    ("2025-09-20T20:57:00", dt.date(2025, 9, 20)),
-    ("  2024-11-21\t", dt.date(2024, 11, 21)),
-    ("2/30/2024", None),
-    ("31/31/2025", None),
-    ("0000-00-00", None),
-    ("45321", None),
-    ("1/10/25", None),
-    ("2025-09-20T25:00:00", None),
-    ("invalid", None),
-    ("TBD", None),
-    ("NULL", None),
+    ("2023-07-08", dt.date(2023, 7, 8)),
+    ("12/31/2025", dt.date(2025, 12, 31)),
+    ("7/8/2023", dt.date(2023, 7, 8)),
+    ("Saturday, July 08, 2023", dt.date(2023, 7, 8)),
+    ("Monday, July 8, 2023", dt.date(2023, 7, 8)),
+    ("30/6/2022", dt.date(2022, 6, 30)),
+    ("2022/6/30", dt.date(2022, 6, 30)),
+    ("20220630", dt.date(2022, 6, 30)),
+    ("6-30-2022", dt.date(2022, 6, 30)),
+    ("October 9, 2021", dt.date(2021, 10, 9)),
+    ("Oct 9, 2021", dt.date(2021, 10, 9)),
+    ("9 October 2021", dt.date(2021, 10, 9)),
+    ("9 Oct 2021", dt.date(2021, 10, 9)),
+    ("2021-10-09T05:06:07", dt.date(2021, 10, 9)),
+    ("\n 2023-07-08  ", dt.date(2023, 7, 8)),
+    ("Blursday, July 8, 2023", None),
+    ("4/31/2023", None),
+    ("2021-10-09T24:06:07", None),
+    ("7/8/23", None),
+    ("61234", None),
+    ("soon", None),
+    ("N/A", None),
     ("", None),
     (None, None),
 ])
@@ -59,25 +56,19 @@ def test_parse_mixed_date(spark, raw, expected):
     assert values(spark, parse_mixed_date, [raw]) == [expected]
 
 
+# Texts made up for the test.
 @pytest.mark.parametrize("raw, expected", [
-    ("  Hello  ", "Hello"),
+    (" green mill\t", "Green Mill"),
+    ("d'arcy-upon-wye", "D'Arcy-Upon-Wye"),
+    ("4th gate", "4Th Gate"),
     ("NULL", None),
-    ("  World  ", "World"),
     ("None", None),
-    ("", None),
-    ("o'neil", "O'Neil"),
-    ("port-elizabeth", "Port-Elizabeth"),
-    ("o'hara point", "O'Hara Point"),
-    ("3rd", "3Rd"),
-    ("Nonesuch", "Such"),
-    ("NULL x", " X"),
     ("NAN", None),
-    ("\ta", "A"),
-    (" Kelmoor  ", "Kelmoor"),
-    ("ÖSTERVIK", "Östervik"),
-    ("são camilo do norte", "São Camilo Do Norte"),
-    (" bronze ", "Bronze"),
-    ("E-mail", "E-Mail"),
+    ("", None),
+    ("Nonetheless", "Theless"),
+    ("NULL east", " East"),
+    ("ÉTANG", "Étang"),
+    ("SILVER ", "Silver"),
     (None, None),
 ])
 def test_clean_string(spark, raw, expected):

@@ -28,18 +28,18 @@ def ratings(spark, raw):
     return column(repair_ratings(df), "order_rating")
 
 
+# Ratings made up for the test. Any invalid one makes all keep their first digit
+# if it is 1 to 5, else take the median of the valid ones.
 @pytest.mark.parametrize("raw, expected", [
-    ([5, 43, 4, 58, 3, 31, 2, 45, 1, 52], [5, 4, 4, 5, 3, 3, 2, 4, 1, 5]),
-    ([5, 4, 3, 2, 1], [5, 4, 3, 2, 1]),
-    ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5]),
-    ([5, None, 43, 4], [5, 4.5, 4, 4]),
-    ([67, 89, 4, 5], [4.5, 4.5, 4, 5]),
-    ([45, 58, 31, 42], [4, 5, 3, 4]),
-    ([-1, 0, 43, 4], [4, 4, 4, 4]),
-    ([4.5, 3], [4.5, 3]),
-    ([4.5, 3, None], [4, 3, 3.8]),
-    ([67, None], [3, 3]),
-    ([100, "5.0", "two", 4], [1, 5, 4.5, 4]),
+    ([2, 36, 1, 29, 4], [2, 3, 1, 2, 4]),
+    ([3, 3, 1, 4], [3, 3, 1, 4]),
+    ([2.5, 1], [2.5, 1]),
+    ([1, None, 27, 4], [1, 2.5, 2, 4]),
+    ([72, 93, 1, 2], [1.5, 1.5, 1, 2]),
+    ([-4, 0, 38, 2], [2, 2, 3, 2]),
+    ([3.5, 2, None], [3, 2, 2.8]),
+    ([88, None], [3, 3]),
+    ([1000, "2.0", "many", 5], [1, 2, 3.5, 5]),
 ])
 def test_repair_ratings(spark, raw, expected):
     assert ratings(spark, raw) == [float(x) for x in expected]
@@ -63,8 +63,8 @@ def test_impute_median_leaves_an_all_null_column_null(spark):
 
 
 def test_validate_ids(spark):
-    df = text_frame(spark, ["customer_id"], [(v,) for v in ["1", "-5", "10", "0", "3.5", "invalid", "7", "-2", "NaN"]])
-    assert [str(v) for v in column(validate_ids(df), "customer_id")] == ["1", "10", "3.5", "7"]
+    df = text_frame(spark, ["customer_id"], [(v,) for v in ["42", "-17", "8.25", "0", "abc", "-0.5", "600", "NaN", ""]])
+    assert [str(v) for v in column(validate_ids(df), "customer_id")] == ["42", "8.25", "600"]
 
 
 def test_normalize_headers(spark):
@@ -146,18 +146,18 @@ def test_zero_price_gives_null_margin(spark):
 def flow_inputs(spark):
     # Customers, orders and products made up for the test.
     customers = raw_customers(spark, [
-        ("1", "  New York  ", "2024-01-15", "Gold", "Email"),
-        ("2", "  Los Angeles  ", "2024-02-20", "Silver", "Phone"),
-        ("3", "  Chicago  ", "2024-03-25", "Bronze", "Email"),
+        ("11", "\tgrey harbour ", "5/2/2023", "silver", "Post"),
+        ("12", "Oldwick", "2023-06-30", None, None),
+        ("13", " NORTH FEN", "TBD", "GOLD", "phone"),
     ])
     orders = raw_orders(spark, [
-        ("101", "1", "P001", "2", "2024-01-15", "5"),
-        ("102", "2", "P002", "1", "2024-02-20", "43"),
-        ("103", "1", "P001", "3", "2024-03-25", "4"),
+        ("901", "11", "P7", "4", "3/9/2024", "2"),
+        ("902", "13", "P8", "2", "2024-05-01", "36"),
+        ("903", "11", " P8", "1", "June 6, 2024", "1"),
     ])
     products = raw_products(spark, [
-        ("P001", "  Almond Croissant  ", "N", "100", "10.0", "15.0"),
-        ("P002", "  Ciabatta  ", "Y", "50", "8.0", "12.0"),
+        ("P7", " Seed Roll ", "Y", "30", "0.5", "2.0"),
+        ("P8", "Plum Cake", "N", "8", "6.0", "8.0"),
     ])
     return clean_customers(customers), clean_orders(orders), clean_products(products)
 
@@ -165,15 +165,46 @@ def flow_inputs(spark):
 def test_complete_flow(spark):
     customers, orders, products = flow_inputs(spark)
     assert (customers.count(), orders.count(), products.count()) == (3, 3, 2)
-    assert column(customers, "city") == ["New York", "Los Angeles", "Chicago"]
-    assert column(orders.orderBy("order_id"), "order_rating") == [5.0, 4.0, 4.0]
-    assert column(products, "profit_margin") == [33.33, 33.33]
+    assert column(customers, "city") == ["Grey Harbour", "Oldwick", "North Fen"]
+    assert column(customers, "customer_tier") == ["Silver", "Bronze", "Gold"]
+    assert column(orders.orderBy("order_id"), "order_rating") == [2.0, 3.0, 1.0]
+    assert column(products, "profit_margin") == [75.0, 25.0]
     window = LoadWindow(year=2024, as_of="2024-12-31", period_start="2024-01-01")
     fact = build_fact(orders, customers, products, window)
-    assert sorted(column(fact, "total_amount")) == [12.0, 30.0, 45.0]
+    assert sorted(column(fact, "total_amount")) == [8.0, 8.0, 16.0]
     kpi = analytics.kpi_summary(fact, "2024-01-01", "2024-12-31").first()
-    assert (kpi.total_customers, kpi.total_orders, kpi.total_revenue, kpi.avg_order_value) == (2, 3, 87.0, 29.0)
-    assert kpi.avg_rating == pytest.approx(13 / 3)
+    assert (kpi.total_customers, kpi.total_orders, kpi.total_revenue, kpi.avg_rating) == (2, 3, 32.0, 2.0)
+    assert kpi.avg_order_value == pytest.approx(32 / 3)
+
+
+def test_reports_by_hand(spark):
+    customers, orders, products = flow_inputs(spark)
+    fact = build_fact(orders, customers, products, LoadWindow(year=2024, as_of="2024-12-31"))
+    tiers = {r.customer_tier: (r.customer_count, r.total_orders, r.total_revenue, r.avg_order_value, r.revenue_per_customer)
+             for r in analytics.tier_report(fact, customers).collect()}
+    assert tiers == {"Silver": (1, 2, 16.0, 8.0, 16.0), "Gold": (1, 1, 16.0, 16.0, 16.0)}
+    best = analytics.top_products(fact, products, "2024-01-01", "2024-12-31").collect()
+    assert [r.product_name for r in best] == ["Plum Cake", "Seed Roll"]
+    assert analytics.recent_months(fact).count() == 3
+
+
+def test_means_are_rounded_once(spark):
+    # 100.499997 / 100 = 1.00499997, which is 1.00 and not 1.01
+    df = spark.createDataFrame([(100.499997, 100)], "t double, n long")
+    assert df.select(analytics.rounded_mean(F.col("t").cast(analytics.MONEY), F.col("n"))).first()[0] == 1.0
+
+
+def test_quarantine_gives_the_first_reason(spark):
+    customers, _, products = flow_inputs(spark)
+    orders = raw_orders(spark, [
+        ("1", "11", "P7", "1", "2024-03-01"), ("2", None, "P7", "1", "2023-03-01"), ("3", "99", "P7", "1", "2023-03-01"),
+        ("4", "99", "P7", "1", "2024-12-01"), ("5", "99", "PX", "1", "2024-03-01"), ("6", "11", None, "1", "2024-03-01"),
+    ], with_rating=False)
+    found = quality.order_quarantine(orders, customers.union(customers), products, LoadWindow(year=2024, as_of="2024-06-30"))
+    assert sorted((r.raw_order_id, r.reason) for r in found.collect()) == [
+        ("2", "incomplete"), ("3", "other_year"), ("4", "future"), ("5", "unknown_customer"), ("6", "unknown_product")]
+    missing = quality.foreign_key_check(clean_orders(orders), customers, products, LoadWindow(year=2024, as_of="2024-06-30"))
+    assert sorted(tuple(r) for r in missing.collect()) == [(5, "customer"), (5, "product"), (6, "product")]
 
 
 def test_empty_period(spark):
@@ -188,29 +219,29 @@ def test_empty_period(spark):
 
 def test_as_of_day_is_kept_and_the_next_dropped(spark):
     customers, _, products = flow_inputs(spark)
-    orders = clean_orders(raw_orders(spark, [("1", "1", "P001", "1", "2024-09-15", "4"),
-                                             ("2", "1", "P001", "1", "2024-09-16", "4")]))
+    orders = clean_orders(raw_orders(spark, [("1", "11", "P7", "1", "2024-09-15", "4"),
+                                             ("2", "11", "P7", "1", "2024-09-16", "4")]))
     fact = build_fact(orders, customers, products, LoadWindow(year=2024, as_of="2024-09-15"))
     assert column(fact, "order_id") == [1]
 
 
 def test_repeated_customer_doubles_facts(spark):
-    customers = clean_customers(raw_customers(spark, [("1", "A", None, "Gold", None), ("1", "B", None, "Gold", None)]))
+    customers = clean_customers(raw_customers(spark, [("11", "A", None, "Gold", None), ("11", "B", None, "Gold", None)]))
     _, orders, products = flow_inputs(spark)
-    assert join_known_customers(orders, customers).filter(F.col("customer_id") == 1).count() == 4
+    assert join_known_customers(orders, customers).filter(F.col("customer_id") == 11).count() == 4
     fact = build_fact(orders, customers, products, LoadWindow(year=2024, as_of="2024-12-31"))
     assert fact.count() == 4
     keys = quality.primary_key_check({"dim_customer": (customers, "customer_id"), "fact_orders": (fact, "order_id")})
     assert sorted((r.table_name, r.key_value, r.row_count) for r in keys.collect()) == [
-        ("dim_customer", "1", 2), ("fact_orders", "101", 2), ("fact_orders", "103", 2)]
+        ("dim_customer", "11", 2), ("fact_orders", "901", 2), ("fact_orders", "903", 2)]
 
 
 def test_dimensions_canonicalise_names(spark):
     customers, _, products = flow_inputs(spark)
-    aliases = text_frame(spark, ["alias", "canonical_name"], [("Ciabatta", "Ciabatta Loaf")])
+    aliases = text_frame(spark, ["alias", "canonical_name"], [("Plum Cake", "Plum Tart")])
     dim_customer, dim_product = build_dimensions(customers, products, aliases)
     assert dim_customer is customers
-    assert column(dim_product, "product_name") == ["Almond Croissant", "Ciabatta Loaf"]
+    assert column(dim_product, "product_name") == ["Seed Roll", "Plum Tart"]
 
 
 def test_dim_date(spark):

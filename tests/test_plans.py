@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs import cleaning, quality, reports, star
 from shopstar.jobs.inputs import fact as fact_rows
-from shopstar.operators.star import filter_dates
+from shopstar.operators.star import filter_dates, join_known_customers
 from shopstar.sources.warehouse import write_partitioned_sorted
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -55,7 +55,36 @@ def test_period_filter_prunes_fact_partitions(spark, data_dir, scratch):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2026-03-01)" in text
 
 
-def test_dimension_side_is_reduced_before_the_join(spark, data_dir):
+def test_fact_has_no_cross_join(spark, data_dir):
     text = plan(fact_rows(spark, f"{data_dir}/sf0.001"))
-    assert "HashAggregate(keys=[customer_id" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_hot_customer_is_split(spark):
+    """Half of the orders belong to one customer, who is listed twice."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        orders = spark.range(0, 200_000, 1, 16).select(
+            F.col("id").alias("order_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("customer_id"))
+        customers = spark.range(0, 1000).select(F.col("id").alias("customer_id"))
+        joined = join_known_customers(orders, customers.union(customers.where("customer_id = 1")))
+        assert len(joined.collect()) == 2 * 100_001 + 499
+        assert "skew=true" in plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_monthly_trend_reads_only_its_columns(spark, data_dir):
+    text = plan(reports.monthly_trend(spark, f"{data_dir}/sf0.001"))
+    schemas = [line.split("ReadSchema")[1] for line in text.split("\n") if "ReadSchema" in line and "order_date" in line]
+    assert schemas and not any(c in s for s in schemas for c in ("order_rating", "ingested_at", "source_file"))

@@ -130,3 +130,20 @@ def test_spread_scan_only_spreads_under_split_inputs(spark, scratch):
     spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
     split = spark.read.parquet(many)
     assert spread_scan(split, min_bytes_per_task=1) is split
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark, scratch):
+    df = spark.createDataFrame([("", None), (None, ""), ("a,b", " ")], "x string, y string")
+    write_csv(df, f"{scratch}/out")
+    assert sorted(map(tuple, read_csv_typed(spark, f"{scratch}/out", df.schema).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from shopstar.sources.warehouse import shared_folder
+
+    nothing = SimpleNamespace(get=lambda *_: None)
+    context = SimpleNamespace(getConf=lambda: nothing, getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=nothing))

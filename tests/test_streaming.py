@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstar.jobs import streams
@@ -58,3 +59,12 @@ def test_monthly_revenue_state_across_batches_and_restarts(spark, data_dir, scra
     expected = batch.groupBy("month").agg(F.count_distinct("order_id").alias("orders"),
                                           F.sum("total_amount").cast("double").alias("revenue"))
     assert compare(streamed.collect(), expected.collect()) is None
+
+
+@pytest.mark.parametrize("job", [streams.stream_order_landing, streams.stream_monthly_revenue])
+def test_a_folder_of_part_files_gives_the_same_as_one_file(spark, data_dir, scratch, job):
+    single = f"{data_dir}/sf0.001"
+    for name in ("shop_orders", "shop_customers", "shop_products", "product_aliases"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    rows = [sorted(map(str, job(spark, folder).collect())) for folder in (single, scratch)]
+    assert rows[0] and rows[0] == rows[1]
