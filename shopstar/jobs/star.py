@@ -127,6 +127,11 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return state
 
 
+def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The tier each customer held over time, for reports by tier at order time."""
+    return merge.tier_history(cleaned_customers(spark, folder))
+
+
 def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed order rows into the order state by order id (latest
     landing wins), merge the same batch again, and rebuild the fact from it."""

@@ -9,7 +9,7 @@ gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.operators.star import join_product_price, load_window
@@ -42,6 +42,23 @@ def latest_customers(records: DataFrame) -> DataFrame:
     )
 
 
+def tier_history(records: DataFrame) -> DataFrame:
+    """One row per customer and period in which a tier held.
+
+    Records tied on ``ingested_at`` count as the one the upsert keeps.
+    Successive records with one tier form a period, which ends where the next
+    begins; the last is open.
+    """
+    tie = F.struct(*CUSTOMER_TIE_BREAK)
+    steps = records.groupBy("customer_id", "ingested_at").agg(F.max(tie)["customer_tier"].alias("customer_tier"))
+    in_order = Window.partitionBy("customer_id").orderBy("ingested_at")
+    before = F.lag("customer_tier").over(in_order)
+    changes = steps.withColumn("_before", before).filter(~F.col("customer_tier").eqNullSafe(F.col("_before")))
+    return changes.select(
+        "customer_id", "customer_tier", F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(in_order).alias("valid_to")
+    )
+
+
 def upsert_customers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of cleaned customer records into the current state."""
     incoming = batch.select(*CUSTOMER_STATE_COLUMNS)

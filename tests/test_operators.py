@@ -260,3 +260,16 @@ def test_weekday_name_of_a_missing_date_is_null(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 5),), (None,), (dt.date(2026, 1, 11),)], "d date")
     names = [r[0] for r in df.select(date_parts(F.col("d"), "x", weekday_name=True)["x_day_of_week"]).collect()]
     assert names == ["Monday", None, "Sunday"]
+
+
+def test_tier_history_by_hand(spark):
+    from shopstar.operators.merge import tier_history
+
+    day = lambda n: dt.datetime(2026, 1, n)
+    # Records made up for the test: a repeat, a tie, a return to an earlier tier.
+    rows = [(1, "Gold", "A", day(1)), (1, "Gold", "B", day(2)), (1, "Silver", "B", day(3)), (1, "Silver", "B", day(3)),
+            (1, "Bronze", "A", day(3)), (1, "Gold", "B", day(5)), (2, "Bronze", "C", day(4))]
+    records = spark.createDataFrame(rows, "customer_id long, customer_tier string, city string, ingested_at timestamp").selectExpr(
+        "*", "'Email' preferred_contact_method", "cast(null as date) signup_date")
+    assert sorted(tuple(r) for r in tier_history(records).collect()) == [
+        (1, "Gold", day(1), day(3)), (1, "Gold", day(5), None), (1, "Silver", day(3), day(5)), (2, "Bronze", day(4), None)]
