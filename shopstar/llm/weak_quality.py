@@ -37,7 +37,8 @@ GOOD, BAD, NOTHING = "+", "-", "."
 class Training:
     #: Hashed byte pairs per text.
     buckets: int = 256
-    #: The scorer is fitted on at most this many texts, those with the least id hash.
+    #: The scorer is fitted on about this many texts, chosen by id hash, and never
+    #: on more than twice as many.
     sample: int = 6000
     steps: int = 400
     #: Least probability of being good to be kept.
@@ -139,7 +140,10 @@ def score_quality(docs: DataFrame, training: Training = Training(), id_column: s
     if not counts:
         return table.select(id_column, F.lit(0.0).alias("quality"), "n_insults", F.lit(False).alias("kept"))
     labels, _ = estimate_labels(counts)
-    sample = table.orderBy(F.xxhash64(id_column), "votes").limit(training.sample).select("votes", "shares").collect()
+    # a share of the ids by hash, so that tasks send the driver only what it uses
+    share = int((1 << 30) * min(1.0, training.sample / sum(counts.values())))
+    chosen = table.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < share) if share < 1 << 30 else table
+    sample = chosen.select("votes", "shares").limit(2 * training.sample).collect() or table.select("votes", "shares").limit(1).collect()
     weights = fit_scorer(
         _inputs([r.votes for r in sample], [bytes(r.shares) for r in sample]), np.array([labels[r.votes] for r in sample]), training.steps
     )
