@@ -4,13 +4,18 @@ Each distinct set of shingles gets a signature. The forest sorts all signatures
 in several orders, each beginning at another place of the signature. Neighbours
 that share a prefix are candidates. Where a prefix is shared by many, the
 region is split by further signature values, and each row is compared with
-its next neighbour and the first document of every part it belongs to, so a
-region of any size gives a number of candidates in proportion. All candidates are confirmed on their full
-shingle sets, and links are joined to groups.
-
+its next neighbour and the first document of every part it belongs to. All
+candidates are confirmed on their full shingle sets, and links are joined to
+groups.
+
+That joins most of a crowded region to one group. Where several groups remain
+in it, the documents outside its largest group are compared with all others, in
+blocks, by their signatures; likely pairs are confirmed like the rest. So any
+two documents that share a prefix end in the same group or have been compared.
 With the defaults a pair at the least similarity shares a prefix in some order
-with a chance of 1 - 5e-8. In regions of more than ``small`` documents a pair
-may be linked through others instead of directly.
+with a chance of 1 - 5e-8. A crowded region whose documents are alike but
+mostly below the least similarity costs the square of its size in signature
+comparisons, spread over blocks.
 
 Shingles are runs of words as written between blanks, A-Z lower-cased. A text
 with fewer words than a shingle is one shingle; a null or blank text has none
@@ -42,11 +47,20 @@ class Forest:
     depth: int = 4
     #: Regions up to this size are compared pair by pair.
     small: int = 4
+    #: Documents of a crowded region that are compared in one block.
+    block: int = 4096
 
     @property
     def values(self) -> int:
         return self.trees * self.depth
 
+    @property
+    def least_agreement(self) -> int:
+        """Equal signature values that a pair at the least similarity has
+        but for a chance of about 1e-8: six standard deviations below the mean."""
+        share = self.percent / 100
+        return int(self.values * share - 6 * (self.values * share * (1 - share)) ** 0.5)
+
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as sorted 48-bit hashes."""
@@ -95,7 +109,9 @@ def _branches(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], small: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs within one sorted stretch of an order."""
+    """Candidate pairs within one sorted stretch of an order, then the regions
+    (a) and documents (b) that these pairs may not settle: crowded regions, and
+    those at the ends of the stretch, which may go on in the next."""
     parts = [b for b in batches if len(b)]
     if not parts:
         return
@@ -110,6 +126,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], small: int) -> Iterator[pa.Re
         near = np.flatnonzero((prefix[gap:] == prefix[:-gap]) & ((of_row[gap:] <= small) | (gap == 1)))
         pairs.append((doc[near], doc[near + gap]))
     large = np.flatnonzero(of_row > small)
+    unsettled = np.flatnonzero((of_row > small) | (prefix == prefix[0]) | (prefix == prefix[-1]))
+    members = prefix[unsettled], doc[unsettled]
     if len(large):
         border, rest, doc = border[large], rest[large], doc[large]
         for depth in range(5):
@@ -121,7 +139,58 @@ def _neighbours(batches: Iterator[pa.RecordBatch], small: int) -> Iterator[pa.Re
             pairs.append((first, doc))
     a, b = (np.concatenate([p[k] for p in pairs]) for k in range(2))
     both = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1)[a != b], axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+    for (a, b), is_pair in ((both.T, True), (members, False)):
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), is_pair))], ["a", "b", "is_pair"])
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last byte of each signature value."""
+    for batch in batches:
+        short = [np.frombuffer(s.as_buffer(), np.uint8)[::4].tobytes() for s in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(short, pa.binary())], ["doc", "n_shingles", "sketch"])
+
+
+def _likely_pairs(block: pa.Table, forest: Forest) -> pa.Table:
+    """Pairs of a document that asks and one of another group whose sizes and
+    signatures allow the least similarity."""
+    doc, group, size = (block.column(name).to_numpy() for name in ("doc", "group", "n_shingles"))
+    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(doc), -1)
+    asks = block.column("asks").to_numpy()
+    others = np.flatnonzero(~asks)
+    pairs = [np.zeros((0, 2), np.int64)]
+    for one in np.flatnonzero(asks):
+        fits = 100 * np.minimum(size[one], size[others]) >= forest.percent * np.maximum(size[one], size[others])
+        near = others[fits & (group[others] != group[one])]
+        near = near[(sketch[near] == sketch[one]).sum(axis=1) >= forest.least_agreement]
+        pairs.append(np.stack((np.minimum(doc[one], doc[near]), np.maximum(doc[one], doc[near])), axis=1))
+    both = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+
+def _open_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
+    """Likely pairs (a, b) between the groups that remain in one region.
+
+    ``members`` has the documents (b) of each region (a), ``groups`` each linked
+    document's component. A region's largest group does not ask, since the
+    others ask it. Large regions are dealt to blocks of askers and asked.
+    """
+    members = members.select(F.col("a").alias("region"), F.col("b").alias("doc")).join(groups, "doc", "left")
+    members = written(members.select("region", "doc", F.coalesce("component", "doc").alias("group")), "members")
+    sizes = members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    regions = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups"))
+    blocks = lambda n: F.ceil(n / forest.block).cast("int")
+    regions = regions.where("n_groups > 1").select(
+        "region", F.col("largest.group").alias("largest"), blocks(F.col("n")).alias("n_asked"), blocks(F.col("n") - F.col("largest.n")).alias("n_asking")
+    )
+    sketches = classes.select("doc", "n_shingles", "signature").mapInArrow(_sketches, "doc long, n_shingles long, sketch binary")
+    rows = written(members.join(written(regions, "regions"), "region").join(sketches, "doc"), "open_regions")
+
+    place = lambda n: F.pmod(F.xxhash64("doc"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    fields = ["region", "doc", "group", "n_shingles", "sketch"]
+    asking = rows.where("group != largest").select(*fields, F.lit(True).alias("asks"), place(F.col("n_asking")).alias("i"), every(F.col("n_asked")).alias("j"))
+    asked = rows.select(*fields, F.lit(False).alias("asks"), every(F.col("n_asking")).alias("i"), place(F.col("n_asked")).alias("j"))
+    return asking.unionByName(asked).groupBy("region", "i", "j").applyInArrow(lambda block: _likely_pairs(block, forest), "a long, b long").distinct()
 
 
 def _pack(shingles: np.ndarray) -> bytes:
@@ -182,24 +251,31 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_column: str =
 
     rows = classes.select("doc", "signature").mapInArrow(lambda b: _branches(b, forest), "prefix long, rest long, doc long")
     ordered = rows.repartitionByRange("prefix", "rest", "doc").sortWithinPartitions("prefix", "rest", "doc")
-    pairs = written(ordered.mapInArrow(lambda b: _neighbours(b, forest.small), "a long, b long").distinct(), "candidates")
+    found = written(ordered.mapInArrow(lambda b: _neighbours(b, forest.small), "a long, b long, is_pair boolean").distinct(), "candidates")
+    pairs, members = found.where("is_pair").drop("is_pair"), found.where("not is_pair").drop("is_pair")
 
     # the candidates grow with the corpus, so they are never broadcast
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
+    asked = pairs.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct().hint("merge")
     shingles = written(
         map_texts(docs.join(asked, "doc_id", "left_semi"), lambda texts: [list(map(_pack, shingle_sets(texts, forest.shingle)))], "shingles binary"),
         "shingles",
     ).dropDuplicates(["doc_id"])
     side = lambda name: shingles.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    compared = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
-    links = written(compared.mapInArrow(lambda b: _confirm(b, forest.percent), "a long, b long"), "links")
 
-    groups = classes.join(connected(links), "doc", "left").select(
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
+        return written(compared.mapInArrow(lambda b: _confirm(b, forest.percent), "a long, b long"), "links")
+
+    linked = connected(confirmed(pairs))
+    more = confirmed(written(_open_pairs(members, classes, linked, forest), "open_pairs"))
+    linked = connected(linked.toDF("a", "b").union(more))
+
+    groups = classes.join(linked, "doc", "left").select(
         "n_shingles", "print", "check", F.coalesce("component", "doc").alias("component_id")
     )
-    found = signed.drop("signature").join(groups, ["n_shingles", "print", "check"], "left")
+    rows = signed.drop("signature").join(groups, ["n_shingles", "print", "check"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:

@@ -31,9 +31,22 @@ def corpus(seed: int, copies: int) -> list:
     return texts
 
 
-@pytest.mark.parametrize("shingle", [2, 5])
-def test_near_duplicate_groups(documents, shingle):
-    texts = corpus(1, 60)
+def family_with_outliers(seed: int, members: int, outliers: int) -> list:
+    """Members resemble each other; each outlier resembles only the member it was edited from."""
+    pick = random.Random(seed)
+
+    def edited(words, edits):
+        words = list(words)
+        for k in range(edits):
+            words[pick.randrange(k * 120 // edits, (k + 1) * 120 // edits)] = f"n{pick.randrange(10**9)}"
+        return words
+
+    family = [edited([f"w{k}" for k in range(120)], 3) for _ in range(members)]
+    return [" ".join(words) for words in family + [edited(pick.choice(family), 6) for _ in range(outliers)]]
+
+
+@pytest.mark.parametrize("shingle, block, texts", [(2, 4096, corpus(1, 60)), (5, 4096, corpus(1, 60)), (2, 300, family_with_outliers(5, 900, 60))])
+def test_near_duplicate_groups(documents, shingle, block, texts):
     sets = []
     for text in texts:
         words = re.findall(PLAIN, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -50,7 +63,7 @@ def test_near_duplicate_groups(documents, shingle):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((root(i), root(j)))
                 group[high] = low
-    found = near_duplicates.near_duplicates(documents(texts), near_duplicates.Forest(shingle=shingle)).collect()
+    found = near_duplicates.near_duplicates(documents(texts), near_duplicates.Forest(shingle=shingle, block=block)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == [
         (k, len(sets[k]), root(k), root(k) == k) for k in range(len(texts))
     ]
