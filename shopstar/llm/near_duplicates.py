@@ -9,13 +9,12 @@ candidates are confirmed on their full shingle sets, and links are joined to
 groups.
 
 That joins most of a crowded region to one group. Where several groups remain
-in it, the documents outside its largest group are compared with all others, in
-blocks, by their signatures; likely pairs are confirmed like the rest. So any
-two documents that share a prefix end in the same group or have been compared.
-With the defaults a pair at the least similarity shares a prefix in some order
-with a chance of 1 - 5e-8. A crowded region whose documents are alike but
-mostly below the least similarity costs the square of its size in signature
-comparisons, spread over blocks.
+in it, the documents outside its largest group are compared with all others on
+their full sets, in blocks, and only links come out. So any two documents that
+share a prefix end in the same group or have been compared. With the defaults a
+pair at the least similarity shares a prefix in some order with a chance of
+1 - 5e-8. A crowded region whose documents are mostly below the least
+similarity costs the square of its size in comparisons, spread over blocks.
 
 Shingles are runs of words as written between blanks, A-Z lower-cased. A text
 with fewer words than a shingle is one shingle; a null or blank text has none
@@ -47,20 +46,13 @@ class Forest:
     depth: int = 4
     #: Regions up to this size are compared pair by pair.
     small: int = 4
-    #: Documents of a crowded region that are compared in one block.
-    block: int = 4096
+    #: Shingles of a crowded region that are compared in one block.
+    block: int = 1 << 22
 
     @property
     def values(self) -> int:
         return self.trees * self.depth
 
-    @property
-    def least_agreement(self) -> int:
-        """Equal signature values that a pair at the least similarity has
-        but for a chance of about 1e-8: six standard deviations below the mean."""
-        share = self.percent / 100
-        return int(self.values * share - 6 * (self.values * share * (1 - share)) ** 0.5)
-
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as sorted 48-bit hashes."""
@@ -143,56 +135,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], small: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), is_pair))], ["a", "b", "is_pair"])
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The last byte of each signature value."""
-    for batch in batches:
-        short = [np.frombuffer(s.as_buffer(), np.uint8)[::4].tobytes() for s in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(short, pa.binary())], ["doc", "n_shingles", "sketch"])
-
-
-def _likely_pairs(block: pa.Table, forest: Forest) -> pa.Table:
-    """Pairs of a document that asks and one of another group whose sizes and
-    signatures allow the least similarity."""
-    doc, group, size = (block.column(name).to_numpy() for name in ("doc", "group", "n_shingles"))
-    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(doc), -1)
-    asks = block.column("asks").to_numpy()
-    others = np.flatnonzero(~asks)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for one in np.flatnonzero(asks):
-        fits = 100 * np.minimum(size[one], size[others]) >= forest.percent * np.maximum(size[one], size[others])
-        near = others[fits & (group[others] != group[one])]
-        near = near[(sketch[near] == sketch[one]).sum(axis=1) >= forest.least_agreement]
-        pairs.append(np.stack((np.minimum(doc[one], doc[near]), np.maximum(doc[one], doc[near])), axis=1))
-    both = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({"a": both[:, 0], "b": both[:, 1]})
-
-
-def _open_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
-    """Likely pairs (a, b) between the groups that remain in one region.
-
-    ``members`` has the documents (b) of each region (a), ``groups`` each linked
-    document's component. A region's largest group does not ask, since the
-    others ask it. Large regions are dealt to blocks of askers and asked.
-    """
-    members = members.select(F.col("a").alias("region"), F.col("b").alias("doc")).join(groups, "doc", "left")
-    members = written(members.select("region", "doc", F.coalesce("component", "doc").alias("group")), "members")
-    sizes = members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
-    regions = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups"))
-    blocks = lambda n: F.ceil(n / forest.block).cast("int")
-    regions = regions.where("n_groups > 1").select(
-        "region", F.col("largest.group").alias("largest"), blocks(F.col("n")).alias("n_asked"), blocks(F.col("n") - F.col("largest.n")).alias("n_asking")
-    )
-    sketches = classes.select("doc", "n_shingles", "signature").mapInArrow(_sketches, "doc long, n_shingles long, sketch binary")
-    rows = written(members.join(written(regions, "regions"), "region").join(sketches, "doc"), "open_regions")
-
-    place = lambda n: F.pmod(F.xxhash64("doc"), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    fields = ["region", "doc", "group", "n_shingles", "sketch"]
-    asking = rows.where("group != largest").select(*fields, F.lit(True).alias("asks"), place(F.col("n_asking")).alias("i"), every(F.col("n_asked")).alias("j"))
-    asked = rows.select(*fields, F.lit(False).alias("asks"), every(F.col("n_asking")).alias("i"), place(F.col("n_asked")).alias("j"))
-    return asking.unionByName(asked).groupBy("region", "i", "j").applyInArrow(lambda block: _likely_pairs(block, forest), "a long, b long").distinct()
-
-
 def _pack(shingles: np.ndarray) -> bytes:
     return (shingles >> np.uint64(16)).astype("<u4").tobytes() + shingles.astype("<u2").tobytes()
 
@@ -216,6 +158,61 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
+def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """Links between a document that asks and those of other groups it is
+    compared with. Shared shingles are counted through a sorted list of all
+    shingles asked about."""
+    doc, group, asks, asked = (block.column(name).to_numpy() for name in ("doc", "group", "asks", "asked"))
+    sets = [_unpack(s) for s in block.column("shingles").to_pylist()]
+    size = np.array([len(s) for s in sets])
+    others = np.flatnonzero(asked)
+    links = [np.zeros((0, 2), np.int64)]
+    if len(others):
+        every = np.concatenate([sets[k] for k in others])
+        order = np.argsort(every)
+        every, owner = every[order], np.repeat(np.arange(len(others)), size[others])[order]
+        for one in np.flatnonzero(asks):
+            low, high = np.searchsorted(every, sets[one]), np.searchsorted(every, sets[one], "right")
+            n = high - low
+            places = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+            common = np.bincount(owner[places], minlength=len(others))
+            alike = 100 * common >= percent * (size[one] + size[others] - common)
+            near = doc[others[alike & (group[others] != group[one])]]
+            links.append(np.stack((np.minimum(doc[one], near), np.maximum(doc[one], near)), axis=1))
+    both = np.unique(np.concatenate(links), axis=0)
+    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+
+def _remaining_links(members: DataFrame, classes: DataFrame, groups: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
+    """Links (a, b) between the groups that remain in one region.
+
+    ``members`` has the documents (b) of each region (a), ``groups`` each linked
+    document's component. A region's largest group does not ask, since the
+    others ask it. A region is a grid of blocks, askers by rows and asked by columns.
+    """
+    members = members.select(F.col("a").alias("region"), F.col("b").alias("doc")).join(groups, "doc", "left").join(classes.select("doc", "n_shingles"), "doc")
+    members = written(members.select("region", "doc", F.coalesce("component", "doc").alias("group"), "n_shingles"), "members")
+    sizes = members.groupBy("region", "group").agg(F.sum("n_shingles").alias("n"))
+    regions = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups"))
+    blocks = lambda n: F.ceil(n / forest.block).cast("int")
+    regions = regions.where("n_groups > 1").select(
+        "region", F.col("largest.group").alias("largest"), blocks(F.col("n") - F.col("largest.n")).alias("n_rows"), blocks(F.col("n")).alias("n_columns")
+    )
+    place = lambda n: F.pmod(F.xxhash64("doc"), n).cast("int")
+    placed = members.join(written(regions, "regions"), "region").select(
+        "*", (F.col("group") != F.col("largest")).alias("outside"), place(F.col("n_rows")).alias("row"), place(F.col("n_columns")).alias("column")
+    )
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    own_row = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda j: cell(F.col("row"), j))
+    own_column = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: cell(i, F.col("column")))
+    cells = F.when(F.col("outside"), F.array_union(own_row, own_column)).otherwise(own_column)
+    rows = placed.withColumn("cell", F.explode(cells)).select(
+        "region", "cell", "doc", "group", (F.col("outside") & (F.col("cell.i") == F.col("row"))).alias("asks"), (F.col("cell.j") == F.col("column")).alias("asked")
+    )
+    blocks_of_sets = rows.join(shingles.withColumnRenamed("doc_id", "doc"), "doc").groupBy("region", "cell")
+    return written(blocks_of_sets.applyInArrow(lambda block: _links_in_block(block, forest.percent), "a long, b long"), "remaining_links")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``doc`` and ``component``, the smallest document it is linked to, for
     every document in ``links`` (columns a, b) but the smallest of each group.
@@ -261,14 +258,9 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_column: str =
         "shingles",
     ).dropDuplicates(["doc_id"])
     side = lambda name: shingles.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
-        return written(compared.mapInArrow(lambda b: _confirm(b, forest.percent), "a long, b long"), "links")
-
-    linked = connected(confirmed(pairs))
-    more = confirmed(written(_open_pairs(members, classes, linked, forest), "open_pairs"))
-    linked = connected(linked.toDF("a", "b").union(more))
+    compared = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
+    linked = connected(written(compared.mapInArrow(lambda b: _confirm(b, forest.percent), "a long, b long"), "links"))
+    linked = connected(linked.toDF("a", "b").union(_remaining_links(members, classes, linked, shingles, forest)))
 
     groups = classes.join(linked, "doc", "left").select(
         "n_shingles", "print", "check", F.coalesce("component", "doc").alias("component_id")

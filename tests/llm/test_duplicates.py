@@ -45,7 +45,7 @@ def family_with_outliers(seed: int, members: int, outliers: int) -> list:
     return [" ".join(words) for words in family + [edited(pick.choice(family), 6) for _ in range(outliers)]]
 
 
-@pytest.mark.parametrize("shingle, block, texts", [(2, 4096, corpus(1, 60)), (5, 4096, corpus(1, 60)), (2, 300, family_with_outliers(5, 900, 60))])
+@pytest.mark.parametrize("shingle, block, texts", [(2, 1 << 22, corpus(1, 60)), (5, 1 << 22, corpus(1, 60)), (2, 40_000, family_with_outliers(5, 900, 60))])
 def test_near_duplicate_groups(documents, shingle, block, texts):
     sets = []
     for text in texts:
