@@ -32,6 +32,7 @@ from shopstar.sources.warehouse import (
     overwrite_table,
     read_table,
     write_dated_snapshot,
+    write_partitioned_sorted,
 )
 
 PROCESSED_TABLES = ("customers", "products", "orders")
@@ -121,7 +122,7 @@ def check_unique_keys(frames: Mapping[str, DataFrame]) -> None:
 def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
               window: LoadWindow, load_ts: dt.datetime | None = None, strict_keys: bool = False) -> dict[str, str]:
     """Create the star, then overwrite dim_date, the two dimensions and, last,
-    the fact. Returns the table paths.
+    the fact, partitioned by year and month. Returns the table paths.
 
     Repeated dimension keys multiply facts, as an inner join does. With
     ``strict_keys`` the load instead fails before any table is replaced when
@@ -134,7 +135,10 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: Da
     paths = create_star_schema(spark, folder)
     for table in STAR_ORDER:
         stamped = star_table_rows(frames[table], table, stamp) if table != "dim_date" else frames[table]
-        overwrite_table(stamped, paths[table])
+        if table == "fact_orders":
+            write_partitioned_sorted(stamped, paths[table], ["order_year", "order_month"], ["order_date", "customer_id", "product_id"])
+        else:
+            overwrite_table(stamped, paths[table])
     return paths
 
 
@@ -142,14 +146,14 @@ def star_totals(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Per star table: stored rows, and for the fact the sum of its amounts."""
     parts = []
     for table in STAR_ORDER:
-        df = read_table(spark, paths[table])
         if table == "fact_orders":
-            agg = df.agg(
+            # an empty partitioned table has no files to take a schema from
+            agg = spark.read.schema(schemas.STAR_TABLES[table]).parquet(paths[table]).agg(
                 F.count(F.lit(1)).cast("bigint").alias("row_count"),
                 F.sum("total_amount").cast("double").alias("amount_sum"),
             )
         else:
-            agg = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+            agg = read_table(spark, paths[table]).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
                          F.lit(None).cast("double").alias("amount_sum"))
         parts.append(agg.select(F.lit(table).alias("table_name"), "row_count", "amount_sum"))
     out = parts[0]

@@ -92,6 +92,7 @@ def test_full_run_is_repeatable_and_reload_matches(spark, data_dir, scratch):
     assert all(reloaded[t] == direct[t] for t in reloaded)
     stored = spark.read.parquet(star["fact_orders"])
     assert dict(stored.dtypes)["total_amount"] == "decimal(18,4)"
+    assert all("/order_year=2026/order_month=" in file for file in stored.inputFiles())
 
 
 def test_run_writes_nothing_when_no_date_parses(spark, scratch):
