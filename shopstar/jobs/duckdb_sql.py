@@ -481,6 +481,110 @@ SELECT product_id, sum(n) AS catalogue_rows, count(*) AS distinct_prices, min(sa
 FROM (SELECT product_id, sales_price, count(*) AS n FROM clean_products WHERE product_id IS NOT NULL GROUP BY 1, 2)
 GROUP BY product_id HAVING count(*) > 1"""
 
+# Sales of all years up to the as-of date: each order by its latest landing.
+_SALES = _ALL + f""",
+versions AS (SELECT DISTINCT * FROM clean_orders),
+latest AS (SELECT * FROM versions QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY order_id)),
+customers AS ({CUSTOMER_UPSERT_SQL.removeprefix(_CUSTOMERS_ONLY)}),
+sales AS (SELECT l.*, l.quantity * p.sales_price AS total_amount, p.product_name
+          FROM latest l JOIN customers c USING (customer_id) JOIN dim_product p ON l.product_id = p.product_id
+          WHERE l.order_date <= {_AS_OF})"""
+CUSTOMER_PROFILES_SQL = _SALES + """,
+favourite AS (SELECT customer_id, product_name FROM sales GROUP BY customer_id, product_name
+              QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(quantity) DESC, product_name) = 1)
+SELECT c.customer_id, c.city, c.customer_tier, min(s.order_date) AS first_order, max(s.order_date) AS last_order,
+       count(DISTINCT s.order_id) AS orders, coalesce(sum(s.total_amount), 0) AS revenue,
+       any_value(f.product_name) AS favourite_product
+FROM customers c LEFT JOIN sales s USING (customer_id) LEFT JOIN favourite f USING (customer_id)
+GROUP BY c.customer_id, c.city, c.customer_tier"""
+CUSTOMER_RETENTION_SQL = _SALES + f""",
+cohort AS (SELECT customer_id, date_trunc('month', min(order_date)) AS first_month FROM sales GROUP BY 1),
+sizes AS (SELECT first_month, count(*) AS n FROM cohort GROUP BY 1),
+grid AS (SELECT first_month, n, unnest(range(datediff('month', first_month, {_AS_OF}) + 1)) AS since FROM sizes)
+SELECT CAST(g.first_month AS DATE) AS cohort_month, g.since AS months_since, g.n AS cohort_size,
+       count(DISTINCT s.customer_id) AS active_customers, count(DISTINCT s.customer_id) / g.n AS retention
+FROM grid g LEFT JOIN (SELECT customer_id, first_month, order_date FROM sales JOIN cohort USING (customer_id)) s
+  ON s.first_month = g.first_month AND datediff('month', s.first_month, s.order_date) = g.since
+GROUP BY g.first_month, g.since, g.n"""
+DASHBOARD_CUBE_SQL = _SALES + """
+SELECT s.order_year, c.customer_tier, c.city, count(DISTINCT s.customer_id) AS total_customers,
+       count(DISTINCT s.order_id) AS total_orders, sum(s.total_amount) AS total_revenue,
+       avg(s.total_amount) AS avg_order_value, avg(s.order_rating) AS avg_rating
+FROM sales s JOIN customers c USING (customer_id) GROUP BY CUBE (1, 2, 3) HAVING count(*) > 0"""
+_TIER_HISTORY = """
+steps AS (SELECT customer_id, ingested_at, customer_tier FROM clean_customers
+          QUALIFY row_number() OVER (PARTITION BY customer_id, ingested_at ORDER BY city DESC NULLS LAST,
+            customer_tier DESC NULLS LAST, preferred_contact_method DESC NULLS LAST, signup_date DESC NULLS LAST) = 1),
+changes AS (SELECT * FROM steps
+            QUALIFY customer_tier IS DISTINCT FROM lag(customer_tier) OVER (PARTITION BY customer_id ORDER BY ingested_at)),
+history AS (SELECT customer_id, customer_tier, ingested_at AS valid_from,
+                   lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS valid_to FROM changes)"""
+CUSTOMER_TIER_HISTORY_SQL = _CUSTOMERS_ONLY.rstrip() + "," + _TIER_HISTORY + "\nSELECT * FROM history"
+SALES_BY_TIER_AT_ORDER_SQL = _SALES + "," + _TIER_HISTORY + """,
+begun AS (SELECT customer_id, customer_tier, valid_from, CAST(timezone('UTC', valid_from) AS DATE) AS day FROM history),
+tiered AS (
+  SELECT s.*, coalesce(
+    (SELECT max_by(b.customer_tier, b.valid_from) FROM begun b WHERE b.customer_id = s.customer_id AND b.day <= s.order_date),
+    (SELECT min_by(b.customer_tier, b.valid_from) FROM begun b WHERE b.customer_id = s.customer_id)) AS tier
+  FROM sales s)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, tier AS customer_tier,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders, sum(total_amount) AS revenue
+FROM tiered GROUP BY 1, 2"""
+DEMAND_PLAN_SQL = _SALES + f""",
+named AS (SELECT l.order_date, l.quantity, d.product_name
+          FROM latest l JOIN (SELECT DISTINCT product_id, product_name FROM dim_product) d USING (product_id)
+          WHERE l.order_date BETWEEN {_AS_OF} - 55 AND {_AS_OF}),
+plan AS (SELECT {_AS_OF} + CAST(unnest(range(1, 8)) AS INTEGER) AS plan_date)
+SELECT plan_date, product_name,
+       coalesce(sum(quantity) FILTER (WHERE dayofweek(order_date) = dayofweek(plan_date)), 0) / 8 AS expected_units
+FROM named, plan GROUP BY 1, 2"""
+REVENUE_RESTATEMENT_SQL = _SALES + f""",
+months AS (SELECT CAST(range AS DATE) AS month, CAST(range + INTERVAL 1 MONTH AS DATE) AS next
+           FROM range({_YEAR_START}, {_AS_OF}, INTERVAL 1 MONTH) WHERE range + INTERVAL 1 MONTH <= {_AS_OF}),
+landed AS (SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS day FROM versions),
+states AS (
+  SELECT 'first' AS state, m.month, l.* FROM months m JOIN landed l ON l.day < m.next
+  UNION ALL SELECT 'current', m.month, l.* FROM months m JOIN landed l ON l.day <= {_AS_OF}),
+newest AS (SELECT * FROM states QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY state, month, order_id)),
+sold AS (SELECT n.state, n.month, n.order_id, sum(n.quantity * p.sales_price) AS amount
+         FROM newest n JOIN customers USING (customer_id) JOIN clean_products p ON n.product_id = p.product_id
+         WHERE date_trunc('month', n.order_date) = n.month GROUP BY ALL),
+pairs AS (SELECT coalesce(f.month, c.month) AS month, f.order_id AS f, c.order_id AS c, f.amount AS fa, c.amount AS ca
+          FROM (FROM sold WHERE state = 'first') f FULL JOIN (FROM sold WHERE state = 'current') c
+            ON f.month = c.month AND f.order_id = c.order_id)
+SELECT month, count(f) AS first_orders, count(c) AS current_orders, count(*) FILTER (WHERE f IS NULL) AS added_orders,
+       count(*) FILTER (WHERE c IS NULL) AS removed_orders, coalesce(sum(fa), 0) AS first_revenue,
+       coalesce(sum(ca), 0) AS current_revenue
+FROM pairs GROUP BY 1"""
+
+DAILY_INCREMENT_SQL = _ALL + f""",
+states AS (SELECT unnest([0, 1]) AS state, timezone('UTC', CAST({_AS_OF} + unnest([0, 1]) AS TIMESTAMP)) AS until),
+records AS (SELECT DISTINCT s.state, c.* FROM states s JOIN clean_customers c ON c.ingested_at < s.until),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY state, customer_id, ingested_at ORDER BY city DESC NULLS LAST,
+    customer_tier DESC NULLS LAST, preferred_contact_method DESC NULLS LAST, signup_date DESC NULLS LAST) AS place FROM records),
+steps AS (SELECT * FROM ranked WHERE place = 1),
+customers AS (SELECT * FROM steps QUALIFY row_number() OVER (PARTITION BY state, customer_id ORDER BY ingested_at DESC) = 1),
+changes AS (SELECT * FROM steps QUALIFY customer_tier IS DISTINCT FROM
+              lag(customer_tier) OVER (PARTITION BY state, customer_id ORDER BY ingested_at)),
+history AS (SELECT *, lead(ingested_at) OVER (PARTITION BY state, customer_id ORDER BY ingested_at) AS valid_to FROM changes),
+versions AS (SELECT DISTINCT s.state, o.* FROM states s JOIN clean_orders o ON o.ingested_at < s.until),
+latest AS (SELECT * FROM versions QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY state, order_id)),
+stored AS (
+  SELECT 'customer_upsert' AS table_name, state,
+         CAST((customer_id, city, signup_date, customer_tier, preferred_contact_method, ingested_at) AS VARCHAR) AS content FROM customers
+  UNION ALL SELECT 'customer_tier_history', state, CAST((customer_id, customer_tier, ingested_at, valid_to) AS VARCHAR) FROM history
+  UNION ALL SELECT 'incremental_fact_merge', l.state,
+         CAST((l.order_id, l.customer_id, l.product_id, l.order_date, l.quantity, l.quantity * p.sales_price, l.ingested_at) AS VARCHAR)
+  FROM latest l JOIN customers c ON l.customer_id = c.customer_id AND l.state = c.state
+  JOIN clean_products p ON l.product_id = p.product_id
+  WHERE l.order_date BETWEEN {_YEAR_START} AND least({_YEAR_END}, {_AS_OF})),
+counted AS (SELECT table_name, content, count(*) FILTER (WHERE state = 0) AS b, count(*) FILTER (WHERE state = 1) AS a
+            FROM stored GROUP BY 1, 2)
+SELECT table_name, sum(b) AS rows_before, sum(greatest(a - b, 0)) AS rows_added, sum(greatest(b - a, 0)) AS rows_removed,
+       sum(a) AS rows_after
+FROM counted GROUP BY 1"""
+
 
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement, for every job with a fixed expected result."""

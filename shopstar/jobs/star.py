@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import merge, star
 from shopstar.operators.entities import ORDER_COLUMNS
 from shopstar.plans import pipeline
+from shopstar.plans.increment import IncrementalStar, landed_between
 from shopstar.sources import landing
 
 from shopstar.sources.warehouse import materialize, overwrite_table, read_table, run_folder
@@ -132,18 +136,38 @@ def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge.tier_history(cleaned_customers(spark, folder))
 
 
-def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landed order rows into the order state by order id (latest
-    landing wins), merge the same batch again, and rebuild the fact from it."""
-    out = run_folder(spark, "incremental_fact_merge")
-    orders_path = f"{out}/order_state"
-    batch = cleaned_orders(spark, folder).select(*ORDER_COLUMNS)
-    state = None
-    for _ in range(2):
-        merged = materialize(merge.merge_order_batch(state, batch))
-        overwrite_table(merged, orders_path)
-        state = read_table(spark, orders_path)
-    customers = merge.upsert_customers(None, cleaned_customers(spark, folder))
-    return merge.incremental_fact(state, customers, cleaned_products(spark, folder), WINDOW)
+def _incremental_star(spark: SparkSession, folder: str, label: str) -> tuple[IncrementalStar, DataFrame, DataFrame]:
+    """New, empty stored tables, and the cleaned customers and orders to merge into them."""
+    customers, orders = cleaned_customers(spark, folder), cleaned_orders(spark, folder).select(*ORDER_COLUMNS)
+    stored = IncrementalStar(run_folder(spark, label), customers, orders, materialize(cleaned_products(spark, folder)), WINDOW)
+    stored.create(spark)
+    return stored, customers, orders
 
 
+def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the rows landed before the as-of day into the stored fact, then
+    those landed since, by order id; the latest landing wins."""
+    stored, customers, orders = _incremental_star(spark, folder, "incremental_fact_merge")
+    for start, end in ((None, WINDOW.as_of), (WINDOW.as_of, None)):
+        stored.merge(landed_between(customers, start, end), landed_between(orders, start, end))
+    return stored.fact.read(spark)
+
+
+def daily_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored tables from the state before the as-of day to the state
+    after it, and report how many rows of each were added and removed."""
+    stored, customers, orders = _incremental_star(spark, folder, "daily_increment")
+    day = dt.date.fromisoformat(WINDOW.as_of)
+    next_day = day + dt.timedelta(days=1)
+    stored.merge(landed_between(customers, None, day), landed_between(orders, None, day))
+    tables = {"customer_upsert": stored.customers, "customer_tier_history": stored.history, "incremental_fact_merge": stored.fact}
+    before = {name: table.read(spark).count() for name, table in tables.items()}
+    changes = stored.merge(landed_between(customers, day, next_day), landed_between(orders, day, next_day))
+    report = [
+        change.select(
+            F.lit(name).alias("table_name"), F.lit(before[name]).cast("bigint").alias("rows_before"), "rows_added", "rows_removed",
+            F.lit(table.read(spark).count()).cast("bigint").alias("rows_after"),
+        )
+        for (name, table), change in zip(tables.items(), changes.values())
+    ]
+    return reduce(DataFrame.unionByName, report)

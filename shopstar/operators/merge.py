@@ -9,10 +9,12 @@ gives the same state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.operators.star import join_product_price, load_window
+from shopstar.operators.star import load_window, order_amount
 from shopstar.rules import LoadWindow
 
 CUSTOMER_STATE_COLUMNS = [
@@ -59,6 +61,13 @@ def tier_history(records: DataFrame) -> DataFrame:
     )
 
 
+def extend_tier_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The tier history after a batch of later (or already merged) records. Each
+    known period stands for the record that began it."""
+    known = history.select("customer_id", F.col("valid_from").alias("ingested_at"), "customer_tier")
+    return tier_history(batch.unionByName(known, allowMissingColumns=True))
+
+
 def upsert_customers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of cleaned customer records into the current state."""
     incoming = batch.select(*CUSTOMER_STATE_COLUMNS)
@@ -88,15 +97,29 @@ def merge_order_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_order_versions(merged)
 
 
+def merged_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, order_columns: Sequence[str] = (),
+                 product_columns: Sequence[str] = ()) -> DataFrame:
+    """Merged orders of known customers, each with every product row of its
+    product id. Further columns of the order and product rows can be kept."""
+    known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    priced = known.join(products.select("product_id", "sales_price", *product_columns), "product_id")
+    return priced.select(
+        "order_id", "customer_id", "product_id", "order_date", "quantity", order_amount(priced), "ingested_at",
+        *order_columns, *product_columns,
+    )
+
+
 def incremental_fact(order_state: DataFrame, customer_state: DataFrame, products: DataFrame,
                      window: LoadWindow) -> DataFrame:
     """The fact over the merged order state: load window, the customer's
     current record (one per id), every product row of the product id."""
-    dated = load_window(order_state, window)
-    known = dated.join(customer_state.select("customer_id"), "customer_id", "left_semi")
-    priced = join_product_price(known, products)
-    return priced.select(
-        "order_id", "customer_id", "product_id", "order_date", "quantity",
-        (F.col("quantity") * F.col("sales_price")).alias("total_amount"),
-        "ingested_at",
-    )
+    return merged_sales(load_window(order_state, window), customer_state, products)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with how many rows were added and removed, equal rows counting by
+    their number."""
+    signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    net = signed.groupBy(*before.columns).agg(F.sum("_n").alias("_n"))
+    total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("bigint")
+    return net.agg(total(F.col("_n")).alias("rows_added"), total(-F.col("_n")).alias("rows_removed"))
