@@ -44,6 +44,9 @@ ISSUED = [
 ]
 PATTERNS = [*BASE, *ISSUED]
 
+#: Candidates of a text that are placed in one go.
+PART = 512
+
 
 def _candidates(text: Column, rank: int, pattern: Pattern) -> Column:
     """All matches of a pattern. The text between matches gives their places."""
@@ -62,7 +65,16 @@ def _candidates(text: Column, rank: int, pattern: Pattern) -> Column:
         taken = F.length(match["value"]) >= pattern.least
         return F.struct(end.alias("at"), F.when(taken, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
+    def next_part(parts: Column, part: Column) -> Column:
+        began = F.struct(F.element_at(parts, -1)["at"].alias("at"), none.alias("spans"))
+        return F.concat(parts, F.array(F.aggregate(part, began, step)))
+
+    # an append copies the list, so long lists are built from parts
+    cut = lambda all_found: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_found) - 1) / PART).cast("int")), lambda k: F.slice(all_found, k * PART + 1, PART)
+    )
+    parts = F.transform(F.array(found), cut)[0]
+    spans = F.aggregate(parts, F.array(F.struct(F.lit(0).alias("at"), none.alias("spans"))), next_part, lambda parts: F.flatten(parts["spans"]))
     return F.when(text.rlike(pattern.regex), spans).otherwise(none)
 
 
