@@ -23,7 +23,7 @@ from shopstar.operators.entities import (
     clean_orders,
     clean_products,
 )
-from shopstar.operators.quality import primary_key_check
+from shopstar.operators.quality import order_stage_counts, primary_key_check, stage_counts
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
 from shopstar.sources import schemas
@@ -175,11 +175,23 @@ def processed_totals(spark: SparkSession, paths: Mapping[str, str], prefix: str
     return out
 
 
+def run_funnel(spark: SparkSession, raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], fact_path: str,
+               window: LoadWindow) -> DataFrame:
+    """Rows after each stage of a run, counted from its written tables."""
+    stages = {f"raw_{name}": raw[name] for name in PROCESSED_TABLES}
+    stages |= {f"clean_{name}": cleaned[name] for name in ("customers", "products")}
+    stages["fact"] = spark.read.schema(schemas.STAR_TABLES["fact_orders"]).parquet(fact_path)
+    return stage_counts(stages).unionByName(order_stage_counts(cleaned["orders"], window))
+
+
 def full_etl_run(spark: SparkSession, raw: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
                  window: LoadWindow, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Raw exports to processed layer to star; per-table control totals."""
+    """Raw exports to processed layer to star; per-table control totals. The rows
+    left after each stage are stored as ``row_funnel`` beside the tables."""
     processed = clean_all(raw, folder)
-    star = load_star(spark, read_processed(spark, processed), aliases, folder, window, load_ts)
+    cleaned = read_processed(spark, processed)
+    star = load_star(spark, cleaned, aliases, folder, window, load_ts)
+    overwrite_table(run_funnel(spark, raw, cleaned, star["fact_orders"], window), f"{folder}/row_funnel")
     totals = processed_totals(spark, processed, prefix="processed_").withColumn(
         "amount_sum", F.lit(None).cast("double"))
     return totals.unionByName(star_totals(spark, star))

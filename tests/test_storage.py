@@ -6,12 +6,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopstar.jobs.duckdb_sql import ROW_FUNNEL_SQL
 from shopstar.operators.entities import clean_products
 from shopstar.plans import pipeline
 from shopstar.rules import LoadWindow
 from shopstar.sources import landing
 from shopstar.sources.csv import read_csv_export, read_csv_typed, write_csv
 from shopstar.sources.warehouse import overwrite_table, read_table, write_dated_snapshot, write_partitioned_sorted
+from shopstar.testing import compare, duckdb_rows
 from tests.helpers import raw_products, text_frame
 
 
@@ -148,3 +150,12 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(getConf=lambda: nothing, getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf=nothing))
+
+
+def test_full_run_stores_its_row_funnel(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    raw = {"customers": landing.raw_customers(spark, folder), "orders": landing.raw_orders(spark, folder), "products": landing.raw_products(spark, folder)}
+    pipeline.full_etl_run(spark, raw, landing.product_aliases(spark, folder), scratch, LoadWindow())
+    stored = spark.read.parquet(f"{scratch}/row_funnel").collect()
+    _, expected = duckdb_rows(folder, ROW_FUNNEL_SQL)
+    assert compare(stored, expected) is None
