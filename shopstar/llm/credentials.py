@@ -1,13 +1,14 @@
 """Secret scan that weighs how widely each candidate is copied.
 
 Candidates are found by pattern in every text. Their hashes are counted over the
-whole corpus by distinct repositories and owners: a string that many of them
-hold is an example from a manual, one that a single owner holds looks like a live
-credential. Built from DataFrame functions only.
+whole corpus by distinct owners: a string that many owners wrote into texts of
+their own is an example from a manual, one that few hold looks like a live
+credential. Copies of one text count once, and so do the repositories of one
+owner. Built from DataFrame functions only.
 
 No pattern crosses a line end. Positions are characters from 0, end exclusive.
-Null and empty texts hold no candidate; a null repository counts as one
-repository of its own. Repeated rows are each reported.
+Null and empty texts hold no candidate; all null repositories count as one
+owner. Repeated rows are each reported.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ PATTERNS = [*BASE, *ISSUED]
 
 #: Candidates of a text that are placed in one go.
 PART = 512
+#: A secret that more owners than this hold is a copied example. A live one may be
+#: quoted by a few others, so two or three owners do not make an example.
+MOST_OWNERS = 9
 
 
 def _candidates(text: Column, rank: int, pattern: Pattern) -> Column:
@@ -87,32 +91,33 @@ def find_candidates(text: Column, patterns: list[Pattern] = PATTERNS) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, patterns: list[Pattern] = PATTERNS, repository: str = "source", most_repositories: int = 1,
+    docs: DataFrame, patterns: list[Pattern] = PATTERNS, repository: str = "source", most_owners: int = MOST_OWNERS,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """For every document its candidates, how many look live and how many are
     copied.
 
-    A candidate looks live when its secret occurs in at most
-    ``most_repositories`` repositories of one owner. A repository is named
-    ``owner/name``, or just by its owner. Column ``spans`` has each candidate's
+    A candidate looks live when at most ``most_owners`` owners hold its secret.
+    Each distinct text counts for one of its owners only, so copying a text does
+    not spread its secrets. A repository is named ``owner/name``, or just by its
+    owner. Column ``spans`` has each candidate's
     ``start``, ``end``, ``kind`` and ``live``.
     """
     found = docs.select(
-        F.monotonically_increasing_id().alias("row"), docs[id_column], docs[repository].cast("string").alias("repository"),
+        F.monotonically_increasing_id().alias("row"), docs[id_column], F.xxhash64(docs[text_column]).alias("content"),
+        F.coalesce(F.split(docs[repository].cast("string"), "/")[0], F.lit("")).alias("owner"),
         find_candidates(docs[text_column], patterns).alias("spans"),
     )
     found = written(found, "secrets")
-    each = found.select("row", "repository", F.explode("spans").alias("span"))
-    holders = each.select(
-        F.col("span.secret").alias("secret"), "repository", F.split("repository", "/")[0].alias("owner")
-    ).distinct()
-    spread = holders.groupBy("secret").agg(F.count(F.lit(1)).alias("repositories"), F.count_distinct("owner").alias("owners"))
+    each = found.select("row", "content", "owner", F.explode("spans").alias("span"))
+    # the owner a text counts for is picked by hash: a mirror of many texts is not picked for all
+    holders = each.groupBy(F.col("span.secret").alias("secret"), "content").agg(F.min_by("owner", F.xxhash64("content", "owner")).alias("owner"))
+    spread = holders.groupBy("secret").agg(F.count_distinct("owner").alias("owners"))
     judged = each.withColumn("secret", F.col("span.secret")).join(spread, "secret").select(
         "row",
         F.struct(
             "span.start", "span.rank", "span.end", "span.kind",
-            ((F.col("repositories") <= most_repositories) & (F.col("owners") <= 1)).alias("live"),
+            (F.col("owners") <= most_owners).alias("live"),
         ).alias("span"),
     )
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("judged"))
