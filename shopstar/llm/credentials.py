@@ -6,7 +6,7 @@ their own is an example from a manual, one that few hold looks like a live
 credential. Copies of one text count once, and so do the repositories of one
 owner. Built from DataFrame functions only.
 
-No pattern crosses a line end. Positions are characters from 0, end exclusive.
+Only private keys cross line ends. Positions are characters from 0, end exclusive.
 Null and empty texts hold no candidate; all null repositories count as one
 owner. Repeated rows are each reported.
 """
@@ -35,13 +35,24 @@ BASE = [
     Pattern("access", r"AKIA[A-Z0-9]{14,}"),
     Pattern("hex", r"[0-9a-f]{16,}"),
 ]
-#: Issuers' own formats: code-host and chat tokens, web tokens, private key headers.
+#: What may stand between the lines of a key: line ends, also written as ``\n``, and
+#: the quotes, comment signs or indentation of a file that embeds it.
+BETWEEN = r"""(?:\\[nr]|[\s"'+>#*,])*+"""
+#: A private key from its BEGIN line to its END line. A key whose END is cut off goes
+#: as far as its lines do. Possessive, so long keys need no stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"([^-]*+(?:-(?!----)[^-]*+)*+(?=-----END )"
+    rf"|(?:{BETWEEN}(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{{32,}}+))++(?:{BETWEEN}[A-Za-z0-9+/=]*+\z)?)"
+    r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+)
+#: Issuers' own formats: code-host and chat tokens, web tokens, private keys.
 ISSUED = [
     Pattern(
         "issued",
-        r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"
-        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
-    )
+        r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
+    ),
+    Pattern("issued", PRIVATE_KEY, 1, 32),
 ]
 PATTERNS = [*BASE, *ISSUED]
 
@@ -84,10 +95,12 @@ def _candidates(text: Column, rank: int, pattern: Pattern) -> Column:
 
 def find_candidates(text: Column, patterns: list[Pattern] = PATTERNS) -> Column:
     """All candidates of a text by start, then in the patterns' order, each with
-    its secret's hash instead of the secret."""
+    its secret's hash instead of the secret. How a key is wrapped does not change
+    its hash."""
     text = F.coalesce(text, F.lit(""))
     every = F.array_sort(F.concat(*[_candidates(text, k, p) for k, p in enumerate(patterns)]))
-    return F.transform(every, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], F.xxhash64(s["value"]).alias("secret")))
+    secret = lambda s: F.xxhash64(F.regexp_replace(s["value"], r"\\[nr]|\s", "")).alias("secret")
+    return F.transform(every, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], secret(s)))
 
 
 def scan_secrets(
