@@ -114,7 +114,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of being good text for each document, and whether it is kept."""
-    return weak_quality.score_quality(_table(spark, folder, "documents"))
+    return weak_quality.score_quality(_table(spark, folder, "documents"), labels=_table(spark, folder, "labels"))
 
 
 def chat_digest(turns: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Each labeller votes good, bad or nothing on a text. Expectation-maximisation ove
 the counts of all vote patterns in the corpus estimates how often each labeller
 is right on good and on bad texts, and from that how likely each pattern is to
 be good. These likelihoods train a logistic scorer on hashed byte pairs
-and votes, which then scores every document.
+and votes, which then scores every document. Toxic texts are found by a scorer of
+their own.
 
 Null and blank texts get the votes of an empty text and are scored like any
 other. With no documents there is nothing to train and the result is empty.
@@ -23,11 +24,8 @@ from pyspark.sql import functions as F
 from shopstar.llm import words as w
 from shopstar.llm.batches import map_texts, written
 from shopstar.llm.repetition import Limits, measure
+from shopstar.llm.toxicity import Scorer, count_insults, train_scorer
 
-#: Words that mark a text as abusive wherever they stand.
-INSULTS = (
-    "bastard clown disgusting dumb idiot imbecile jerk loser moron pathetic scum scumbag stupid trash worthless"
-).split()
 #: A vote each on length, repeats, repeated lines, symbols, wordless tokens,
 #: capitals, vocabulary and word size, in this order.
 GOOD, BAD, NOTHING = "+", "-", "."
@@ -43,6 +41,8 @@ class Training:
     steps: int = 400
     #: Least probability of being good to be kept.
     threshold: float = 0.5
+    #: Least probability of being toxic to be dropped.
+    toxic: float = 0.5
 
 
 def _votes(texts: pa.Array, words: w.Words) -> np.ndarray:
@@ -73,7 +73,7 @@ def _votes(texts: pa.Array, words: w.Words) -> np.ndarray:
     )
 
 
-def _features(texts: pa.Array, training: Training) -> list:
+def _features(texts: pa.Array, training: Training, scorer: Scorer) -> list:
     words = w.split_words(texts, w.FOLDED)
     votes = _votes(texts, words)
     data, offsets = w.text_bytes(texts)
@@ -83,10 +83,8 @@ def _features(texts: pa.Array, training: Training) -> list:
         np.sqrt(np.bincount(pairs[a : max(a, b - 1)], minlength=training.buckets) / max(1, b - a)).astype("<f2").tobytes()
         for a, b in zip(offsets[:-1], offsets[1:])
     ]
-    insults = np.sort(w.split_words(pa.array([" ".join(INSULTS)], pa.large_string()), w.ALPHANUMERIC).hash)
-    plain = w.split_words(texts, w.ALPHANUMERIC)
-    abusive = insults[np.minimum(np.searchsorted(insults, plain.hash), len(insults) - 1)] == plain.hash
-    return [["".join((NOTHING, GOOD, BAD)[v] for v in row) for row in votes], shares, w.per_text(abusive, plain)]
+    insults = count_insults(texts)
+    return [["".join((NOTHING, GOOD, BAD)[v] for v in row) for row in votes], shares, insults, scorer.score(texts, insults)]
 
 
 def estimate_labels(counts: dict[str, int], rounds: int = 200, false_alarms: float = 0.001) -> tuple[dict[str, float], np.ndarray]:
@@ -130,15 +128,18 @@ def fit_scorer(inputs: np.ndarray, good: np.ndarray, steps: int) -> np.ndarray:
     return weights
 
 
-def score_quality(docs: DataFrame, training: Training = Training(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, training: Training = Training(), id_column: str = "doc_id", text_column: str = "text", labels: DataFrame | None = None
+) -> DataFrame:
     """For every document ``quality``, its probability of being good text,
-    ``n_insults``, and ``kept``: good and free of insults."""
-    table = written(
-        map_texts(docs, lambda texts: _features(texts, training), "votes string, shares binary, n_insults long", id_column, text_column), "votes"
-    )
+    ``n_insults``, ``toxicity``, its probability of being toxic, and ``kept``: good
+    and not toxic. ``labels`` has ids and ``toxic`` for some documents."""
+    scorer = train_scorer(docs, labels, id_column=id_column, text_column=text_column)
+    features = "votes string, shares binary, n_insults long, toxicity double"
+    table = written(map_texts(docs, lambda texts: _features(texts, training, scorer), features, id_column, text_column), "votes")
     counts = {r.votes: r["n"] for r in table.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}  # at most 3 ** 8 patterns
     if not counts:
-        return table.select(id_column, F.lit(0.0).alias("quality"), "n_insults", F.lit(False).alias("kept"))
+        return table.select(id_column, F.lit(0.0).alias("quality"), "n_insults", "toxicity", F.lit(False).alias("kept"))
     labels, _ = estimate_labels(counts)
     # a share of the ids by hash, so that tasks send the driver only what it uses
     share = int((1 << 30) * min(1.0, training.sample / sum(counts.values())))
@@ -152,10 +153,12 @@ def score_quality(docs: DataFrame, training: Training = Training(), id_column: s
         for batch in batches:
             if len(batch):
                 quality = 1 / (1 + np.exp(-_inputs(batch.column(1).to_pylist(), batch.column(2).to_pylist()) @ weights))
-                kept = (quality >= training.threshold) & (batch.column(3).to_numpy() == 0)
+                kept = (quality >= training.threshold) & (batch.column(4).to_numpy() < training.toxic)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(quality, pa.float64()), batch.column(3), pa.array(kept)], [id_column, "quality", "n_insults", "kept"]
+                    [batch.column(0), pa.array(quality, pa.float64()), batch.column(3), batch.column(4), pa.array(kept)],
+                    [id_column, "quality", "n_insults", "toxicity", "kept"],
                 )
 
     kind = table.schema[id_column].dataType.simpleString()
-    return table.select(id_column, "votes", "shares", "n_insults").mapInArrow(run, f"{id_column} {kind}, quality double, n_insults long, kept boolean")
+    result = f"{id_column} {kind}, quality double, n_insults long, toxicity double, kept boolean"
+    return table.select(id_column, "votes", "shares", "n_insults", "toxicity").mapInArrow(run, result)
