@@ -8,8 +8,8 @@ search over its wavelet tree finds the places of a window, the earliest first.
 
 Words are runs of anything but ASCII blanks, unchanged. Earlier means a smaller
 document id, or the same document and an earlier start. Null and blank texts have
-no words. Rows that share an id are taken as one document in no set order; null
-ids come first.
+no words. Every row is a document of its own: rows that share an id are ordered
+by a number given to each row; null ids come first.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.llm import words as w
+from shopstar.llm.batches import written
 
 NULL_ID = -(1 << 63)
 RESULT = "doc_id long, n_words long, n_removed long, text string"
@@ -66,7 +67,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.Reco
             words = w.split_words(texts, w.PLAIN)
             keys, start, _ = _regions(words, p)
             text = np.searchsorted(words.first, start, "right") - 1 + at
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text))], ["anchor", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text))], ["anchor", "row"])
 
 
 def _suspects(batch: pa.RecordBatch, p: Passages) -> Iterator[tuple[int, pa.Array, w.Words, tuple]]:
@@ -87,17 +88,17 @@ def _surroundings(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa
         for at, _, words, (keys, start, count) in _suspects(batch, p):
             short = words.hash >> np.uint64(16)
             text = np.searchsorted(words.first, start, "right") - 1
-            ids = batch.column(0).slice(at, len(words.first) - 1).to_numpy()[text]
+            row, ids = (batch.column(c).slice(at, len(words.first) - 1).to_numpy()[text] for c in (0, 3))
             place = start - words.first[text]
             packed = [_pack(short[a : a + n + p.window - 1]) for a, n in zip(start.tolist(), count.tolist())]
             earliest: dict[bytes, int] = {}
-            for k in np.lexsort((place, ids)).tolist():
+            for k in np.lexsort((place, row, ids)).tolist():
                 earliest.setdefault(packed[k], k)
             rows = np.fromiter(earliest.values(), np.int64, len(earliest))
             for part in np.array_split(rows, len(rows) // 20_000 + 1):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[part].view(np.int64)), pa.array(ids[part]), pa.array(place[part]), pa.array([packed[k] for k in part], pa.binary())],
-                    ["anchor", "doc_id", "start", "words"],
+                    [pa.array(keys[part].view(np.int64)), pa.array(ids[part]), pa.array(place[part]), pa.array([packed[k] for k in part], pa.binary()), pa.array(row[part])],
+                    ["anchor", "doc_id", "start", "words", "row"],
                 )
 
 
@@ -204,10 +205,10 @@ def _first_windows(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[p
 
 
 def _search(rows: pa.RecordBatch, p: Passages) -> Iterator[pa.RecordBatch]:
-    ids, place = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+    ids, place, row = (rows.column(c).to_numpy() for c in (1, 2, 4))
     packed = rows.column(3).to_pylist()
     earliest: dict[bytes, int] = {}
-    for k in np.lexsort((place, ids)).tolist():
+    for k in np.lexsort((place, row, ids)).tolist():
         earliest.setdefault(packed[k], k)
     order = np.fromiter(earliest.values(), np.int64, len(earliest))
     parts = [_unpack(packed[k]) for k in order]
@@ -220,16 +221,16 @@ def _search(rows: pa.RecordBatch, p: Passages) -> Iterator[pa.RecordBatch]:
     text[inside] = symbols + 1
 
     windows = sizes - p.window + 1
-    row = np.repeat(np.arange(len(order)), windows)
-    shift = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    starts = begin[row] + shift
+    part = np.repeat(np.arange(len(order)), windows)
+    shift = np.arange(len(part)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = begin[part] + shift
     first = PassageIndex(text, len(known) + 1, p.window).earliest(text, starts, p.window) == starts
-    row, start = row[first], (place[order][row] + shift)[first]
-    if len(row):
-        new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1))))
-        count = np.diff(np.append(new, len(row)))
+    part, start = part[first], (place[order][part] + shift)[first]
+    if len(part):
+        new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (start[1:] != start[:-1] + 1))))
+        count = np.diff(np.append(new, len(part)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[order][row[new]]), pa.array(start[new].astype(np.int64) << 16 | count)], ["doc_id", "kept"]
+            [pa.array(row[order][part[new]]), pa.array(start[new].astype(np.int64) << 16 | count)], ["row", "kept"]
         )
 
 
@@ -271,15 +272,17 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages(), i
     """For every document its number of words, how many of them lie in a passage
     that occurs earlier, and ``text``, the other words joined by blanks."""
     p = passages
-    docs = docs.select(F.coalesce(docs[id_column].cast("long"), F.lit(NULL_ID)).alias("doc_id"), docs[text_column].alias("text"))
-    anchors = docs.mapInArrow(lambda b: _anchors(b, p), "anchor long, doc_id long")
+    ids = F.coalesce(docs[id_column].cast("long"), F.lit(NULL_ID)).alias("doc_id")
+    # written, so that a row keeps its number in every step
+    docs = written(docs.select(F.monotonically_increasing_id().alias("row"), docs[text_column].alias("text"), ids), "numbered")
+    anchors = docs.select("row", "text").mapInArrow(lambda b: _anchors(b, p), "anchor long, row long")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    marks = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    marks = anchors.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
     none = F.expr("cast(array() as array<long>)")
-    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("anchors", none).alias("anchors"))
+    marked = docs.join(marks, "row", "left").select("row", "text", F.coalesce("anchors", none).alias("anchors"), "doc_id")
 
-    around = marked.mapInArrow(lambda b: _surroundings(b, p), "anchor long, doc_id long, start long, words binary")
+    around = marked.mapInArrow(lambda b: _surroundings(b, p), "anchor long, doc_id long, start long, words binary, row long")
     shards = around.repartition("anchor").sortWithinPartitions("anchor")
-    first = shards.mapInArrow(lambda b: _first_windows(b, p), "doc_id long, kept long").groupBy("doc_id").agg(F.collect_list("kept").alias("kept"))
-    judged = marked.join(first, "doc_id", "left").select("doc_id", "text", "anchors", F.coalesce("kept", none).alias("kept"))
+    first = shards.mapInArrow(lambda b: _first_windows(b, p), "row long, kept long").groupBy("row").agg(F.collect_list("kept").alias("kept"))
+    judged = marked.join(first, "row", "left").select("doc_id", "text", "anchors", F.coalesce("kept", none).alias("kept"))
     return judged.mapInArrow(lambda b: _without_repeats(b, p), RESULT)

@@ -103,6 +103,16 @@ def test_repeated_passages(documents, index_words):
     assert len(rows) == len(texts)
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    long, short = " ".join(f"w{k}" for k in range(90)), " ".join(f"v{k}" for k in range(30))
+    for shared in (None, 5):
+        rows = [(shared, long), (shared, long), (shared, short), (shared, short), (9, f"{short} {long}")]
+        found = substring_duplicates.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == sorted(
+            [(shared or 0, n, gone) for n in (90, 30) for gone in (0, n)] + [(9, 120, 120)]
+        )
+
+
 def test_passage_index_finds_the_earliest_place():
     import numpy as np
 
