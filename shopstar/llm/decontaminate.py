@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.llm import words as w
-from shopstar.llm.batches import filter_texts, map_texts
+from shopstar.llm.batches import filter_texts, map_texts, written
 
 WINDOW = 10
 #: A hash set is sent to the tasks for at most this many characters of
@@ -97,23 +97,24 @@ def find_passages(
     benchmark windows and the items they come from.
 
     A benchmark of more than ``block_chars`` characters is searched block by
-    block; the rows of one document id are then reported as one row.
+    block, with the same result.
     """
-    spark = docs.sparkSession
-    found = []
-    for block in _blocks(benchmark, item_column, item_text_column, block_chars):
-        windows = spark.sparkContext.broadcast(Windows(block))
-        found.append(map_texts(docs, lambda texts, windows=windows: _scan(texts, windows.value), RESULT, id_column, text_column))
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.groupBy(id_column).agg(
+    context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(Windows(block)) for block in _blocks(benchmark, item_column, item_text_column, block_chars)]
+    scan = lambda rows, windows, key: map_texts(rows, lambda texts: _scan(texts, windows.value), RESULT, key, text_column)
+    if len(blocks) == 1:
+        return scan(docs, blocks[0], id_column)
+    # written, so that a row keeps its number in every scan
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("_row"), docs[id_column], docs[text_column]), "numbered")
+    every = scan(numbered, blocks[0], "_row")
+    for windows in blocks[1:]:
+        every = every.unionByName(scan(numbered, windows, "_row"))
+    found = every.groupBy("_row").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    return numbered.select("_row", id_column).join(found, "_row").drop("_row")
 
 
 def covered_words(spans: str = "spans") -> F.Column:

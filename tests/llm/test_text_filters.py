@@ -135,3 +135,12 @@ def test_license_query_columns(spark, tmp_path, documents):
     rows = {r.doc_id: r for r in queries.license_scan(spark, str(tmp_path)).collect()}
     assert (rows[0].n_base, rows[0].first_word, rows[0].labels, rows[0].score) == (1, 3, "mit", 1.0)
     assert (rows[1].n_base, rows[1].first_word, rows[1].labels, rows[1].score) == (0, None, "", 0.0)
+
+
+def test_benchmark_size_does_not_change_the_rows(spark):
+    items = [" ".join(f"{name}{k}" for k in range(12)) for name in "ab"]
+    benchmark = spark.createDataFrame([("a", items[0]), ("b", items[1])], "item_id string, text string")
+    docs = spark.createDataFrame([(None, items[0]), (None, "x " + items[1]), (1, items[0]), (1, "y")], "doc_id long, text string")
+    rows = lambda **size: sorted((r.doc_id or 0, r.n_words, r["items"], sorted(r.spans)) for r in decontaminate.find_passages(docs, benchmark, **size).collect())
+    assert rows(block_chars=10) == rows()
+    assert len(rows()) == 4
