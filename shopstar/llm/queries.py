@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shopstar.llm import (
     bpe,
     chat,
+    conversation_trie,
     credentials,
     decontaminate,
     licenses,
     near_duplicates,
+    periodic_runs,
+    pieces,
     repetition,
     substring_duplicates,
     token_files,
@@ -123,3 +126,42 @@ def chat_digest(turns: DataFrame) -> DataFrame:
     fields = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     records = turns.select("conv_id", "turn", F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"))
     return chat.read_back(chat.format_conversations(chat.canonical_turns(records)))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded by a SentencePiece model, with its end id, and decoded."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode_texts(_table(spark, folder, "documents"), model)
+    return pieces.decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document, the one that repeats most often, and a
+    digest of the words that stay."""
+    found = periodic_runs.find_runs(docs)
+    none = F.expr("cast(null as struct<start:long,length:long,period:long>)")
+    oftener = lambda run, best: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.aggregate("runs", none, lambda best, run: F.when(oftener(run, best), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.select("doc_id", "runs", "text", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, a row per node."""
+    nodes = conversation_trie.conversation_trie(turns, conversations)
+    as_long = [F.col(c).cast("long").alias(c) for c in ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves")]
+    return nodes.select(*as_long, F.col("saved").alias("saved_tokens"), "ends_sha256")
