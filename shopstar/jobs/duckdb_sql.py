@@ -8,6 +8,8 @@ each constant below is one complete statement, named for what it computes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from shopstar import rules
 
 _WS = rules.WHITESPACE_CLASS
@@ -110,6 +112,7 @@ def _round2_exact(total: str, n: str) -> str:
 
 
 _WINDOW = rules.LoadWindow()
+_CALENDAR_DAYS = (dt.date.fromisoformat(_WINDOW.calendar_end) - dt.date.fromisoformat(_WINDOW.calendar_start)).days + 1
 _YEAR_START = f"DATE '{_WINDOW.year}-01-01'"
 _YEAR_END = f"DATE '{_WINDOW.year}-12-31'"
 _AS_OF = f"DATE '{_WINDOW.as_of}'"
@@ -445,14 +448,28 @@ SELECT 'customers' AS table_name, (SELECT count(*) FROM clean_customers) AS row_
 UNION ALL SELECT 'products', (SELECT count(*) FROM clean_products)
 UNION ALL SELECT 'orders', (SELECT count(*) FROM clean_orders)"""
 _STAR_TOTALS = f"""
-SELECT 'dim_date' AS table_name, {(__import__('datetime').date.fromisoformat(_WINDOW.calendar_end)
-                                  - __import__('datetime').date.fromisoformat(_WINDOW.calendar_start)).days + 1} AS row_count,
+SELECT 'dim_date' AS table_name, {_CALENDAR_DAYS} AS row_count,
        CAST(NULL AS DOUBLE) AS amount_sum
 UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM clean_customers), NULL
 UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product), NULL
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact), (SELECT sum(total_amount) FROM fact)"""
 LOAD_STAR_SQL = _ALL + _STAR_TOTALS
 PROCESSED_RELOAD_SQL = LOAD_STAR_SQL
+STAR_RELEASE_SQL = _ALL + f""",
+releases AS (SELECT unnest([DATE '2026-07-31', DATE '2026-08-31', {_AS_OF}]) AS release),
+customers AS (SELECT r.release, c.customer_id FROM releases r JOIN clean_customers c
+              ON CAST(timezone('UTC', c.ingested_at) AS DATE) <= r.release),
+sold AS (SELECT r.release, o.quantity * p.sales_price AS amount
+         FROM releases r JOIN clean_orders o ON CAST(timezone('UTC', o.ingested_at) AS DATE) <= r.release
+         JOIN customers c ON c.release = r.release AND c.customer_id = o.customer_id
+         JOIN clean_products p ON p.product_id = o.product_id
+         WHERE o.order_date BETWEEN {_YEAR_START} AND r.release),
+totals AS (
+  SELECT release, 'dim_date' AS table_name, {_CALENDAR_DAYS} AS row_count, CAST(NULL AS DOUBLE) AS amount_sum FROM releases
+  UNION ALL SELECT release, 'dim_customer', (SELECT count(*) FROM customers c WHERE c.release = r.release), NULL FROM releases r
+  UNION ALL SELECT release, 'dim_product', (SELECT count(*) FROM dim_product), NULL FROM releases
+  UNION ALL SELECT r.release, 'fact_orders', count(s.release), sum(s.amount) FROM releases r LEFT JOIN sold s USING (release) GROUP BY 1)
+SELECT *, release = {_AS_OF} AS is_current FROM totals"""
 FULL_ETL_RUN_SQL = _ALL + """
 SELECT 'processed_customers' AS table_name, (SELECT count(*) FROM clean_customers) AS row_count,
        CAST(NULL AS DOUBLE) AS amount_sum

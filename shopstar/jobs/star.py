@@ -13,9 +13,9 @@ from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import merge, star
 from shopstar.operators.entities import ORDER_COLUMNS
 from shopstar.plans import pipeline
-from shopstar.plans.increment import IncrementalStar, landed_between
+from shopstar.plans.increment import IncrementalStar
 from shopstar.sources import landing
-
+from shopstar.sources.landing import landed_between
 from shopstar.sources.warehouse import materialize, overwrite_table, read_table, run_folder
 
 _ORDER_SHORT = ["order_id", "customer_id", "product_id", "quantity", "order_date"]

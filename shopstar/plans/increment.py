@@ -24,18 +24,6 @@ from shopstar.sources.warehouse import materialize
 RANGE = "key_range"
 
 
-def landed_between(rows: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
-    """Rows landed from the day ``start`` on and before the day ``end`` (UTC, either
-    optional). Rows without a landing time count as landed before all others."""
-    landed = F.col("ingested_at")
-    midnight = lambda day: F.lit(dt.datetime.fromisoformat(str(day)).replace(tzinfo=dt.timezone.utc))
-    if start is not None:
-        rows = rows.where(landed >= midnight(start))
-    if end is not None:
-        rows = rows.where((landed < midnight(end)) | landed.isNull() if start is None else landed < midnight(end))
-    return rows
-
-
 @dataclass(frozen=True)
 class RangedTable:
     """A Parquet table stored by ranges of ``width`` values of a whole-number key."""

@@ -3,13 +3,15 @@
 Each stage reads what the previous stage wrote, so lineage is cut at every
 layer: a lost executor recomputes from the nearest written table, not from the
 raw exports, and the star is built once from typed Parquet. Gates run before
-anything is overwritten, and the fact is written last.
+anything is written, and the star's tables are published together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from shopstar.operators.quality import order_stage_counts, primary_key_check, st
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
 from shopstar.sources import schemas
+from shopstar.sources.landing import landed_between
+from shopstar.sources.releases import Releases
 from shopstar.sources.warehouse import (
     create_empty_table,
     overwrite_table,
@@ -92,6 +96,11 @@ def create_star_schema(spark: SparkSession, folder: str) -> dict[str, str]:
     return paths
 
 
+def star_releases(spark: SparkSession, folder: str) -> Releases:
+    """The published stars under ``folder``, named by their as-of dates."""
+    return Releases(spark, f"{folder}/star")
+
+
 def star_dataframes(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame,
                     window: LoadWindow) -> dict[str, DataFrame]:
     """The four star tables as DataFrames (cleaned types, before storage typing)."""
@@ -121,27 +130,54 @@ def check_unique_keys(frames: Mapping[str, DataFrame]) -> None:
 
 def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
               window: LoadWindow, load_ts: dt.datetime | None = None, strict_keys: bool = False) -> dict[str, str]:
-    """Create the star, then overwrite dim_date, the two dimensions and, last,
-    the fact, partitioned by year and month. Returns the table paths.
+    """Write the four star tables, the fact partitioned by year and month, and
+    publish them together as the release of the as-of date. Returns their paths.
+
+    Until all four are written, readers of ``star_releases(spark, folder)`` see
+    the release before; a load that is cut off changes nothing for them.
 
     Repeated dimension keys multiply facts, as an inner join does. With
-    ``strict_keys`` the load instead fails before any table is replaced when
+    ``strict_keys`` the load instead fails before any table is written when
     a customer or product key is null or repeated.
     """
     stamp = load_ts or default_load_ts(window)
     frames = star_dataframes(spark, cleaned, aliases, window)
     if strict_keys:
         check_unique_keys(frames)
-    paths = create_star_schema(spark, folder)
+    releases = star_releases(spark, folder)
+    run = releases.new_run()
+    paths = {table: releases.run_path(run, table) for table in STAR_ORDER}
     for table in STAR_ORDER:
         stamped = star_table_rows(frames[table], table, stamp) if table != "dim_date" else frames[table]
         if table == "fact_orders":
             write_partitioned_sorted(stamped, paths[table], ["order_year", "order_month"], ["order_date", "customer_id", "product_id"])
         else:
             overwrite_table(stamped, paths[table])
+    releases.publish(window.as_of, run, paths)
     return paths
 
 
+def load_past_stars(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
+                    window: LoadWindow, days: Sequence[str]) -> None:
+    """Publish the star of each day as it was then: from the customer and order
+    rows landed by the end of the day (UTC) and the whole catalogue."""
+    for day in days:
+        known = {name: landed_between(cleaned[name], None, dt.date.fromisoformat(day) + dt.timedelta(days=1)) for name in ("customers", "orders")}
+        load_star(spark, {**cleaned, **known}, aliases, folder, replace(window, as_of=day))
+
+
+def release_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """``star_totals`` of every published release, and which one readers see."""
+    releases = star_releases(spark, folder)
+    names = releases.names()
+    parts = [
+        star_totals(spark, releases.paths(name)).select(
+            F.lit(name).cast("date").alias("release"), "table_name", "row_count", "amount_sum", F.lit(name == names[-1]).alias("is_current"))
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def star_totals(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Per star table: stored rows, and for the fact the sum of its amounts."""
     parts = []
