@@ -476,6 +476,7 @@ SELECT 'processed_customers' AS table_name, (SELECT count(*) FROM clean_customer
 UNION ALL SELECT 'processed_orders', (SELECT count(*) FROM clean_orders), NULL
 UNION ALL SELECT 'processed_products', (SELECT count(*) FROM clean_products), NULL
 UNION ALL""" + _STAR_TOTALS
+STREAM_CLEAN_ORDERS_SQL = CLEAN_ORDERS_SQL
 STREAM_ORDER_LANDING_SQL = "SELECT * FROM shop_orders"
 STREAM_MONTHLY_REVENUE_SQL = _ALL + f"""
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(DISTINCT o.order_id) AS orders,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_products
 from shopstar.sources import landing
+from shopstar.sources.releases import Releases
 from shopstar.sources.warehouse import materialize, read_table, run_folder
 from shopstar.streaming import orders as feed_jobs
 
@@ -25,12 +26,16 @@ def stream_order_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the order feed batch by batch into the processed order table."""
+    """Clean the order feed batch by batch into the processed order table, by the
+    rating rule of all stored orders."""
     out = run_folder(spark, "stream_clean_orders")
+    rules = Releases(spark, f"{out}/rating_rules")
+    feed_jobs.store_rating_rule(rules, WINDOW.as_of, landing.raw_orders(spark, folder))
     for _ in range(2):
+        ratings = feed_jobs.stored_rating_rule(rules, WINDOW.as_of)
         feed = feed_jobs.order_feed(spark, f"{folder}/{ORDER_FILES}")
         feed_jobs.run_to_end(
-            feed_jobs.clean_orders_per_batch(feed, f"{out}/processed/orders", f"{out}/_checkpoint"))
+            feed_jobs.clean_orders_per_batch(feed, ratings, f"{out}/processed/orders", f"{out}/_checkpoint"))
     return read_table(spark, f"{out}/processed/orders").drop("batch_id")
 
 

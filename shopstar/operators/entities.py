@@ -8,6 +8,8 @@ raw order before incomplete rows are dropped.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ PRODUCT_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class RatingRule:
+    """What the repair of one rating needs to know of the whole column: how many
+    ratings are invalid, and the median of the others."""
+
+    invalid_ratings: int
+    rating_median: float
+
+
 class NoParsableDatesError(ValueError):
     """No order date of the export could be parsed."""
 
@@ -115,12 +126,20 @@ def _any_date(staged: DataFrame) -> bool:
     return bool(staged.select(parse_mixed_date(F.col("_order_date"), cleaned=True).alias("d")).filter("d is not null").take(1))
 
 
-def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
+def rating_rule(raw: DataFrame) -> RatingRule:
+    """The rule that ``clean_orders`` applies to all of ``raw``."""
+    df = normalize_headers(raw)
+    found = df.agg(*rating_statistics(read_double(F.col("order_rating")))).first()
+    return RatingRule(**found.asDict())
+
+
+def typed_orders(raw: DataFrame, gate: bool = True, ratings: RatingRule | None = None) -> DataFrame:
     """Every raw order row with its cleaned, typed values, before the
     incomplete rows are dropped.
 
-    Ratings are repaired over all rows here. With ``gate`` the call fails
-    before any row is processed when no order date parses. Raw ``order_id``
+    Ratings are repaired here: by ``ratings``, or by the rule of all rows. With
+    ``gate`` the call fails before any row is processed when no order date
+    parses. Raw ``order_id``
     is kept as ``raw_order_id`` so rejected rows can be traced. Each raw cell
     is prepared once in a first projection; one small aggregate job computes
     the date coverage and the rating statistics together.
@@ -134,12 +153,13 @@ def typed_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
         *[clean_text(F.col(c)).alias(f"_{c}") for c in text_cols],
         *_passthrough(df, ["ingested_at", "source_file"]),
     )
-    stats = order_statistics(staged) if has_rating else None
-    if gate and not (stats["valid_dates"] if has_rating else _any_date(staged)):
+    stats = order_statistics(staged) if has_rating and ratings is None else None
+    if gate and not (stats["valid_dates"] if stats else _any_date(staged)):
         raise NoParsableDatesError("no order date could be parsed; refusing to clean the order export")
     if has_rating:
         rating = read_double(F.col("_order_rating"), cleaned=True)
-        repaired = repaired_rating(rating, F.lit(stats["invalid_ratings"]), F.lit(stats["rating_median"]))
+        rule = ratings or RatingRule(stats["invalid_ratings"], stats["rating_median"])
+        repaired = repaired_rating(rating, F.lit(rule.invalid_ratings), F.lit(rule.rating_median))
         rating_out = F.coalesce(repaired, F.lit(rules.DEFAULT_RATING))
     else:
         rating_out = F.lit(rules.DEFAULT_RATING)
@@ -167,13 +187,14 @@ def incomplete_condition():
     )
 
 
-def clean_orders(raw: DataFrame, gate: bool = True) -> DataFrame:
-    """Cleaned order lines: typed, dated, rated, incomplete rows removed.
+def clean_orders(raw: DataFrame, gate: bool = True, ratings: RatingRule | None = None) -> DataFrame:
+    """Cleaned order lines: typed, dated, rated, incomplete rows removed. A part of
+    an export is cleaned like the whole when given the whole's ``ratings``.
 
     Exact repeats and reused order ids are kept; the fact build and the merge
     decide what they mean.
     """
-    typed = typed_orders(raw, gate=gate)
+    typed = typed_orders(raw, gate, ratings)
     out = typed.filter(~incomplete_condition())
     return out.select(*[c for c in ORDER_COLUMNS if c in out.columns])
 

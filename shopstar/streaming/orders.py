@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstar.functions import null_if_missing, parse_mixed_date, read_int, read_long, strip_space
-from shopstar.operators.entities import ORDER_COLUMNS, clean_orders
+from shopstar.operators.entities import ORDER_COLUMNS, RatingRule, clean_orders, rating_rule
 from shopstar.operators.star import join_known_customers, join_product_price
 from shopstar.sources import schemas
+from shopstar.sources.releases import Releases, read_named_table, replace_table
 from shopstar.sources.warehouse import read_table
 
 
@@ -45,17 +46,27 @@ def land_orders(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQ
     )
 
 
-def clean_orders_per_batch(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Clean each landed micro-batch with the batch cleaning rules and write it
-    to the processed order table under its batch id.
+def store_rating_rule(rules: Releases, name: str, raw: DataFrame) -> None:
+    """Keep the rating rule of all orders landed so far as version ``name``."""
+    rule = rating_rule(raw)
+    replace_table(rules, name, raw.sparkSession.createDataFrame([(rule.invalid_ratings, rule.rating_median)], "invalid_ratings long, rating_median double"))
 
-    Rating repair needs the statistics of a whole column; in a stream the
-    column is the landed batch, so each batch is repaired against its own
-    statistics. Replaying a batch replaces its partition.
+
+def stored_rating_rule(rules: Releases, name: str) -> RatingRule:
+    return RatingRule(**read_named_table(rules, name).first().asDict())
+
+
+def clean_orders_per_batch(feed: DataFrame, ratings: RatingRule, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Clean each landed micro-batch and write it to the processed order table
+    under its batch id. Replaying a batch replaces its partition.
+
+    No batch holds the whole rating column, so all take the repair rule from
+    ``ratings``. A stream that always gets the same version (``stored_rating_rule``)
+    gives each row the same values whichever files land together.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_orders(batch, gate=False).select(*ORDER_COLUMNS)
+        cleaned = clean_orders(batch, gate=False, ratings=ratings).select(*ORDER_COLUMNS)
         (
             cleaned.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
@@ -160,4 +171,6 @@ __all__ = [
     "row_level_orders",
     "run_to_end",
     "running_monthly_revenue",
+    "store_rating_rule",
+    "stored_rating_rule",
 ]

@@ -11,7 +11,7 @@ from shopstar.operators.entities import clean_products
 from shopstar.plans import pipeline
 from shopstar.rules import LoadWindow
 from shopstar.sources import landing
-from shopstar.sources.csv import read_csv_export, read_csv_typed, write_csv
+from shopstar.sources.csv import load_unquoted_export, read_csv_export, read_csv_typed, write_csv
 from shopstar.sources.warehouse import overwrite_table, read_table, write_dated_snapshot, write_partitioned_sorted
 from shopstar.testing import compare, duckdb_rows
 from tests.helpers import raw_products, text_frame
@@ -22,14 +22,38 @@ def test_csv_export_missing_tokens_and_quoting(spark, scratch):
     # A small export made up for the test, with missing tokens, doubled quotes and a line break.
     with open(path, "w", encoding="utf-8") as f:
         f.write('id,name,note\n1,NULL,N/A\n2,"x ""q"", y"," NULL"\n3,"line\nbreak",\n4,  padded  ,#N/A\n')
-    rows = read_csv_export(spark, path).orderBy("id").collect()
+    rejects = os.path.join(scratch, "rejects")
+    rows = read_csv_export(spark, path, rejects).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [
         ("1", None, None), ("2", 'x "q", y', " NULL"), ("3", "line\nbreak", None), ("4", "  padded  ", None)]
+    assert read_table(spark, rejects).count() == 0
+
+
+def test_ragged_csv_records_are_kept_as_text(spark, scratch):
+    path, rejects = os.path.join(scratch, "export.csv"), os.path.join(scratch, "rejects")
+    # made up for the test: too many fields, too few, and a broken line inside quotes
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('a,b\n1,2\n3,4,5\n6\n"x\ny",7\n"x\nz",7,8\n')
+    whole = read_csv_export(spark, path, rejects)
+    assert sorted(map(tuple, whole.collect())) == [("1", "2"), ("x\ny", "7")] and whole.count() == 2
+    assert sorted(r.raw_record for r in read_table(spark, rejects).collect()) == ['"x\nz",7,8', "3,4,5", "6"]
+
+
+def test_unquoted_export_loses_no_line(spark, scratch):
+    # made up for the test; the last file has no record, one record reads like the header
+    for name, text in {"1": "a,b\n1, 2\r\n\n\"x,y\"\na,b\n,NULL\n1, 2\r\n", "2": "a,b\np,q,r\nlast", "3": "a,b\n"}.items():
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    tables = load_unquoted_export(spark, f"{scratch}/in", ["a", "b"], f"{scratch}/out")
+    records, rejects = (sorted(map(tuple, read_table(spark, tables[t]).collect()), key=str) for t in ("records", "rejects"))
+    assert records == [("\"x", "y\"", 2, None), ("1", " 2\r", 2, None), ("1", " 2\r", 2, None), ("a", "b", 2, None), (None, None, 2, None)]
+    assert rejects == [(None, None, 1, ""), (None, None, 1, "last"), (None, None, 3, "p,q,r")]
 
 
 def test_csv_export_missing_file_fails(spark, scratch):
     with pytest.raises(Exception):
-        read_csv_export(spark, os.path.join(scratch, "absent.csv")).collect()
+        read_csv_export(spark, os.path.join(scratch, "absent.csv"), os.path.join(scratch, "rejects")).collect()
 
 
 def test_csv_round_trip_loses_nothing(spark, scratch):

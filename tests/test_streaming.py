@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs import streams
 from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_products
+from shopstar.operators.entities import clean_orders
 from shopstar.sources import landing
+from shopstar.sources.releases import Releases
 from shopstar.streaming import orders as feed_jobs
 from shopstar.testing import compare
 
@@ -35,10 +37,22 @@ def test_monthly_revenue_matches_batch(spark, data_dir):
     assert compare(streamed.collect(), expected.collect()) is None
 
 
-def test_clean_orders_stream_writes_each_row_once(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    out = streams.stream_clean_orders(spark, folder)
-    assert out.count() == landing.raw_orders(spark, folder).count() - 139
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_clean_orders_stream_does_not_depend_on_how_files_land(spark, data_dir, scratch, order):
+    raw = landing.raw_orders(spark, f"{data_dir}/odd")
+    # made-up ratings, valid in the first file and invalid in the others
+    parts = [part.withColumn("order_rating", F.lit(rating)) for part, rating in zip(raw.randomSplit([0.3, 0.3, 0.4], seed=5), ("4.5", "43", "-1"))]
+    whole = parts[0].union(parts[1]).union(parts[2])
+    rules = Releases(spark, f"{scratch}/rules")
+    feed_jobs.store_rating_rule(rules, "v1", whole)
+    for at in order:
+        parts[at].write.parquet(f"{scratch}/feed/batch={at}")
+        for _ in range(2):
+            feed = feed_jobs.order_feed(spark, f"{scratch}/feed/*")
+            feed_jobs.run_to_end(feed_jobs.clean_orders_per_batch(feed, feed_jobs.stored_rating_rule(rules, "v1"), f"{scratch}/out", f"{scratch}/ck"))
+    found = spark.read.parquet(f"{scratch}/out").drop("batch_id")
+    assert {r.order_rating for r in found.select("order_rating").distinct().collect()} == {4.0, 4.5}
+    assert compare(found.collect(), clean_orders(whole).collect()) is None
 
 
 def test_monthly_revenue_state_across_batches_and_restarts(spark, data_dir, scratch):
