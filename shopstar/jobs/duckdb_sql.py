@@ -603,6 +603,20 @@ SELECT table_name, sum(b) AS rows_before, sum(greatest(a - b, 0)) AS rows_added,
        sum(a) AS rows_after
 FROM counted GROUP BY 1"""
 
+MART_INCREMENT_SQL = DAILY_INCREMENT_SQL.split("stored AS (")[0] + f"""
+sold AS (SELECT l.state, l.order_id, l.customer_id, l.quantity * p.sales_price AS amount,
+                map {{'kpi_summary': 'all', 'monthly_trend': strftime(l.order_date, '%Y-%m'),
+                      'tier_analysis': c.customer_tier, 'top_products': p.product_name}} AS items
+         FROM latest l JOIN customers c ON l.customer_id = c.customer_id AND l.state = c.state
+         JOIN dim_product p ON l.product_id = p.product_id
+         WHERE l.order_date BETWEEN {_YEAR_START} AND least({_YEAR_END}, {_AS_OF})),
+each AS (SELECT state, order_id, customer_id, amount, unnest(map_entries(items)) AS e FROM sold)
+SELECT e.key AS mart_name, e.value AS item,
+       count(DISTINCT customer_id) FILTER (WHERE state = 0) AS customers_before, count(DISTINCT customer_id) FILTER (WHERE state = 1) AS customers_after,
+       count(DISTINCT order_id) FILTER (WHERE state = 0) AS orders_before, count(DISTINCT order_id) FILTER (WHERE state = 1) AS orders_after,
+       coalesce(sum(amount) FILTER (WHERE state = 0), 0) AS revenue_before, coalesce(sum(amount) FILTER (WHERE state = 1), 0) AS revenue_after
+FROM each GROUP BY 1, 2"""
+
 
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement, for every job with a fixed expected result."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, dimensions, fact_and_dimensions
 from shopstar.jobs.inputs import fact as fact_rows
-from shopstar.operators import merge, star
+from shopstar.operators import marts, merge, star
+from shopstar.operators.cleaning import canonicalize_names
 from shopstar.operators.entities import ORDER_COLUMNS
 from shopstar.plans import pipeline
-from shopstar.plans.increment import IncrementalStar
+from shopstar.plans.increment import IncrementalStar, StoredTables
 from shopstar.sources import landing
 from shopstar.sources.landing import landed_between
 from shopstar.sources.warehouse import materialize, overwrite_table, read_table, run_folder
@@ -136,38 +137,54 @@ def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge.tier_history(cleaned_customers(spark, folder))
 
 
-def _incremental_star(spark: SparkSession, folder: str, label: str) -> tuple[IncrementalStar, DataFrame, DataFrame]:
-    """New, empty stored tables, and the cleaned customers and orders to merge into them."""
+def _incremental_star(spark: SparkSession, folder: str, label: str, names: bool = False) -> tuple[IncrementalStar, DataFrame, DataFrame]:
+    """New, empty stored tables, and the cleaned customers and orders to merge into
+    them. With ``names``, the fact has canonical product names and feeds marts."""
     customers, orders = cleaned_customers(spark, folder), cleaned_orders(spark, folder).select(*ORDER_COLUMNS)
-    stored = IncrementalStar(run_folder(spark, label), customers, orders, materialize(cleaned_products(spark, folder)), WINDOW)
-    stored.create(spark)
+    products = cleaned_products(spark, folder)
+    if names:
+        products = canonicalize_names(products, landing.product_aliases(spark, folder)).select("product_id", "product_name", "sales_price")
+    else:
+        products = products.select("product_id", "sales_price")
+    stored = IncrementalStar(run_folder(spark, label), customers, orders, materialize(products), WINDOW, with_marts=names)
     return stored, customers, orders
 
 
+DAY = dt.date.fromisoformat(WINDOW.as_of)
+NEXT_DAY = DAY + dt.timedelta(days=1)
+
+
 def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the rows landed before the as-of day into the stored fact, then
     those landed since, by order id; the latest landing wins."""
-    stored, customers, orders = _incremental_star(spark, folder, "incremental_fact_merge")
-    for start, end in ((None, WINDOW.as_of), (WINDOW.as_of, None)):
-        stored.merge(landed_between(customers, start, end), landed_between(orders, start, end))
-    return stored.fact.read(spark)
+    star_tables, customers, orders = _incremental_star(spark, folder, "incremental_fact_merge")
+    for start, end in ((None, DAY), (DAY, None)):
+        star_tables.merge(landed_between(customers, start, end), landed_between(orders, start, end))
+    return star_tables.stored().read("fact")
+
+
+def _day_before_and_after(star_tables: IncrementalStar, customers: DataFrame, orders: DataFrame) -> tuple[StoredTables, StoredTables]:
+    """Merge all rows landed before the as-of day, then the day's; both states."""
+    star_tables.merge(landed_between(customers, None, DAY), landed_between(orders, None, DAY))
+    before = star_tables.stored()
+    star_tables.merge(landed_between(customers, DAY, NEXT_DAY), landed_between(orders, DAY, NEXT_DAY))
+    return before, star_tables.stored()
 
 
 def daily_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored tables from the state before the as-of day to the state
     after it, and report how many rows of each were added and removed."""
-    stored, customers, orders = _incremental_star(spark, folder, "daily_increment")
-    day = dt.date.fromisoformat(WINDOW.as_of)
-    next_day = day + dt.timedelta(days=1)
-    stored.merge(landed_between(customers, None, day), landed_between(orders, None, day))
-    tables = {"customer_upsert": stored.customers, "customer_tier_history": stored.history, "incremental_fact_merge": stored.fact}
-    before = {name: table.read(spark).count() for name, table in tables.items()}
-    changes = stored.merge(landed_between(customers, day, next_day), landed_between(orders, day, next_day))
-    report = [
-        change.select(
-            F.lit(name).alias("table_name"), F.lit(before[name]).cast("bigint").alias("rows_before"), "rows_added", "rows_removed",
-            F.lit(table.read(spark).count()).cast("bigint").alias("rows_after"),
-        )
-        for (name, table), change in zip(tables.items(), changes.values())
-    ]
+    before, after = _day_before_and_after(*_incremental_star(spark, folder, "daily_increment"))
+    report = []
+    for name, table in {"customer_upsert": "customers", "customer_tier_history": "tier_history", "incremental_fact_merge": "fact"}.items():
+        count = lambda state: F.lit(state.read(table).count()).cast("bigint")
+        changes = before.changes(table, after, before.schemas[table].names)
+        report.append(changes.select(F.lit(name).alias("table_name"), count(before).alias("rows_before"), "rows_added", "rows_removed", count(after).alias("rows_after")))
     return reduce(DataFrame.unionByName, report)
+
+
+def mart_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Update the stored marts from the as-of day's changes; every figure before
+    and after."""
+    before, after = _day_before_and_after(*_incremental_star(spark, folder, "mart_increment", names=True))
+    return marts.compare_marts(before.read("marts"), after.read("marts"))

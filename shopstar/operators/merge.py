@@ -61,11 +61,12 @@ def tier_history(records: DataFrame) -> DataFrame:
     )
 
 
-def extend_tier_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The tier history after a batch of later (or already merged) records. Each
-    known period stands for the record that began it."""
-    known = history.select("customer_id", F.col("valid_from").alias("ingested_at"), "customer_tier")
-    return tier_history(batch.unionByName(known, allowMissingColumns=True))
+def customer_records(records: DataFrame) -> DataFrame:
+    """One row per customer and landing time: of tied records, the one that the
+    upsert keeps. The customer's current row and tier history follow from these
+    rows, in whatever order and parts the records were merged."""
+    kept = records.groupBy("customer_id", "ingested_at").agg(F.max(F.struct(*CUSTOMER_TIE_BREAK)).alias("kept"))
+    return kept.select("customer_id", "ingested_at", "kept.*").select(*CUSTOMER_STATE_COLUMNS)
 
 
 def upsert_customers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -110,16 +111,22 @@ def merged_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, o
 
 
 def incremental_fact(order_state: DataFrame, customer_state: DataFrame, products: DataFrame,
-                     window: LoadWindow) -> DataFrame:
+                     window: LoadWindow, product_columns: Sequence[str] = ()) -> DataFrame:
     """The fact over the merged order state: load window, the customer's
     current record (one per id), every product row of the product id."""
-    return merged_sales(load_window(order_state, window), customer_state, products)
+    return merged_sales(load_window(order_state, window), customer_state, products, product_columns=product_columns)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that are not equally frequent in both tables, with by how
+    many ``after`` has more of them as ``more``."""
+    signed = before.withColumn("more", F.lit(-1)).unionByName(after.withColumn("more", F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum("more").alias("more")).where("more <> 0")
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row with how many rows were added and removed, equal rows counting by
     their number."""
-    signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
-    net = signed.groupBy(*before.columns).agg(F.sum("_n").alias("_n"))
+    more = F.col("more")
     total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("bigint")
-    return net.agg(total(F.col("_n")).alias("rows_added"), total(-F.col("_n")).alias("rows_removed"))
+    return changed_rows(before, after).agg(total(more).alias("rows_added"), total(-more).alias("rows_removed"))

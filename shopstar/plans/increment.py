@@ -1,110 +1,153 @@
-"""The daily run: customers, tier history and fact brought up to date from newly
-landed rows.
-
-Each table is stored by ranges of its key, and a run rewrites only the ranges it
-touches. Merging the same rows again changes nothing, so a run that was cut off is
-simply repeated. Orders are kept whether or not their customer is known yet, and
-enter the fact once the customer's first record lands.
+"""The daily run: customers, tier history, fact and marts brought up to date from
+newly landed rows.
+
+Tables are stored by ranges of their key. A run writes only the ranges that change,
+to folders of its own, and then publishes the folders of all tables in one step. So a
+run that was cut off changed nothing and is simply repeated, and merging the same
+rows again leaves every table as it is. Orders are kept whether or not their customer
+is known yet, and enter the fact once the customer's first record lands.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from shopstar.operators import merge
+from shopstar.operators import marts, merge
 from shopstar.rules import LoadWindow
+from shopstar.sources.releases import NothingPublishedError, Releases
 from shopstar.sources.warehouse import materialize
 
 RANGE = "key_range"
+STATE = "state"
+KEYS = {
+    "records": "customer_id", "customers": "customer_id", "tier_history": "customer_id", "orders": "order_id",
+    "waiting": "customer_id", "fact": "order_id", "buyers": "customer_id", "marts": None,
+}
 
 
 @dataclass(frozen=True)
-class RangedTable:
-    """A Parquet table stored by ranges of ``width`` values of a whole-number key."""
-
-    path: str
-    key: str
-    schema: StructType
-    width: int = 1_000_000
-
-    def ranges(self, rows: DataFrame) -> list[int]:
-        """The ranges that ``rows`` fall in: at most one per folder of the table."""
-        found = rows.select(F.floor(F.col(self.key) / self.width).cast("long").alias(RANGE)).distinct()
-        return sorted(r[RANGE] for r in found.collect())
-
-    def create(self, spark: SparkSession) -> None:
-        self._write(spark.createDataFrame([], self.schema), "errorifexists")
-
-    def read(self, spark: SparkSession, ranges: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some ranges, whose folders alone are read."""
-        stored = spark.read.schema(StructType([*self.schema.fields]).add(RANGE, LongType())).parquet(self.path)
-        if ranges is not None:
-            stored = stored.where(F.col(RANGE).isin(list(ranges)))
-        return stored.where(F.col(self.key).isNotNull()).drop(RANGE)
-
-    def replace(self, rows: DataFrame, ranges: Sequence[int]) -> None:
-        """Put ``rows`` in place of what the ranges held. Every range also gets a
-        blank row, so that one left without rows is replaced too."""
-        if ranges:
-            blank = rows.sparkSession.createDataFrame([(r,) for r in ranges], f"{RANGE} long")
-            placed = rows.select(*self.schema.names, F.floor(F.col(self.key) / self.width).cast("long").alias(RANGE))
-            self._write(placed.unionByName(blank, allowMissingColumns=True), "overwrite")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if RANGE not in rows.columns:
-            rows = rows.withColumn(RANGE, F.lit(None).cast("long"))
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(self.path)
+class StoredTables:
+    """The tables as one run left them. ``paths`` has the folder of each stored
+    range, named ``table/range``."""
+
+    spark: SparkSession
+    schemas: Mapping[str, StructType]
+    paths: Mapping[str, str]
+
+    def read(self, table: str, ranges: Collection[int] | None = None) -> DataFrame:
+        """A whole table, or some ranges of it, whose files alone are read."""
+        found = []
+        for name, path in self.paths.items():
+            stored, _, at = name.rpartition("/")
+            if stored == table and (ranges is None or int(at) in ranges):
+                found.append(path)
+        return self.spark.read.schema(self.schemas[table]).parquet(*found) if found else self.spark.createDataFrame([], self.schemas[table])
+
+    def changes(self, table: str, after: StoredTables, columns: Collection[str]) -> DataFrame:
+        """One row with the number of rows added and removed since, comparing only
+        ranges that were written again."""
+        other = lambda a, b: {int(name.rpartition("/")[2]) for name, path in a.paths.items() if name.startswith(f"{table}/") and b.paths.get(name) != path}
+        return merge.row_changes(self.read(table, other(self, after)).select(*columns), after.read(table, other(after, self)).select(*columns))
 
 
 class IncrementalStar:
-    """The stored customers, tier history, merged orders and fact under a folder."""
-
-    def __init__(self, folder: str, customers: DataFrame, orders: DataFrame, products: DataFrame, window: LoadWindow, width: int = 1_000_000):
-        """``customers`` and ``orders`` are cleaned rows that give the tables
-        their types; ``products`` is the cleaned catalogue, used whole."""
-        self.products, self.window = products, window
-        state = merge.latest_customers(customers)
-        table = lambda name, key, like: RangedTable(f"{folder}/{name}", key, like.schema, width)
-        self.customers = table("customers", "customer_id", state)
-        self.history = table("tier_history", "customer_id", merge.tier_history(customers))
-        self.orders = table("orders", "order_id", orders)
-        self.fact = table("fact", "order_id", merge.incremental_fact(orders, state, products, window))
-
-    def create(self, spark: SparkSession) -> None:
-        """Create the four tables, empty. Fails if the folder already has them."""
-        for table in (self.customers, self.history, self.orders, self.fact):
-            table.create(spark)
-
-    def merge(self, customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
-        """Merge landed rows; returns each report table's added and removed rows."""
-        spark = customers.sparkSession
-        customers, orders = materialize(customers), materialize(orders)
-
-        touched = self.customers.ranges(customers)
-        known = self.customers.read(spark, touched)
-        newcomers = materialize(customers.select("customer_id").distinct().join(known, "customer_id", "left_anti"))
-        changes = {
-            "customers": self._replace(self.customers, touched, merge.upsert_customers(known, customers)),
-            "tier_history": self._replace(self.history, touched, merge.extend_tier_history(self.history.read(spark, touched), customers)),
+    """The stored customers, tier history, merged orders, fact and marts under a folder."""
+
+    def __init__(self, folder: str, customers: DataFrame, orders: DataFrame, products: DataFrame, window: LoadWindow,
+                 width: int = 1_000_000, with_marts: bool = False):
+        """``customers`` and ``orders`` are cleaned rows that give the tables their
+        types; ``products`` is the catalogue, used whole. A range has ``width`` keys."""
+        self.spark, self.products, self.window, self.width, self.with_marts = products.sparkSession, products, window, width, with_marts
+        self.releases = Releases(self.spark, folder)
+        records = merge.customer_records(customers)
+        sales = self._fact(orders, records)
+        buyers, totals = marts.mart_changes(*[marts.with_tier(sales, records)] * 2)
+        self.schemas = {
+            "records": records.schema, "customers": merge.latest_customers(records).schema, "tier_history": merge.tier_history(records).schema,
+            "orders": orders.schema, "waiting": orders.select("order_id", "customer_id").schema, "fact": sales.schema,
+            "buyers": buyers.schema, "marts": totals.schema,
         }
 
-        touched = self.orders.ranges(orders)
-        self._replace(self.orders, touched, merge.merge_order_batch(self.orders.read(spark, touched), orders))
-        waiting = self.orders.read(spark).join(newcomers, "customer_id", "left_semi")
-        touched = sorted({*touched, *self.orders.ranges(waiting)})
-        fact = merge.incremental_fact(self.orders.read(spark, touched), self.customers.read(spark), self.products, self.window)
-        changes["fact"] = self._replace(self.fact, touched, fact)
-        return changes
-
-    def _replace(self, table: RangedTable, ranges: Sequence[int], rows: DataFrame) -> DataFrame:
-        # written aside first, since the new rows are computed from the old ones
-        rows = materialize(rows.select(*table.schema.names))
-        changes = materialize(merge.row_changes(table.read(rows.sparkSession, ranges), rows))
-        table.replace(rows, ranges)
-        return changes
+    def stored(self) -> StoredTables:
+        """The tables as last published; all empty before the first merge."""
+        try:
+            paths = self.releases.paths(STATE)
+        except NothingPublishedError:
+            paths = {}
+        return StoredTables(self.spark, self.schemas, paths)
+
+    def merge(self, customers: DataFrame, orders: DataFrame) -> None:
+        """Merge landed rows into all tables and publish them together."""
+        before = self.stored()
+        run, paths = self.releases.new_run(), dict(before.paths)
+        now = StoredTables(self.spark, self.schemas, paths)  # sees each table as soon as it is written
+        customers, orders = materialize(customers), materialize(orders)
+
+        touched = self._ranges(customers, "customer_id")
+        write = lambda table, rows, ranges: self._write(run, paths, table, rows, ranges)
+        write("records", merge.customer_records(before.read("records", touched).unionByName(customers.select(*merge.CUSTOMER_STATE_COLUMNS))), touched)
+        records = now.read("records", touched)
+        write("customers", merge.latest_customers(records), touched)
+        write("tier_history", merge.tier_history(records), touched)
+        newcomers = now.read("customers", touched).join(before.read("customers", touched), "customer_id", "left_anti")
+
+        changed = self._ranges(orders, "order_id")
+        write("orders", merge.merge_order_batch(before.read("orders", changed), orders), changed)
+        landed = orders.select("order_id").distinct()
+        current = now.read("orders", changed).join(landed, "order_id", "left_semi").select("order_id", "customer_id")
+        waiting = materialize(before.read("waiting").join(landed, "order_id", "left_anti").select("order_id", "customer_id").union(current))
+        changed |= self._ranges(waiting.join(newcomers, "customer_id", "left_semi"), "order_id")
+        unknown = waiting.distinct().join(now.read("customers"), "customer_id", "left_anti").select("order_id", "customer_id")
+        write("waiting", unknown, self._all_ranges(before, "waiting"))
+        write("fact", self._fact(now.read("orders", changed), now.read("customers")), changed)
+        if self.with_marts:
+            self._update_marts(before, now, touched, changed, write)
+        self.releases.publish(STATE, run, paths)
+
+    def _update_marts(self, before: StoredTables, now: StoredTables, touched: set[int], changed: set[int], write) -> None:
+        """Apply the orders that changed, and those of customers whose tier changed.
+        Only a changed tier needs a pass over the fact, of two columns."""
+        tiers = [state.read("customers", touched).select("customer_id", "customer_tier") for state in (before, now)]
+        moved = materialize(tiers[0].exceptAll(tiers[1]).select("customer_id"))
+        sold = lambda state, ranges: marts.with_tier(state.read("fact", ranges), state.read("customers"))
+        ids = merge.changed_rows(sold(before, changed), sold(now, changed)).select("order_id")
+        if not moved.isEmpty():
+            ids = ids.union(now.read("fact").join(moved, "customer_id", "left_semi").select("order_id"))
+        ids = materialize(ids.distinct())
+        ranges = changed | self._ranges(ids, "order_id")
+        buyers, totals = marts.mart_changes(*[sold(state, ranges).join(ids, "order_id", "left_semi") for state in (before, now)])
+        buyers = materialize(buyers)
+        affected = self._ranges(buyers, "customer_id")
+        counted = materialize(marts.merge_buyers(before.read("buyers", affected), buyers))
+        write("buyers", counted.where("sales > 0").select(*self.schemas["buyers"].names), affected)
+        write("marts", marts.merge_marts(before.read("marts"), totals, counted), {0})
+
+    def _fact(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        names = [c for c in ("product_name",) if c in self.products.columns]
+        return merge.incremental_fact(orders, customers, self.products, self.window, names)
+
+    def _range(self, key: str | None) -> Column:
+        return F.coalesce(F.floor(F.col(key) / self.width).cast("long"), F.lit(0)) if key else F.lit(0).cast("long")
+
+    def _ranges(self, rows: DataFrame, key: str) -> set[int]:
+        """The ranges that ``rows`` fall in: at most one per folder of the table."""
+        return {r[0] for r in rows.select(self._range(key)).distinct().collect()}
+
+    def _all_ranges(self, state: StoredTables, table: str) -> set[int]:
+        return {int(name.rpartition("/")[2]) for name in state.paths if name.startswith(f"{table}/")}
+
+    def _write(self, run: str, paths: dict[str, str], table: str, rows: DataFrame, ranges: Collection[int]) -> None:
+        """Write ``rows`` in place of what the ranges held. A range goes to one task."""
+        folder = self.releases.run_path(run, table)
+        placed = rows.select(*self.schemas[table].names, self._range(KEYS[table]).alias(RANGE)).repartition(RANGE)
+        placed.write.partitionBy(RANGE).parquet(folder)
+        for at in ranges:
+            paths.pop(f"{table}/{at}", None)
+        there = self.spark.read.schema(StructType([*self.schemas[table].fields]).add(RANGE, LongType())).parquet(folder)
+        for (at,) in there.select(RANGE).distinct().collect():
+            paths[f"{table}/{at}"] = f"{folder}/{RANGE}={at}"

@@ -1,11 +1,14 @@
 """Sales reports and the stored daily merge on small rows made up for the test."""
 
 import datetime as dt
+import random
+import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.operators import merge, sales
+from shopstar.operators import sales
 from shopstar.plans.increment import IncrementalStar
 from shopstar.rules import LoadWindow
 
@@ -53,44 +56,113 @@ def test_alias_suggestions_find_every_close_name(spark):
         assert found[name] == (best if best[0] <= 3 else (None, None)), name
 
 
-@pytest.fixture()
-def star(spark, scratch):
-    products = spark.createDataFrame([("P1", 2.0), ("P2", 5.0)], "product_id string, sales_price double")
-    stored = IncrementalStar(scratch, customers(spark), orders(spark), products, LoadWindow(), width=10)
-    stored.create(spark)
-    return stored
+PRODUCTS = [("P1", "Loaf", 2.0), ("P2", "Tart", 5.0), ("P2", "Pie", 5.0)]
 
 
-def fact(spark, star):
-    return sorted((r.order_id, r.total_amount) for r in star.fact.read(spark).collect())
+def stored_star(spark, folder):
+    products = spark.createDataFrame(PRODUCTS, "product_id string, product_name string, sales_price double")
+    return IncrementalStar(folder, customers(spark), orders(spark), products, LoadWindow(), width=10, with_marts=True)
 
 
-def test_daily_merge(spark, star):
-    first = orders(spark, (1, 7, "P1", 1, "2026-02-01", at(2, 1)), (11, 7, "P2", 1, "2026-02-01", at(2, 1)), (21, 8, "P1", 3, "2026-02-01", at(2, 1)))
+def contents(star):
+    tables = star.stored()
+    return {name: sorted(map(str, tables.read(name).collect())) for name in ("customers", "tier_history", "orders", "waiting", "fact", "marts", "buyers")}
+
+
+def fact(star):
+    return sorted((r.order_id, r.product_name, r.total_amount) for r in star.stored().read("fact").collect())
+
+
+def test_daily_merge(spark, scratch):
+    star = stored_star(spark, scratch)
+    first = orders(spark, (1, 7, "P1", 1, "2026-02-01", at(2, 1)), (11, 7, "P1", 5, "2026-02-01", at(2, 1)), (21, 8, "P1", 3, "2026-02-01", at(2, 1)))
     star.merge(customers(spark, (7, "Gold", at(1, 1))), first)
-    assert fact(spark, star) == [(1, 2.0), (11, 5.0)]
+    assert fact(star) == [(1, "Loaf", 2.0), (11, "Loaf", 10.0)]
+    before = star.stored()
 
     # one order is corrected, one leaves the year, and a waiting order's customer lands
     day = (
         customers(spark, (8, "Silver", at(3, 1)), (7, "Bronze", at(3, 1))),
         orders(spark, (1, 7, "P1", 4, "2026-02-01", at(3, 1)), (11, 7, "P2", 1, "2025-02-01", at(3, 1))),
     )
-    changes = star.merge(*day)
-    assert fact(spark, star) == [(1, 8.0), (21, 6.0)]
-    assert {name: tuple(c.first()) for name, c in changes.items()} == {"customers": (2, 1), "tier_history": (3, 1), "fact": (2, 2)}
+    star.merge(*day)
+    assert fact(star) == [(1, "Loaf", 8.0), (21, "Loaf", 6.0)]
+    after = star.stored()
+    changes = {name: tuple(before.changes(name, after, after.schemas[name].names).first()) for name in ("customers", "tier_history", "fact")}
+    assert changes == {"customers": (2, 1), "tier_history": (3, 1), "fact": (2, 2)}
 
-    again = star.merge(*day)
-    assert fact(spark, star) == [(1, 8.0), (21, 6.0)]
-    assert {tuple(c.first()) for c in again.values()} == {(0, 0)}
-    tiers = merge.tier_history(customers(spark, (7, "Gold", at(1, 1)), (8, "Silver", at(3, 1)), (7, "Bronze", at(3, 1))))
-    assert sorted(star.history.read(spark).collect()) == sorted(tiers.collect())
+    whole = contents(star)
+    star.merge(*day)
+    assert contents(star) == whole
 
 
-def test_merge_leaves_other_ranges_alone(spark, star):
+def test_merge_leaves_other_ranges_alone(spark, scratch):
+    star = stored_star(spark, scratch)
     buyer = customers(spark, (7, "Gold", at(1, 1)))
     star.merge(buyer, orders(spark, (1, 7, "P1", 1, "2026-02-01", at(2, 1)), (11, 7, "P1", 1, "2026-02-01", at(2, 1))))
-    files = lambda: {f for f in star.orders.read(spark).inputFiles() if "key_range=0" in f}
-    before = files()
+    before = star.stored().paths
     star.merge(buyer, orders(spark, (12, 7, "P1", 1, "2026-02-02", at(2, 2))))
-    assert before and files() == before
-    assert [i for i, _ in fact(spark, star)] == [1, 11, 12]
+    after = star.stored().paths
+    assert {name for name in ("orders/0", "orders/1", "fact/0", "fact/1") if before[name] == after[name]} == {"orders/0", "fact/0"}
+    assert [row[0] for row in fact(star)] == [1, 11, 12]
+
+
+@pytest.fixture(scope="module")
+def landed(spark):
+    """Made-up records and orders of five days. Some land late, some are tied, some
+    orders have two customers or none that is known yet."""
+    pick = random.Random(4)
+    when = lambda: at(3, pick.randint(1, 5))
+    people = [(pick.randint(1, 25), pick.choice(["Gold", "Silver", "Bronze"]), when()) for _ in range(60)]
+    lines = [(pick.randint(1, 40), pick.randint(1, 30), pick.choice(["P1", "P2", "P9"]), pick.randint(-1, 4), f"2026-0{pick.randint(1, 3)}-01", when()) for _ in range(150)]
+    return people, lines
+
+
+@pytest.fixture(scope="module")
+def from_scratch(spark, landed):
+    star = stored_star(spark, tempfile.mkdtemp(prefix="shopstar-case-"))
+    star.merge(customers(spark, *landed[0]), orders(spark, *landed[1]))
+    return contents(star)
+
+
+def test_marts_equal_sums_over_the_fact(spark, from_scratch, landed):
+    people, lines = landed
+    tier = {i: max((at, t) for c, t, at in people if c == i)[1] for i, _, _ in people}
+    newest = {i: max(line[5] for line in lines if line[0] == i) for i, *_ in lines}
+    sales = [(i, c, day, name, n * price) for i, c, p, n, day, at in set(lines) if newest[i] == at and c in tier for q, name, price in PRODUCTS if p == q]
+    marts: dict = {}
+    for order, customer, day, name, amount in sales:
+        for key in (("kpi_summary", "all"), ("monthly_trend", day[:7]), ("tier_analysis", tier[customer]), ("top_products", name)):
+            marts.setdefault(key, []).append((customer, order, amount))
+    expected = {(*key, len({c for c, _, _ in rows}), len({o for _, o, _ in rows}), Decimal(sum(a for _, _, a in rows)).quantize(Decimal("0.000001"))) for key, rows in marts.items()}
+    schema = "mart_name string, item string, customers long, orders long, revenue decimal(38,6)"
+    assert from_scratch["marts"] == sorted(map(str, spark.createDataFrame(sorted(expected), schema).collect()))
+
+
+@pytest.mark.parametrize("days", [(1, 2, 3, 4, 5), (3, 5, 1, 4, 2)])
+def test_merging_day_by_day_equals_one_merge(spark, scratch, landed, from_scratch, days):
+    star = stored_star(spark, scratch)
+    for day in days:
+        part = [[row for row in rows if row[-1] == at(3, day)] for rows in landed]
+        star.merge(customers(spark, *part[0]), orders(spark, *part[1]))
+    assert contents(star) == from_scratch
+
+
+def test_a_merge_that_stops_is_repeated(spark, scratch, monkeypatch):
+    star = stored_star(spark, scratch)
+    star.merge(customers(spark, (7, "Gold", at(1, 1))), orders(spark, (10, 8, "P1", 1, "2026-02-01", at(2, 1))))
+    before, write = contents(star), IncrementalStar._write
+    day = (customers(spark, (8, "Silver", at(3, 1))), orders(spark, (30, 7, "P1", 1, "2026-02-01", at(3, 1))))
+    for stop in ("records", "customers", "orders", "fact", "marts"):
+        def stops(self, run, paths, table, *more):
+            write(self, run, paths, table, *more)
+            if table == stop:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(IncrementalStar, "_write", stops)
+        with pytest.raises(RuntimeError):
+            star.merge(*day)
+        monkeypatch.undo()
+        assert contents(star) == before
+    star.merge(*day)
+    assert fact(star) == [(10, "Loaf", 2.0), (30, "Loaf", 2.0)]
