@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from shopstar.llm import words as w
 from shopstar.llm.batches import written
@@ -61,9 +62,36 @@ def _regions(words: w.Words, p: Passages) -> tuple[np.ndarray, np.ndarray, np.nd
     return hashes[at[first]], starts[first], np.diff(np.append(first, len(starts)))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (the second column) compressed one by one, since every row is stored
+    once and shuffled once more."""
+    pack = ZstdCompressor(level=1).compress
     for batch in batches:
         for at, texts in w.text_slices(batch.column(1)):
+            packed = pa.array([pack(text.as_buffer().to_pybytes()) for text in texts], pa.binary())
+            part = batch.slice(at, len(texts))
+            yield pa.RecordBatch.from_arrays([part.column(0), packed, part.column(2)], batch.schema.names)
+
+
+def _text_runs(packed: pa.Array, limit: int = 4 * w.BLOCK) -> Iterator[tuple[int, pa.Array]]:
+    """Packed texts in runs of up to ``limit`` bytes, or one longer text, with each
+    run's first row."""
+    unpack = ZstdDecompressor().decompress
+    at, size, held = 0, 0, []
+    for row, text in enumerate(packed):
+        text = unpack(text.as_py())
+        if held and size + len(text) > limit:
+            yield at, pa.array(held, pa.large_binary()).cast(pa.large_string())
+            at, size, held = row, 0, []
+        held.append(text)
+        size += len(text)
+    if held:
+        yield at, pa.array(held, pa.large_binary()).cast(pa.large_string())
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, texts in _text_runs(batch.column(1)):
             words = w.split_words(texts, w.PLAIN)
             keys, start, _ = _regions(words, p)
             text = np.searchsorted(words.first, start, "right") - 1 + at
@@ -72,7 +100,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.Reco
 
 def _suspects(batch: pa.RecordBatch, p: Passages) -> Iterator[tuple[int, pa.Array, w.Words, tuple]]:
     """Runs of texts with the window groups whose anchors are marked as repeated."""
-    for at, texts in w.text_slices(batch.column(1)):
+    for at, texts in _text_runs(batch.column(1)):
         words = w.split_words(texts, w.PLAIN)
         keys, start, count = _regions(words, p)
         marked = np.unique(batch.column(2).slice(at, len(texts)).flatten().to_numpy().view(np.uint64))
@@ -274,7 +302,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages(), i
     p = passages
     ids = F.coalesce(docs[id_column].cast("long"), F.lit(NULL_ID)).alias("doc_id")
     # written, so that a row keeps its number in every step
-    docs = written(docs.select(F.monotonically_increasing_id().alias("row"), docs[text_column].alias("text"), ids), "numbered")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), docs[text_column].alias("text"), ids)
+    docs = written(numbered.mapInArrow(_packed, "row long, text binary, doc_id long"), "numbered")
     anchors = docs.select("row", "text").mapInArrow(lambda b: _anchors(b, p), "anchor long, row long")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     marks = anchors.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
