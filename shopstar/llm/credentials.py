@@ -144,17 +144,17 @@ def scan_secrets(
 
 
 def mask_live_secrets(docs: DataFrame, patterns: list[Pattern] = PATTERNS, repository: str = "source", mask: str = "[secret]") -> DataFrame:
-    """The documents with every live-looking candidate replaced by ``mask``.
-
-    Only rows that hold a candidate are shuffled. Rows that share an id must
-    hold the same text, or the masks of each apply to all of them.
+    """The documents with every live-looking candidate replaced by ``mask``, each
+    row by its own text. Only rows that hold a candidate are written and shuffled.
     """
     suspect = F.lit(False)
     for p in patterns:
         suspect = suspect | F.coalesce(F.col("text"), F.lit("")).rlike(p.regex)
-    flagged = docs.where(suspect)
+    # ids may repeat or be null, so rows are matched by a number that is stored with them
+    flagged = written(docs.where(suspect).select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "flagged")
+    scanned = flagged.select("number", F.col("doc")["text"].alias("text"), F.col("doc")[repository].alias("repository"))
     live = F.filter("spans", lambda s: s["live"])
-    found = scan_secrets(flagged, patterns, repository).where("n_live > 0").select(F.col("doc_id").alias("of"), live.alias("live")).dropDuplicates(["of"])
+    found = scan_secrets(scanned, patterns, "repository", id_column="number").where("n_live > 0").select("number", live.alias("live"))
     cut = F.aggregate(
         "live",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
@@ -167,9 +167,9 @@ def mask_live_secrets(docs: DataFrame, patterns: list[Pattern] = PATTERNS, repos
         ),
         lambda seen: F.concat(seen["text"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))),
     )
-    masked = flagged.join(found, flagged["doc_id"].eqNullSafe(found["of"]), "left")
-    masked = masked.withColumn("text", F.when(F.col("live").isNotNull(), cut).otherwise(F.col("text"))).select(*docs.columns)
-    return docs.where(~suspect).unionByName(masked)
+    masked = flagged.join(found, "number", "left").select("doc", "live", F.col("doc")["text"].alias("text"))
+    text = F.when(F.col("live").isNotNull(), cut).otherwise(F.col("text"))
+    return docs.where(~suspect).unionByName(masked.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns]))
 
 
 def span_digest(spans: Column) -> Column:
