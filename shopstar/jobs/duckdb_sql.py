@@ -524,6 +524,12 @@ SELECT CAST(g.first_month AS DATE) AS cohort_month, g.since AS months_since, g.n
 FROM grid g LEFT JOIN (SELECT customer_id, first_month, order_date FROM sales JOIN cohort USING (customer_id)) s
   ON s.first_month = g.first_month AND datediff('month', s.first_month, s.order_date) = g.since
 GROUP BY g.first_month, g.since, g.n"""
+PERIOD_SUMMARY_SQL = _SALES + """,
+months AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS m FROM sales)
+SELECT a.m AS first_month, b.m AS last_month, count(DISTINCT customer_id) AS total_customers, count(DISTINCT order_id) AS total_orders,
+       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value, avg(order_rating) AS avg_rating
+FROM months a JOIN months b ON a.m <= b.m JOIN sales s ON s.order_date >= a.m AND s.order_date < b.m + INTERVAL 1 MONTH
+GROUP BY 1, 2"""
 DASHBOARD_CUBE_SQL = _SALES + """
 SELECT s.order_year, c.customer_tier, c.city, count(DISTINCT s.customer_id) AS total_customers,
        count(DISTINCT s.order_id) AS total_orders, sum(s.total_amount) AS total_revenue,

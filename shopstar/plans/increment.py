@@ -24,6 +24,8 @@ from shopstar.sources.warehouse import materialize
 
 RANGE = "key_range"
 STATE = "state"
+#: Files of a range.
+FILES = 8
 KEYS = {
     "records": "customer_id", "customers": "customer_id", "tier_history": "customer_id", "orders": "order_id",
     "waiting": "customer_id", "fact": "order_id", "buyers": "customer_id", "marts": None,
@@ -142,9 +144,11 @@ class IncrementalStar:
         return {int(name.rpartition("/")[2]) for name in state.paths if name.startswith(f"{table}/")}
 
     def _write(self, run: str, paths: dict[str, str], table: str, rows: DataFrame, ranges: Collection[int]) -> None:
-        """Write ``rows`` in place of what the ranges held. A range goes to one task."""
-        folder = self.releases.run_path(run, table)
-        placed = rows.select(*self.schemas[table].names, self._range(KEYS[table]).alias(RANGE)).repartition(RANGE)
+        """Write ``rows`` in place of what the ranges held. A range goes to a few tasks,
+        so that each writes few files."""
+        folder, key = self.releases.run_path(run, table), KEYS[table]
+        placed = rows.select(*self.schemas[table].names, self._range(key).alias(RANGE))
+        placed = placed.repartition(RANGE, F.pmod(F.hash(key), F.lit(FILES))) if key else placed.coalesce(1)
         placed.write.partitionBy(RANGE).parquet(folder)
         for at in ranges:
             paths.pop(f"{table}/{at}", None)

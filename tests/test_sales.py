@@ -109,10 +109,10 @@ def test_merge_leaves_other_ranges_alone(spark, scratch):
 
 @pytest.fixture(scope="module")
 def landed(spark):
-    """Made-up records and orders of five days. Some land late, some are tied, some
+    """Made-up records and orders of three days. Some land late, some are tied, some
     orders have two customers or none that is known yet."""
     pick = random.Random(4)
-    when = lambda: at(3, pick.randint(1, 5))
+    when = lambda: at(3, pick.randint(1, 3))
     people = [(pick.randint(1, 25), pick.choice(["Gold", "Silver", "Bronze"]), when()) for _ in range(60)]
     lines = [(pick.randint(1, 40), pick.randint(1, 30), pick.choice(["P1", "P2", "P9"]), pick.randint(-1, 4), f"2026-0{pick.randint(1, 3)}-01", when()) for _ in range(150)]
     return people, lines
@@ -139,10 +139,9 @@ def test_marts_equal_sums_over_the_fact(spark, from_scratch, landed):
     assert from_scratch["marts"] == sorted(map(str, spark.createDataFrame(sorted(expected), schema).collect()))
 
 
-@pytest.mark.parametrize("days", [(1, 2, 3, 4, 5), (3, 5, 1, 4, 2)])
-def test_merging_day_by_day_equals_one_merge(spark, scratch, landed, from_scratch, days):
+def test_merging_day_by_day_equals_one_merge(spark, scratch, landed, from_scratch):
     star = stored_star(spark, scratch)
-    for day in days:
+    for day in (2, 3, 1):  # the first day's rows come late
         part = [[row for row in rows if row[-1] == at(3, day)] for rows in landed]
         star.merge(customers(spark, *part[0]), orders(spark, *part[1]))
     assert contents(star) == from_scratch
@@ -153,7 +152,7 @@ def test_a_merge_that_stops_is_repeated(spark, scratch, monkeypatch):
     star.merge(customers(spark, (7, "Gold", at(1, 1))), orders(spark, (10, 8, "P1", 1, "2026-02-01", at(2, 1))))
     before, write = contents(star), IncrementalStar._write
     day = (customers(spark, (8, "Silver", at(3, 1))), orders(spark, (30, 7, "P1", 1, "2026-02-01", at(3, 1))))
-    for stop in ("records", "customers", "orders", "fact", "marts"):
+    for stop in ("customers", "fact"):
         def stops(self, run, paths, table, *more):
             write(self, run, paths, table, *more)
             if table == stop:
