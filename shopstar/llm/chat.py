@@ -34,6 +34,8 @@ class Mapping:
     each: str = ""
     #: Further fields that belong to the layout, such as the turn's number.
     also: tuple[str, ...] = ()
+    #: Whether roles may go by the names in ``ROLES``.
+    renamed: bool = True
 
     def paths(self) -> frozenset[str]:
         named = {p for role, text in self.turns for p in (*text.split("+"), role) if not p.startswith("=")}
@@ -41,14 +43,15 @@ class Mapping:
 
 
 MAPPINGS = [
-    Mapping((("role", "text"),), also=("turn",)),
+    Mapping((("role", "text"),), also=("turn",), renamed=False),
     Mapping((("role", "content"),), each="messages"),
     Mapping((("from", "value"),), each="conversations"),
-    Mapping((("=user", "prompt"), ("=assistant", "completion"))),
-    Mapping((("=user", "prompt"), ("=assistant", "response"))),
-    Mapping((("=user", "instruction"), ("=assistant", "output"))),
-    Mapping((("=user", "instruction+input"), ("=assistant", "output"))),
-    Mapping((("=user", "question"), ("=assistant", "answer"))),
+    *[
+        Mapping((*system, ("=user", asked), ("=assistant", answer)))
+        for system in ((), (("=system", "system"),))
+        for asked in ("prompt", "instruction", "instruction+input", "question")
+        for answer in ("completion", "response", "output", "answer")
+    ],
 ]
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -75,7 +78,9 @@ def _turns(record: dict, mapping: Mapping) -> Iterator[tuple[str, str]]:
     for item in (record.get(mapping.each) or []) if mapping.each else [record]:
         for role, text in mapping.turns:
             name = role[1:] if role.startswith("=") else text_of(item.get(role))
-            yield ROLES.get(name, name), "\n".join(x for x in (text_of(item.get(p)) for p in text.split("+")) if x)
+            said = "\n".join(x for x in (text_of(item.get(p)) for p in text.split("+")) if x)
+            if said or role != "=system":  # an empty system field is no turn
+                yield ROLES.get(name, name) if mapping.renamed else name, said
 
 
 def canonical_turns(records: DataFrame, mappings: list[Mapping] = MAPPINGS) -> DataFrame:

@@ -81,9 +81,10 @@ class LicenseAutomaton:
         self.link, self.length = [-1], [0]
         ends: dict[int, set] = defaultdict(set)
         self.phrases: dict[int, list[tuple[int, str]]] = defaultdict(list)
-        self.sizes, pairs, closing = [], set(), []
+        self.lines, self.sizes, pairs, closing = [], [], set(), []
         for k in range(len(texts)):
             line = ids[words.first[k] : words.first[k + 1]].tolist()
+            self.lines.append(line)
             self.sizes.append(len(line))
             pairs.update(zip(line, line[1:]))
             last = 0
@@ -101,6 +102,7 @@ class LicenseAutomaton:
             for word in line:
                 state = self.next[state][word]
             self.phrases[state].append((len(line), label))
+        self.least = min([self.MIN_RUN, *self.sizes[: len(templates)]])
         self.pairs = np.array(sorted(a * len(self.known) + b for a, b in pairs))
 
     def _extend(self, last: int, word: int) -> int:
@@ -159,34 +161,41 @@ class LicenseAutomaton:
             yield state, length
 
     def scan(self, first: int, line: list[int]) -> tuple[list, list]:
-        """Phrases, and runs as (template, place in it, start, length)."""
+        """Phrases, and runs as (template, place in it, start, length). A run goes as
+        far as text and template agree, whatever other templates hold."""
         phrases, runs = [], []
-        steps = list(self.statistics(line))
-        for at, (state, length) in enumerate(steps, 1):
-            if at == len(steps) or steps[at][1] <= length:  # no longer run contains this one
-                for template, end in self.ends.get(state, ()):
-                    if length >= min(self.MIN_RUN, self.sizes[template]):
-                        runs.append((template, end - length, first + at - length, length))
+        for at, (state, length) in enumerate(self.statistics(line), 1):
+            following = line[at : at + 1]
+            seen = set()
             while state > 0:
+                for template, end in self.ends.get(state, ()) if length >= self.least else ():
+                    if (template, end) not in seen and length >= min(self.MIN_RUN, self.sizes[template]):
+                        seen.add((template, end))
+                        if not following or self.lines[template][end : end + 1] != following:
+                            runs.append((template, end - length, first + at - length, length))
                 for size, label in self.phrases.get(state, ()):
                     if size <= length:
                         phrases.append((first + at - size, first + at, label))
-                state = self.link[state]
+                state = self.link[state]  # the next shorter runs that end here
+                length = self.length[state]
         return phrases, runs
 
     def chains(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, str, float]]:
         """Join runs that follow each other both in the text and in a template,
         and keep chains that cover enough of it. Where two chains overlap, the
         one covering more words stays."""
+        begun: list[list[int]] = []
         open_: dict[int, list[list[int]]] = defaultdict(list)
         for template, place, start, length in sorted(runs, key=lambda r: (r[2], -r[3], r[0], r[1])):
-            for chain in reversed(open_[template][-8:]):
-                if place >= chain[1] and 0 <= start - chain[3] <= self.MAX_GAP:
+            near = open_[template] = [c for c in open_[template] if start - c[3] <= self.MAX_GAP]
+            for chain in reversed(near):
+                if place >= chain[1] and start >= chain[3]:
                     chain[1], chain[3], chain[4] = place + length, start + length, chain[4] + length
                     break
             else:
-                open_[template].append([template, place + length, start, start + length, length])
-        full = [c for chains in open_.values() for c in chains if c[4] >= self.MIN_COVER * self.sizes[c[0]]]
+                near.append([template, place + length, start, start + length, length])
+                begun.append(near[-1])
+        full = [c for c in begun if c[4] >= self.MIN_COVER * self.sizes[c[0]]]
         kept: list[list[int]] = []
         for c in sorted(full, key=lambda c: (-c[4], c[2], c[0])):
             if all(c[3] <= k[2] or c[2] >= k[3] for k in kept):

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shopstar.llm import decontaminate, licenses, queries, repetition
+from shopstar.llm.words import ALPHANUMERIC, split_words
 
 ODD = [None, "", "   \n\t", "one", "é" * 3000, "x " * 3000, "a b\r\nc\x0bd\x0ce", "İstanbul ſ K", "  word"]
 
@@ -110,8 +112,6 @@ def test_license_phrases(documents):
 def test_matching_statistics_are_the_longest_template_runs():
     lines = ["a b c a b d", "b c b c a", "c a a b"]
     automaton = licenses.LicenseAutomaton([(str(k), line) for k, line in enumerate(lines)], {"a b": "x"})
-    import pyarrow as pa
-
     from shopstar.llm import words as w
 
     number = {word: int(automaton.known.searchsorted(w.split_words(pa.array([word], pa.large_string()), w.ALPHANUMERIC).hash[0])) for word in "abcd"}
@@ -122,6 +122,31 @@ def test_matching_statistics_are_the_longest_template_runs():
         assert length == max(n for n in range(at + 1) if n == 0 or tuple(text[at - n : at]) in inside)
 
 
+def test_template_runs_match_every_pair_of_places():
+    pick = random.Random(9)
+    for _ in range(300):
+        lines = [[pick.choice("abc") for _ in range(pick.randint(1, 12))] for _ in range(4)]
+        text = [pick.choice("abc") for _ in range(5)] + pick.choice(lines) + pick.choice(lines)
+        automaton = licenses.LicenseAutomaton([(str(k), " ".join(line)) for k, line in enumerate(lines)], {})
+        words = split_words(pa.array([" ".join(text)], pa.large_string()), ALPHANUMERIC)
+        found = sorted(run for first, line in automaton.runs(words) for run in automaton.scan(first, line)[1])
+        expected = []
+        for k, line in enumerate(lines):
+            for i in range(len(line)):
+                for j in range(len(text)):
+                    if line[i] == text[j] and (not i or not j or line[i - 1] != text[j - 1]):
+                        n = next((n for n in range(len(text)) if line[i + n : i + n + 1] != text[j + n : j + n + 1] or i + n == len(line)), 0)
+                        if n >= max(2, min(automaton.MIN_RUN, len(line))):
+                            expected.append((k, i, j, n))
+        assert [run for run in found if run[3] > 1] == sorted(expected)
+
+
+def test_a_quoted_template_is_found_beside_others(documents):
+    templates = [("short", "one two three four five six"), ("long", "zero two three four five six seven eight nine ten eleven twelve")]
+    (row,) = licenses.scan_licenses(documents(["see one two three four five six seven eight"]), templates, {}).collect()
+    assert [(s.label, s.start, s.end, s.cover) for s in row.spans] == [("short", 1, 7, 1.0)]
+
+
 def test_quoted_license_is_one_span(documents):
     grant = dict(licenses.TEMPLATES[:1])["mit"]
     edited = grant.replace("including without limitation", "including, but not limited to,").replace("sublicense", "lease")
