@@ -530,6 +530,26 @@ SELECT a.m AS first_month, b.m AS last_month, count(DISTINCT customer_id) AS tot
        sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value, avg(order_rating) AS avg_rating
 FROM months a JOIN months b ON a.m <= b.m JOIN sales s ON s.order_date >= a.m AND s.order_date < b.m + INTERVAL 1 MONTH
 GROUP BY 1, 2"""
+PRODUCT_PAIRS_SQL = _SALES + """,
+bought AS (SELECT DISTINCT customer_id, product_name FROM sales),
+buyers AS (SELECT product_name, count(*) AS n FROM bought GROUP BY 1)
+SELECT a.product_name AS product_a, b.product_name AS product_b, any_value(x.n) AS buyers_a, any_value(y.n) AS buyers_b,
+       count(*) AS buyers_both, count(*) * (SELECT count(DISTINCT customer_id) FROM sales) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_name < b.product_name
+JOIN buyers x ON x.product_name = a.product_name JOIN buyers y ON y.product_name = b.product_name
+GROUP BY 1, 2"""
+REPORT_HISTORY_SQL = _ALL + f""",
+days AS (SELECT CAST(unnest(generate_series({_YEAR_START}, {_AS_OF}, INTERVAL 1 DAY)) AS DATE) AS report_date),
+landed AS (SELECT DISTINCT *, CAST(timezone('UTC', ingested_at) AS DATE) AS day FROM clean_orders),
+known AS (SELECT customer_id, min(CAST(timezone('UTC', ingested_at) AS DATE)) AS day FROM clean_customers GROUP BY 1),
+latest AS (SELECT d.report_date, l.* FROM days d JOIN landed l ON l.day <= d.report_date
+           QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY d.report_date, order_id)),
+sold AS (SELECT l.*, l.quantity * p.sales_price AS amount FROM latest l
+         JOIN known k ON k.customer_id = l.customer_id AND k.day <= l.report_date JOIN clean_products p ON p.product_id = l.product_id
+         WHERE l.order_date BETWEEN {_YEAR_START} AND l.report_date)
+SELECT d.report_date, count(DISTINCT customer_id) AS total_customers, count(DISTINCT order_id) AS total_orders,
+       sum(amount) AS total_revenue, avg(order_rating) AS avg_rating, count(DISTINCT product_id) AS unique_products
+FROM days d LEFT JOIN sold s USING (report_date) GROUP BY 1"""
 DASHBOARD_CUBE_SQL = _SALES + """
 SELECT s.order_year, c.customer_tier, c.city, count(DISTINCT s.customer_id) AS total_customers,
        count(DISTINCT s.order_id) AS total_orders, sum(s.total_amount) AS total_revenue,

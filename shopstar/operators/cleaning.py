@@ -24,6 +24,7 @@ from shopstar.functions import (
     round_half_even,
     strip_space,
 )
+from shopstar.operators.medians import exact_medians, fill_values
 
 
 class MissingColumnsError(ValueError):
@@ -149,17 +150,14 @@ def impute_median(
 ) -> DataFrame:
     """Fill each column's nulls with that column's median over all rows.
 
-    ``exact`` uses Spark's exact, interpolating ``median`` (the mean of the two
-    middle values for an even count). Its buffer holds one count per distinct
-    value, merged in a single task, which suits prices and stock levels. For
-    columns with very many distinct values pass ``exact=False``: the fill is
-    then ``percentile_approx``, a value present in the column whose rank is
+    ``exact`` finds the median in a few counting passes that run at once (see
+    ``medians``). With ``exact=False`` the fill is ``percentile_approx``, found in
+    one pass with the fill itself: a value present in the column whose rank is
     within ``1/accuracy`` of the median rank. A column with no values stays null.
     """
     if exact:
-        stats = [F.median(F.col(c)).alias(c) for c in columns]
-    else:
-        stats = [F.percentile_approx(F.col(c), 0.5, accuracy).cast("double").alias(c) for c in columns]
+        return fill_values(df, exact_medians(df, columns))
+    stats = [F.percentile_approx(F.col(c), 0.5, accuracy).cast("double").alias(c) for c in columns]
     medians = df.agg(F.struct(*stats).alias("m")).scalar()
     return df.withColumn("_medians", medians).withColumns(
         {c: F.coalesce(F.col(c), F.col("_medians")[c]) for c in columns}

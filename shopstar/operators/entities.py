@@ -27,6 +27,7 @@ from shopstar.functions import (
 from shopstar.operators.cleaning import (
     date_parts,
     flag_value,
+    impute_median,
     normalize_headers,
     profit_margin,
     rating_statistics,
@@ -217,8 +218,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         F.coalesce(finish_clean_string(F.col("_gluten")), F.lit(rules.GLUTEN_FREE_FILL)).alias("gluten_free"),
         *[read_double(F.col(f"_{c}"), cleaned=True).alias(c) for c in numbers],
     )
-    medians = read.agg(*[F.median(c).alias(c) for c in numbers]).first()
-    filled = read.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in numbers})
+    filled = impute_median(read, numbers)
     out = filled.select(
         "product_id",
         "product_name",

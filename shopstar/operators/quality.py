@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions import null_if_missing, parse_mixed_date, read_decimal, strip_space
@@ -93,18 +93,23 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def order_stage_counts(orders: DataFrame, window: LoadWindow) -> DataFrame:
-    """Cleaned orders, those of the load year, and those of the load year not
-    after the as-of date, counted in one aggregate pass."""
+def order_stages(window: LoadWindow) -> list[Column]:
+    """Counts of cleaned orders, those of the load year, and those of the load year
+    not after the as-of date."""
     d = F.col("order_date")
     in_year = d.between(F.lit(dt.date(window.year, 1, 1)), F.lit(dt.date(window.year, 12, 31)))
     not_future = in_year & (d <= F.lit(dt.date.fromisoformat(window.as_of)))
-    wide = orders.agg(
+    return [
         F.count(F.lit(1)).cast("bigint").alias("clean_orders"),
         F.count_if(in_year).cast("bigint").alias("orders_in_year"),
         F.count_if(not_future).cast("bigint").alias("orders_not_future"),
-    )
-    return wide.unpivot([], ["clean_orders", "orders_in_year", "orders_not_future"], "stage", "row_count")
+    ]
+
+
+def order_stage_counts(orders: DataFrame, window: LoadWindow) -> DataFrame:
+    """One row for each of ``order_stages``, counted in one aggregate pass."""
+    wide = orders.agg(*order_stages(window))
+    return wide.unpivot([], wide.columns, "stage", "row_count")
 
 
 def future_date_audit(orders: DataFrame, window: LoadWindow, sample: int = 5) -> DataFrame:

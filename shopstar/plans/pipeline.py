@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.operators import analytics
@@ -25,13 +25,14 @@ from shopstar.operators.entities import (
     clean_orders,
     clean_products,
 )
-from shopstar.operators.quality import order_stage_counts, primary_key_check, stage_counts
+from shopstar.operators.quality import order_stages, primary_key_check, stage_counts
 from shopstar.operators.star import build_dimensions, build_fact, dim_date, filter_dates
 from shopstar.rules import LoadWindow
 from shopstar.sources import schemas
 from shopstar.sources.landing import landed_between
 from shopstar.sources.releases import Releases
 from shopstar.sources.warehouse import (
+    WriteCounts,
     create_empty_table,
     overwrite_table,
     read_table,
@@ -43,9 +44,15 @@ PROCESSED_TABLES = ("customers", "products", "orders")
 STAR_ORDER = ("dim_date", "dim_customer", "dim_product", "fact_orders")
 
 
-def clean_all(raw: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
+def row_count(name: str) -> Column:
+    return F.count(F.lit(1)).cast("bigint").alias(name)
+
+
+def clean_all(raw: Mapping[str, DataFrame], folder: str, counts: WriteCounts | None = None,
+              window: LoadWindow = LoadWindow()) -> dict[str, str]:
     """Clean customers, products and orders and overwrite one processed table
-    each under ``folder``; returns the written paths. Fails, writing nothing,
+    each under ``folder``; returns the written paths. ``counts`` notes the rows of
+    each, and how many orders the load ``window`` keeps. Fails, writing nothing,
     when the order export is unusable: the order cleaner checks its columns
     and date coverage while the plan is built, before the first write."""
     orders = clean_orders(raw["orders"], gate=True)  # raises here, before any write
@@ -54,6 +61,9 @@ def clean_all(raw: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
         "products": clean_products(raw["products"]),
         "orders": orders,
     }
+    if counts:
+        figures = {name: [row_count(f"clean_{name}")] for name in PROCESSED_TABLES} | {"orders": order_stages(window)}
+        cleaned = {name: counts.watch(rows, *figures[name]) for name, rows in cleaned.items()}
     paths = {}
     for name in PROCESSED_TABLES:
         path = f"{folder}/processed/{name}"
@@ -129,7 +139,8 @@ def check_unique_keys(frames: Mapping[str, DataFrame]) -> None:
 
 
 def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
-              window: LoadWindow, load_ts: dt.datetime | None = None, strict_keys: bool = False) -> dict[str, str]:
+              window: LoadWindow, load_ts: dt.datetime | None = None, strict_keys: bool = False,
+              counts: WriteCounts | None = None) -> dict[str, str]:
     """Write the four star tables, the fact partitioned by year and month, and
     publish them together as the release of the as-of date. Returns their paths.
 
@@ -138,7 +149,7 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: Da
 
     Repeated dimension keys multiply facts, as an inner join does. With
     ``strict_keys`` the load instead fails before any table is written when
-    a customer or product key is null or repeated.
+    a customer or product key is null or repeated. ``counts`` notes the fact's rows.
     """
     stamp = load_ts or default_load_ts(window)
     frames = star_dataframes(spark, cleaned, aliases, window)
@@ -150,7 +161,8 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], aliases: Da
     for table in STAR_ORDER:
         stamped = star_table_rows(frames[table], table, stamp) if table != "dim_date" else frames[table]
         if table == "fact_orders":
-            write_partitioned_sorted(stamped, paths[table], ["order_year", "order_month"], ["order_date", "customer_id", "product_id"])
+            watch = (lambda rows: counts.watch(rows, row_count("fact"))) if counts else (lambda rows: rows)
+            write_partitioned_sorted(stamped, paths[table], ["order_year", "order_month"], ["order_date", "customer_id", "product_id"], watch)
         else:
             overwrite_table(stamped, paths[table])
     releases.publish(window.as_of, run, paths)
@@ -211,23 +223,22 @@ def processed_totals(spark: SparkSession, paths: Mapping[str, str], prefix: str
     return out
 
 
-def run_funnel(spark: SparkSession, raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], fact_path: str,
-               window: LoadWindow) -> DataFrame:
-    """Rows after each stage of a run, counted from its written tables."""
-    stages = {f"raw_{name}": raw[name] for name in PROCESSED_TABLES}
-    stages |= {f"clean_{name}": cleaned[name] for name in ("customers", "products")}
-    stages["fact"] = spark.read.schema(schemas.STAR_TABLES["fact_orders"]).parquet(fact_path)
-    return stage_counts(stages).unionByName(order_stage_counts(cleaned["orders"], window))
+def run_funnel(spark: SparkSession, raw: Mapping[str, DataFrame], counts: WriteCounts) -> DataFrame:
+    """Rows after each stage of a run, as noted while its tables were written. Of the
+    raw exports only the row counts in the file footers are read."""
+    written = spark.createDataFrame(list(counts.figures().items()), "stage string, row_count bigint")
+    return stage_counts({f"raw_{name}": raw[name] for name in PROCESSED_TABLES}).unionByName(written)
 
 
 def full_etl_run(spark: SparkSession, raw: Mapping[str, DataFrame], aliases: DataFrame, folder: str,
                  window: LoadWindow, load_ts: dt.datetime | None = None) -> DataFrame:
     """Raw exports to processed layer to star; per-table control totals. The rows
     left after each stage are stored as ``row_funnel`` beside the tables."""
-    processed = clean_all(raw, folder)
+    counts = WriteCounts()
+    processed = clean_all(raw, folder, counts, window)
     cleaned = read_processed(spark, processed)
-    star = load_star(spark, cleaned, aliases, folder, window, load_ts)
-    overwrite_table(run_funnel(spark, raw, cleaned, star["fact_orders"], window), f"{folder}/row_funnel")
+    star = load_star(spark, cleaned, aliases, folder, window, load_ts, counts=counts)
+    overwrite_table(run_funnel(spark, raw, counts), f"{folder}/row_funnel")
     totals = processed_totals(spark, processed, prefix="processed_").withColumn(
         "amount_sum", F.lit(None).cast("double"))
     return totals.unionByName(star_totals(spark, star))

@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,6 +82,24 @@ def spread_scan(df: DataFrame, min_bytes_per_task: int = SPREAD_MIN_BYTES_PER_TA
     return df.repartition(int(target)) if target > splits else df
 
 
+class WriteCounts:
+    """Figures about rows, taken while tables are written, so that no table is read
+    again to be counted. The last step before a write counts, which a lost executor
+    cannot make count twice."""
+
+    def __init__(self) -> None:
+        self._writes: list[Observation] = []
+
+    def watch(self, df: DataFrame, *figures: Column) -> DataFrame:
+        """``df`` with the named aggregates noted when it is written."""
+        self._writes.append(Observation())
+        return df.observe(self._writes[-1], *figures)
+
+    def figures(self) -> dict[str, int]:
+        """All figures by name, once the watched tables are written."""
+        return {name: value for write in self._writes for name, value in write.get.items()}
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -106,32 +126,71 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_partitioned_sorted(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]) -> None:
+def write_partitioned_sorted(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
+                             watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Write ``df`` partitioned by ``partition_cols`` with rows in each file
-    ordered by ``sort_cols``.
+    ordered by ``sort_cols``. ``watch`` gets the rows as they are written.
 
     Rows are range-partitioned on the partition and sort columns, so a busy
     month is spread over several tasks instead of one, and each task's files
     hold a contiguous, sorted key range.
     """
     keys = [*partition_cols, *sort_cols]
-    (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    watch(placed).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+
+
+def write_clustered(df: DataFrame, path: str, ranged: str, looked_up: Sequence[str], bits: int = 6,
+                    row_group_bytes: int = 32 << 20, at_most: int | None = None) -> None:
+    """Write ``df`` so that a lookup by any one of several columns reads few files.
+
+    ``ranged`` is a date column, asked for by ranges; the columns ``looked_up`` are
+    asked for by single values. Each column's values are dealt into ``2 ** bits``
+    cells, and rows are stored along a Z-curve through the cells of all columns, so
+    every stretch of the table holds few cells of each. Bloom filters then tell a
+    reader which row groups cannot hold a key. A value that fills a third of all
+    rows still spreads over the cells of the other columns.
+
+    ``at_most`` bounds the number of files.
+    """
+    days = F.unix_date(ranged)
+    # equally full cells of days: at most 2 ** bits - 1 bounds come to the driver
+    cuts = df.agg(F.percentile_approx(days, [k / 2**bits for k in range(1, 2**bits)], 1000)).first()[0] or []
+    cells = [F.coalesce(F.size(F.filter(F.lit(cuts).cast("array<int>"), lambda cut: cut < days)), F.lit(0))]
+    cells += [F.pmod(F.xxhash64(column), F.lit(2**bits)).cast("int") for column in looked_up]
+    bit = lambda cell, k: F.shiftright(cell, k).bitwiseAND(F.lit(1)).cast("long")
+    curve = reduce(Column.__add__, [F.shiftleft(bit(cell, k), k * len(cells) + at) for k in range(bits) for at, cell in enumerate(cells)])
+    keys = ["_curve", ranged, *looked_up]
+    rows = df.withColumn("_curve", curve)
+    placed = rows.repartitionByRange(at_most, *keys) if at_most else rows.repartitionByRange(*keys)
+    writer = placed.sortWithinPartitions(*keys).drop("_curve").write.mode("overwrite").option("parquet.block.size", row_group_bytes)
+    for column in looked_up:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+    writer.parquet(path)
+
+
+def files_per_value(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column of a stored table, its distinct values, the files of the
+    table, and in how many of them a value stands on average and at most."""
+    files = table.select(F.col("_metadata.file_path")).distinct().count()
+    parts = []
+    for column in columns:
+        places = table.select(F.col(column).alias("value"), F.col("_metadata.file_path").alias("file")).distinct()
+        each = places.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(each.agg(
+            F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("distinct_values"), F.lit(files).cast("bigint").alias("files"),
+            F.avg("n").alias("mean_files"), F.max("n").alias("most_files")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_dated_rows(df: DataFrame, path: str) -> None:
+    """Store each row in the date-partitioned archive under its ``report_date``,
+    replacing the dates that ``df`` has; other dates stay untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path)
 
 
 def write_dated_snapshot(df: DataFrame, path: str, report_date: str | dt.date) -> None:
     """Store ``df`` under ``report_date`` in a date-partitioned archive,
     replacing that date's partition only; other dates stay untouched."""
     day = report_date if isinstance(report_date, dt.date) else dt.date.fromisoformat(report_date)
-    (
-        df.withColumn("report_date", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
+    write_dated_rows(df.withColumn("report_date", F.lit(day)), path)
