@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,7 +64,9 @@ def repeat_buyer_scores(sales: DataFrame, score_dates: Sequence[str], as_of: str
             learner = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4)
             model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner]).fit(lesson)
             model.write().save(f"{folder}/models/{name}")
-            scored = model.transform(asked).withColumn("score", vector_to_array("probability")[1])
+            # a fitted model also holds its training table, which cannot always be sent to executors
+            stored = PipelineModel.load(f"{folder}/models/{name}")
+            scored = stored.transform(asked).withColumn("score", vector_to_array("probability")[1])
         parts.append(scored.select("score_date", "customer_id", "score"))
     days = F.datediff("order_date", "score_date")
     later = sales.select("customer_id", "order_date", F.explode(F.lit([dt.date.fromisoformat(d) for d in score_dates])).alias("score_date"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from shopstar.operators.cleaning import null_missing_tokens
 from shopstar.sources import schemas
-from shopstar.sources.warehouse import spread_scan
+from shopstar.sources.warehouse import path_exists, spread_scan
 
 RAW_TABLES: dict[str, StructType] = {
     "customers": schemas.RAW_CUSTOMERS,
@@ -39,17 +39,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
-    return fs.exists(hpath)
-
-
 def read_landed(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one landed table; fail if it is absent rather than yield no rows.
 
@@ -59,7 +48,7 @@ def read_landed(spark: SparkSession, folder: str, name: str, schema: StructType
     row group, one unsplittable file) is spread first (``spread_scan``).
     """
     path = table_path(folder, name)
-    if not _exists(spark, path) and not os.path.exists(path):
+    if not path_exists(spark, path) and not os.path.exists(path):
         raise MissingInputError(f"landed table not found: {path}")
     df = spread_scan(spark.read.parquet(path))
     if schema is None:

@@ -16,11 +16,10 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.sources.warehouse import overwrite_table
+from shopstar.sources.warehouse import overwrite_table, path_exists
 
 RECORD = "release string, number long, run string, tables map<string,string>"
 
@@ -53,12 +52,9 @@ class Releases:
 
     def _latest(self) -> list:
         """The valid record of each release, by name."""
-        try:
-            records = self.spark.read.schema(RECORD).json(f"{self.folder}/releases")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not path_exists(self.spark, f"{self.folder}/releases"):
             return []
+        records = self.spark.read.schema(RECORD).json(f"{self.folder}/releases")
         order = F.struct("number", "run")  # runs that end together are ordered alike for all readers
         newest = records.groupBy("release").agg(F.max_by(F.struct("number", "tables"), order).alias("record"))
         return newest.select("release", "record.*").orderBy("release").collect()

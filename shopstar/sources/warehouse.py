@@ -47,6 +47,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shopstar/{label}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 # Below this much stored input per task, spreading a scan is not worth a shuffle.
 SPREAD_MIN_BYTES_PER_TASK = 256 << 10
 

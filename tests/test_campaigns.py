@@ -10,6 +10,7 @@ from shopstar.jobs import sales as jobs
 from shopstar.operators.campaigns import repeat_buyer_scores, score_error
 from shopstar.operators.history import report_history
 from shopstar.rules import LoadWindow
+from shopstar.sources.warehouse import WriteCounts
 
 UTC = dt.timezone.utc
 
@@ -23,6 +24,14 @@ def test_scores_beat_the_overall_share(spark, data_dir):
     assert scores.groupBy("score_date", "customer_id").count().where("count > 1").isEmpty()
 
 
+def test_scores_in_a_session_that_counted_writes(spark, scratch):
+    counts = WriteCounts()
+    counts.watch(spark.range(5), F.count(F.lit(1)).alias("n")).write.parquet(f"{scratch}/counted")
+    assert counts.figures() == {"n": 5}
+    rows = spark.range(300).select((F.col("id") % 40).alias("customer_id"), F.date_sub(F.lit(dt.date(2026, 8, 16)), (F.col("id") % 200).cast("int")).alias("order_date"))
+    assert repeat_buyer_scores(rows, ["2026-08-16"], "2026-09-15", scratch).checkpoint().count() == 40
+
+
 def test_later_sales_do_not_change_scores(spark, scratch):
     day = F.date_sub(F.lit(dt.date(2026, 8, 16)), ((F.col("id") * 37) % 400).cast("int"))
     past = spark.range(600).select((F.col("id") % 70).alias("customer_id"), day.alias("order_date"))
