@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from shopstar.operators import sales
+from shopstar.operators import analytics, quality, sales
+from shopstar.operators.star import dim_date
+
+START, END = "2026-01-01", "2026-09-15"
 
 
 def made_up_sales(spark):
@@ -21,6 +25,18 @@ def tiers(spark):
                                  F.concat(F.lit("City "), F.col("id") % 2).alias("city"))
 
 
+REPORTS = {
+    "kpi_summary": lambda s, f: analytics.kpi_summary(f, START, END),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_ids_are_dealt_out_before_they_are_counted(spark, name):
+    report = REPORTS[name](spark, made_up_sales(spark))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_cube_counts_each_id_once_without_repeating_the_sales(spark):
     """Orders of the made-up sales stand in several tiers and cities."""
     fact, filters = made_up_sales(spark), ["order_year", "customer_tier", "city"]
