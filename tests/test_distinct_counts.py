@@ -27,6 +27,7 @@ def tiers(spark):
 
 REPORTS = {
     "kpi_summary": lambda s, f: analytics.kpi_summary(f, START, END),
+    "report_summary": lambda s, f: analytics.report_summary(f),
 }
 
 
@@ -37,6 +38,14 @@ def test_ids_are_dealt_out_before_they_are_counted(spark, name):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_headline_figures(spark):
+    fact = made_up_sales(spark)
+    assert tuple(analytics.kpi_summary(fact, START, END).first()) == (7, 100, 450.0, 1.5, 3.0)
+    assert tuple(analytics.report_summary(fact).first()) == (7, 100, 450.0, 3.0, 5)
+    assert tuple(analytics.kpi_summary(fact.limit(0), START, END).first()) == (0, 0, 0.0, 0.0, 0.0)
+    assert tuple(analytics.report_summary(fact.limit(0)).first()) == (0, 0, None, None, 0)
+
+
 def test_cube_counts_each_id_once_without_repeating_the_sales(spark):
     """Orders of the made-up sales stand in several tiers and cities."""
     fact, filters = made_up_sales(spark), ["order_year", "customer_tier", "city"]
