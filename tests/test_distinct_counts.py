@@ -28,6 +28,7 @@ def tiers(spark):
 REPORTS = {
     "kpi_summary": lambda s, f: analytics.kpi_summary(f, START, END),
     "report_summary": lambda s, f: analytics.report_summary(f),
+    "tier_report": lambda s, f: analytics.tier_report(f, tiers(s)),
 }
 
 
@@ -46,6 +47,11 @@ def test_headline_figures(spark):
     assert tuple(analytics.report_summary(fact.limit(0)).first()) == (0, 0, None, None, 0)
 
 
+def test_tiers_count_each_id_once(spark):
+    found = [tuple(r)[:3] for r in analytics.tier_report(made_up_sales(spark), tiers(spark)).collect()]
+    assert found == [("Bronze", 4, 100), ("Gold", 3, 100)]
+
+
 def test_cube_counts_each_id_once_without_repeating_the_sales(spark):
     """Orders of the made-up sales stand in several tiers and cities."""
     fact, filters = made_up_sales(spark), ["order_year", "customer_tier", "city"]
