@@ -28,6 +28,7 @@ def tiers(spark):
 REPORTS = {
     "kpi_summary": lambda s, f: analytics.kpi_summary(f, START, END),
     "report_summary": lambda s, f: analytics.report_summary(f),
+    "recent_months": lambda s, f: analytics.recent_months(f),
     "tier_report": lambda s, f: analytics.tier_report(f, tiers(s)),
 }
 
