@@ -30,6 +30,7 @@ REPORTS = {
     "report_summary": lambda s, f: analytics.report_summary(f),
     "recent_months": lambda s, f: analytics.recent_months(f),
     "monthly_trend": lambda s, f: analytics.monthly_trend(f, START, END),
+    "weekday_sales": lambda s, f: analytics.weekday_sales(f, dim_date(s, START, END)),
     "tier_report": lambda s, f: analytics.tier_report(f, tiers(s)),
     "revenue_restatement": lambda s, f: sales.revenue_restatement(
         f, tiers(s), s.createDataFrame([("P1", 2.0)], "product_id string, sales_price double"), 2026, END),
