@@ -24,7 +24,7 @@ from shopstar.operators.cleaning import (
 from shopstar.operators.entities import incomplete_condition, typed_orders
 from shopstar.operators.star import filter_year, load_window
 from shopstar.rules import LoadWindow, RATING_HIGH, RATING_LOW
-from shopstar.sources.warehouse import materialize
+from shopstar.sources.warehouse import deal_out, materialize
 
 
 def date_parse_coverage(raw_orders: DataFrame, column: str = "order_date", gate: bool = True) -> DataFrame:
@@ -134,17 +134,17 @@ def load_totals(fact: DataFrame) -> DataFrame:
 def primary_key_check(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Null or repeated key values of each (table, key); unique keys give no rows.
 
-    Counting is an ordinary grouped aggregation with map-side partial counts,
-    so a key repeated in a third of the rows costs no more than any other.
+    Only the keys are dealt out to be counted, so every task holds a bounded share
+    of them, and a key repeated in a third of the rows takes little room.
     """
     parts = []
     for name, (df, key) in tables.items():
         k = F.col(key)
         text = F.date_format(k, "yyyy-MM-dd") if dict(df.dtypes)[key] == "date" else k.cast("string")
-        counted = df.groupBy(text.alias("key_value")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        counted = deal_out(df.select(key), key).groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         parts.append(
-            counted.filter(F.col("key_value").isNull() | (F.col("row_count") > 1)).select(
-                F.lit(name).alias("table_name"), "key_value", "row_count"
+            counted.filter(k.isNull() | (F.col("row_count") > 1)).select(
+                F.lit(name).alias("table_name"), text.alias("key_value"), "row_count"
             )
         )
     out = parts[0]
