@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.operators.analytics import money_sum
+from shopstar.sources.warehouse import deal_out
 
 ITEM = ["mart_name", "item"]
 
@@ -22,21 +23,23 @@ def with_tier(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def by_item(sales: DataFrame) -> DataFrame:
-    """Each sale once for every mart."""
+    """Each signed sale once for every mart."""
     items = {"kpi_summary": F.lit("all"), "monthly_trend": F.date_format("order_date", "yyyy-MM"), "tier_analysis": F.col("customer_tier")}
     if "product_name" in sales.columns:
         items["top_products"] = F.col("product_name")
     each = F.inline(F.array(*[F.struct(F.lit(name).alias("mart_name"), item.alias("item")) for name, item in items.items()]))
-    return sales.select("order_id", "customer_id", "total_amount", each)
+    return sales.select("order_id", "customer_id", "total_amount", "sign", each)
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What to add to stored marts when ``after`` takes the place of ``before``:
     sales per customer and item, and orders and revenue per item. Both tables
-    hold all sales of the orders that they name."""
-    rows = by_item(before).withColumn("sign", F.lit(-1)).unionByName(by_item(after).withColumn("sign", F.lit(1)))
-    buyers = rows.groupBy("customer_id", *ITEM).agg(F.sum("sign").alias("sales"))
-    orders = rows.groupBy("order_id", *ITEM).agg(
+    hold all sales of the orders that they name.
+
+    Sales are dealt out by order before they are repeated for every mart."""
+    rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    buyers = by_item(rows).groupBy("customer_id", *ITEM).agg(F.sum("sign").alias("sales"))
+    orders = by_item(deal_out(rows, "order_id")).groupBy("order_id", *ITEM).agg(
         (F.max(F.greatest("sign", F.lit(0))) + F.min(F.least("sign", F.lit(0)))).alias("orders"), money_sum(F.col("total_amount") * F.col("sign")).alias("revenue")
     )
     totals = orders.groupBy(*ITEM).agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -24,14 +24,37 @@ from shopstar.sources.warehouse import materialize
 
 RANGE = "key_range"
 STATE = "state"
+PART = "key_part"
 #: Files of a range.
 FILES = 8
+#: Most of what a run writes is copied from the last one: worth a denser format.
+CODEC = "zstd"
+#: Ids up to this many are sent to all tasks, so that the tables they are looked up in stay in place.
+SENT_IDS = 1_000_000
+#: Rows from which on an order id is reduced before the orders are dealt out.
+FREQUENT = 100_000
 KEYS = {
     "records": "customer_id", "customers": "customer_id", "tier_history": "customer_id", "orders": "order_id",
     "waiting": "customer_id", "fact": "order_id", "buyers": "customer_id", "marts": None,
 }
 
 
+def few_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ids of ``rows``, ready to be looked up in large tables."""
+    ids = materialize(rows.select(key).distinct())
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
+def only(rows: DataFrame, ids: DataFrame | None, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key, which may be null, is among ``ids``; all if None."""
+    return rows if ids is None else rows.join(ids.toDF("_id"), F.col(key).eqNullSafe(F.col("_id")), how)
+
+
+def without(rows: DataFrame, ids: DataFrame | None, key: str | None) -> DataFrame | None:
+    """The rows whose key is not among ``ids``; nothing to keep if None."""
+    return None if ids is None else only(rows, ids, key, "left_anti")
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """The tables as one run left them. ``paths`` has the folder of each stored
@@ -50,11 +73,13 @@ class StoredTables:
                 found.append(path)
         return self.spark.read.schema(self.schemas[table]).parquet(*found) if found else self.spark.createDataFrame([], self.schemas[table])
 
-    def changes(self, table: str, after: StoredTables, columns: Collection[str]) -> DataFrame:
+    def changes(self, table: str, after: StoredTables, columns: Collection[str], ids: DataFrame | None = None) -> DataFrame:
         """One row with the number of rows added and removed since, comparing only
-        ranges that were written again."""
+        ranges that were written again, and of these only the rows of ``ids``, if
+        given (see ``IncrementalStar.merge``)."""
         other = lambda a, b: {int(name.rpartition("/")[2]) for name, path in a.paths.items() if name.startswith(f"{table}/") and b.paths.get(name) != path}
-        return merge.row_changes(self.read(table, other(self, after)).select(*columns), after.read(table, other(after, self)).select(*columns))
+        rows = lambda a, b: only(a.read(table, other(a, b)), ids, KEYS[table]).select(*columns)
+        return merge.row_changes(rows(self, after), rows(after, self))
 
 
 class IncrementalStar:
@@ -83,51 +108,82 @@ class IncrementalStar:
             paths = {}
         return StoredTables(self.spark, self.schemas, paths)
 
-    def merge(self, customers: DataFrame, orders: DataFrame) -> None:
-        """Merge landed rows into all tables and publish them together."""
+    def merge(self, customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame | None]:
+        """Merge landed rows into all tables and publish them together. Returns the
+        customer and order ids outside which no table changed, by the name of their
+        column; None where every row is new.
+
+        What a table holds of other ids is copied file by file; only the rows of ids
+        that landed are compared, joined and counted again."""
         before = self.stored()
         run, paths = self.releases.new_run(), dict(before.paths)
         now = StoredTables(self.spark, self.schemas, paths)  # sees each table as soon as it is written
-        customers, orders = materialize(customers), materialize(orders)
-
-        touched = self._ranges(customers, "customer_id")
-        write = lambda table, rows, ranges: self._write(run, paths, table, rows, ranges)
-        write("records", merge.customer_records(before.read("records", touched).unionByName(customers.select(*merge.CUSTOMER_STATE_COLUMNS))), touched)
-        records = now.read("records", touched)
-        write("customers", merge.latest_customers(records), touched)
-        write("tier_history", merge.tier_history(records), touched)
-        newcomers = now.read("customers", touched).join(before.read("customers", touched), "customer_id", "left_anti")
-
-        changed = self._ranges(orders, "order_id")
-        write("orders", merge.merge_order_batch(before.read("orders", changed), orders), changed)
-        landed = orders.select("order_id").distinct()
-        current = now.read("orders", changed).join(landed, "order_id", "left_semi").select("order_id", "customer_id")
-        waiting = materialize(before.read("waiting").join(landed, "order_id", "left_anti").select("order_id", "customer_id").union(current))
-        changed |= self._ranges(waiting.join(newcomers, "customer_id", "left_semi"), "order_id")
-        unknown = waiting.distinct().join(now.read("customers"), "customer_id", "left_anti").select("order_id", "customer_id")
-        write("waiting", unknown, self._all_ranges(before, "waiting"))
-        write("fact", self._fact(now.read("orders", changed), now.read("customers")), changed)
+        stage = lambda name, rows: self._stage(run, name, rows)
+        # nothing stored yet: every row is new, and nothing needs to be looked up by id
+        ids_of = lambda rows, key: few_ids(rows, key) if before.paths else None
+
+        def write(table, rows, ids, ranges):
+            self._write(run, paths, table, rows, ranges, without(before.read(table, ranges), ids, KEYS[table]))
+
+        records = stage("landed_records", merge.customer_records(customers))
+        met, touched = ids_of(records, "customer_id"), self._ranges(records, "customer_id")
+        if met is not None:
+            earlier = only(before.read("records", touched), met, "customer_id")
+            records = stage("merged_records", merge.customer_records(earlier.unionByName(records)))
+        write("records", records, met, touched)
+        write("customers", merge.latest_customers(records), met, touched)
+        write("tier_history", merge.tier_history(records), met, touched)
+
+        landed = stage("landed_orders", orders.select(*self.schemas["orders"].names))
+        ids, changed = ids_of(landed, "order_id"), self._ranges(landed, "order_id")
+        write("orders", self._latest(only(before.read("orders", changed), ids, "order_id").unionByName(landed)), ids, changed)
+        buyers = only(now.read("orders", changed), ids, "order_id").select("order_id", "customer_id")
+        if ids is not None:
+            waiting = without(before.read("waiting"), ids, "order_id")
+            newcomers = records.select("customer_id").join(before.read("customers", touched), "customer_id", "left_anti")
+            entering = waiting.join(newcomers, "customer_id", "left_semi").select("order_id")
+            ids, buyers = few_ids(landed.select("order_id").union(entering), "order_id"), waiting.select(*buyers.columns).union(buyers)
+            changed |= self._ranges(ids, "order_id")
+        unknown = buyers.join(now.read("customers").select("customer_id"), "customer_id", "left_anti").select(*buyers.columns).distinct()
+        self._write(run, paths, "waiting", unknown, self._all_ranges(before, "waiting"))
+        write("fact", self._fact(only(now.read("orders", changed), ids, "order_id"), now.read("customers")), ids, changed)
         if self.with_marts:
-            self._update_marts(before, now, touched, changed, write)
+            self._update_marts(before, now, met, ids, write, stage)
         self.releases.publish(STATE, run, paths)
+        return {"customer_id": met, "order_id": ids}
 
-    def _update_marts(self, before: StoredTables, now: StoredTables, touched: set[int], changed: set[int], write) -> None:
-        """Apply the orders that changed, and those of customers whose tier changed.
+    def _update_marts(self, before: StoredTables, now: StoredTables, met: DataFrame | None, ids: DataFrame | None, write, stage) -> None:
+        """Apply the orders ``ids``, and those of customers whose tier changed.
         Only a changed tier needs a pass over the fact, of two columns."""
-        tiers = [state.read("customers", touched).select("customer_id", "customer_tier") for state in (before, now)]
-        moved = materialize(tiers[0].exceptAll(tiers[1]).select("customer_id"))
-        sold = lambda state, ranges: marts.with_tier(state.read("fact", ranges), state.read("customers"))
-        ids = merge.changed_rows(sold(before, changed), sold(now, changed)).select("order_id")
-        if not moved.isEmpty():
-            ids = ids.union(now.read("fact").join(moved, "customer_id", "left_semi").select("order_id"))
-        ids = materialize(ids.distinct())
-        ranges = changed | self._ranges(ids, "order_id")
-        buyers, totals = marts.mart_changes(*[sold(state, ranges).join(ids, "order_id", "left_semi") for state in (before, now)])
-        buyers = materialize(buyers)
+        if ids is not None:
+            tiers = [only(state.read("customers"), met, "customer_id").select("customer_id", "customer_tier") for state in (before, now)]
+            moved = few_ids(tiers[0].exceptAll(tiers[1]), "customer_id")
+            ids = few_ids(ids.union(only(now.read("fact"), moved, "customer_id").select("order_id")), "order_id")
+        ranges = None if ids is None else self._ranges(ids, "order_id")
+        sold = lambda state: marts.with_tier(only(state.read("fact", ranges), ids, "order_id"), state.read("customers"))
+        buyers, totals = marts.mart_changes(sold(before), sold(now))
+        buyers = stage("changed_buyers", buyers)
+        gone = None if ids is None else few_ids(buyers, "customer_id")
         affected = self._ranges(buyers, "customer_id")
-        counted = materialize(marts.merge_buyers(before.read("buyers", affected), buyers))
-        write("buyers", counted.where("sales > 0").select(*self.schemas["buyers"].names), affected)
-        write("marts", marts.merge_marts(before.read("marts"), totals, counted), {0})
+        counted = buyers.withColumn("sales_before", F.lit(0))
+        if gone is not None:
+            counted = stage("merged_buyers", marts.merge_buyers(only(before.read("buyers", affected), gone, "customer_id"), buyers))
+        write("buyers", counted.where("sales > 0").select(*self.schemas["buyers"].names), gone, affected)
+        write("marts", marts.merge_marts(before.read("marts"), totals, counted), None, {0})
+
+    def _latest(self, orders: DataFrame) -> DataFrame:
+        """Each order's rows of its newest landing, exact repeats collapsed, dealt out
+        as they are stored, so that orders are shuffled once. Ids that fill a large
+        part of the table are reduced before that."""
+        found = orders.agg(F.expr("approx_top_k(order_id, 100, 10000)")).first()[0] or []
+        frequent = [item["item"] for item in found if item["item"] is not None and item["count"] > FREQUENT]
+        usual = orders
+        if frequent:
+            often = F.col("order_id").isin(frequent)
+            usual = orders.where(~often).unionByName(merge.latest_order_versions(orders.where(often)))
+        placed = self._placed(usual, "order_id")
+        newest = F.max("ingested_at").over(Window.partitionBy(RANGE, PART, "order_id"))
+        return placed.withColumn("_newest", newest).where("ingested_at = _newest").drop("_newest").dropDuplicates().sortWithinPartitions(RANGE, "order_id")
 
     def _fact(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         names = [c for c in ("product_name",) if c in self.products.columns]
@@ -143,13 +199,29 @@ class IncrementalStar:
     def _all_ranges(self, state: StoredTables, table: str) -> set[int]:
         return {int(name.rpartition("/")[2]) for name in state.paths if name.startswith(f"{table}/")}
 
-    def _write(self, run: str, paths: dict[str, str], table: str, rows: DataFrame, ranges: Collection[int]) -> None:
+    def _placed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows dealt out by range, each range to a few tasks."""
+        return rows.withColumns({RANGE: self._range(key), PART: F.pmod(F.hash(key), F.lit(FILES))}).repartition(RANGE, PART)
+
+    def _stage(self, run: str, name: str, rows: DataFrame) -> DataFrame:
+        """Rows that a run uses several times, kept beside its tables."""
+        path = self.releases.run_path(run, name)
+        rows.write.option("compression", CODEC).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _write(self, run: str, paths: dict[str, str], table: str, rows: DataFrame, ranges: Collection[int], kept: DataFrame | None = None) -> None:
         """Write ``rows`` in place of what the ranges held. A range goes to a few tasks,
-        so that each writes few files."""
+        so that each writes few files. Stored rows that are ``kept`` lie by range
+        already and are not shuffled."""
         folder, key = self.releases.run_path(run, table), KEYS[table]
-        placed = rows.select(*self.schemas[table].names, self._range(key).alias(RANGE))
-        placed = placed.repartition(RANGE, F.pmod(F.hash(key), F.lit(FILES))) if key else placed.coalesce(1)
-        placed.write.partitionBy(RANGE).parquet(folder)
+        names = self.schemas[table].names
+        if not key:
+            placed = rows.select(*names, self._range(key).alias(RANGE)).coalesce(1)
+        else:
+            placed = (rows if PART in rows.columns else self._placed(rows, key)).select(*names, RANGE)
+            if kept is not None:
+                placed = placed.union(kept.select(*names, self._range(key).alias(RANGE)))
+        placed.write.option("compression", CODEC).partitionBy(RANGE).parquet(folder)
         for at in ranges:
             paths.pop(f"{table}/{at}", None)
         there = self.spark.read.schema(StructType([*self.schemas[table].fields]).add(RANGE, LongType())).parquet(folder)

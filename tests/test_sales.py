@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar.operators import sales
+from shopstar.plans import increment
 from shopstar.plans.increment import IncrementalStar
 from shopstar.rules import LoadWindow
 
@@ -107,6 +108,23 @@ def test_merge_leaves_other_ranges_alone(spark, scratch):
     assert [row[0] for row in fact(star)] == [1, 11, 12]
 
 
+def test_only_landed_orders_are_merged_and_joined_again(spark, scratch, monkeypatch):
+    star = stored_star(spark, scratch)
+    buyer = customers(spark, (7, "Gold", at(1, 1)))
+    star.merge(buyer, orders(spark, *[(i, 7, "P1", 1, "2026-02-01", at(2, 1)) for i in (1, 2, 3, 4)]))
+    written, write = {}, IncrementalStar._write
+
+    def counted(self, run, paths, table, rows, *more):
+        written[table] = rows.count()
+        write(self, run, paths, table, rows, *more)
+
+    monkeypatch.setattr(IncrementalStar, "_write", counted)
+    ids = star.merge(buyer, orders(spark, (2, 7, "P1", 9, "2026-02-01", at(2, 2))))
+    assert (written["orders"], written["fact"]) == (1, 1)
+    assert [r.order_id for r in ids["order_id"].collect()] == [2]
+    assert fact(star) == [(1, "Loaf", 2.0), (2, "Loaf", 18.0), (3, "Loaf", 2.0), (4, "Loaf", 2.0)]
+
+
 @pytest.fixture(scope="module")
 def landed(spark):
     """Made-up records and orders of three days. Some land late, some are tied, some
@@ -147,6 +165,13 @@ def test_merging_day_by_day_equals_one_merge(spark, scratch, landed, from_scratc
     assert contents(star) == from_scratch
 
 
+def test_frequent_order_ids_are_merged_alike(spark, scratch, landed, from_scratch, monkeypatch):
+    monkeypatch.setattr(increment, "FREQUENT", 3)
+    star = stored_star(spark, scratch)
+    star.merge(customers(spark, *landed[0]), orders(spark, *landed[1]))
+    assert contents(star) == from_scratch
+
+
 def test_a_merge_that_stops_is_repeated(spark, scratch, monkeypatch):
     star = stored_star(spark, scratch)
     star.merge(customers(spark, (7, "Gold", at(1, 1))), orders(spark, (10, 8, "P1", 1, "2026-02-01", at(2, 1))))
