@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from shopstar.jobs.inputs import WINDOW, cleaned_customers, cleaned_orders, cleaned_products, dimensions, fact_and_dimensions
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators import marts, merge, star
-from shopstar.operators.cleaning import canonicalize_names
+from shopstar.operators.cleaning import canonicalize_names, date_parts
 from shopstar.operators.entities import ORDER_COLUMNS
 from shopstar.plans import pipeline
-from shopstar.plans.increment import IncrementalStar, StoredTables
+from shopstar.plans.increment import KEYS, IncrementalStar, StoredTables
 from shopstar.sources import landing
 from shopstar.sources.landing import landed_between
 from shopstar.sources.warehouse import materialize, overwrite_table, read_table, run_folder
@@ -140,7 +140,8 @@ def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
 def _incremental_star(spark: SparkSession, folder: str, label: str, names: bool = False) -> tuple[IncrementalStar, DataFrame, DataFrame]:
     """New, empty stored tables, and the cleaned customers and orders to merge into
     them. With ``names``, the fact has canonical product names and feeds marts."""
-    customers, orders = cleaned_customers(spark, folder), cleaned_orders(spark, folder).select(*ORDER_COLUMNS)
+    parts = date_parts(F.col("order_date"), "order", weekday_name=True)  # follow from the date, so they are not stored
+    customers, orders = cleaned_customers(spark, folder), cleaned_orders(spark, folder).select(*[c for c in ORDER_COLUMNS if c not in parts])
     products = cleaned_products(spark, folder)
     if names:
         products = canonicalize_names(products, landing.product_aliases(spark, folder)).select("product_id", "product_name", "sales_price")
@@ -163,22 +164,24 @@ def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     return star_tables.stored().read("fact")
 
 
-def _day_before_and_after(star_tables: IncrementalStar, customers: DataFrame, orders: DataFrame) -> tuple[StoredTables, StoredTables]:
-    """Merge all rows landed before the as-of day, then the day's; both states."""
+def _day_before_and_after(star_tables: IncrementalStar, customers: DataFrame, orders: DataFrame
+                          ) -> tuple[StoredTables, StoredTables, dict[str, DataFrame | None]]:
+    """Merge all rows landed before the as-of day, then the day's; both states, and
+    the ids that the day touched."""
     star_tables.merge(landed_between(customers, None, DAY), landed_between(orders, None, DAY))
     before = star_tables.stored()
-    star_tables.merge(landed_between(customers, DAY, NEXT_DAY), landed_between(orders, DAY, NEXT_DAY))
-    return before, star_tables.stored()
+    ids = star_tables.merge(landed_between(customers, DAY, NEXT_DAY), landed_between(orders, DAY, NEXT_DAY))
+    return before, star_tables.stored(), ids
 
 
 def daily_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored tables from the state before the as-of day to the state
     after it, and report how many rows of each were added and removed."""
-    before, after = _day_before_and_after(*_incremental_star(spark, folder, "daily_increment"))
+    before, after, ids = _day_before_and_after(*_incremental_star(spark, folder, "daily_increment"))
     report = []
     for name, table in {"customer_upsert": "customers", "customer_tier_history": "tier_history", "incremental_fact_merge": "fact"}.items():
         count = lambda state: F.lit(state.read(table).count()).cast("bigint")
-        changes = before.changes(table, after, before.schemas[table].names)
+        changes = before.changes(table, after, before.schemas[table].names, ids[KEYS[table]])
         report.append(changes.select(F.lit(name).alias("table_name"), count(before).alias("rows_before"), "rows_added", "rows_removed", count(after).alias("rows_after")))
     return reduce(DataFrame.unionByName, report)
 
@@ -186,5 +189,5 @@ def daily_increment(spark: SparkSession, folder: str) -> DataFrame:
 def mart_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored marts from the as-of day's changes; every figure before
     and after."""
-    before, after = _day_before_and_after(*_incremental_star(spark, folder, "mart_increment", names=True))
+    before, after, _ = _day_before_and_after(*_incremental_star(spark, folder, "mart_increment", names=True))
     return marts.compare_marts(before.read("marts"), after.read("marts"))
