@@ -32,6 +32,7 @@ REPORTS = {
     "monthly_trend": lambda s, f: analytics.monthly_trend(f, START, END),
     "weekday_sales": lambda s, f: analytics.weekday_sales(f, dim_date(s, START, END)),
     "tier_report": lambda s, f: analytics.tier_report(f, tiers(s)),
+    "tier_analysis": lambda s, f: analytics.tier_analysis(f, tiers(s), START, END),
     "primary_key_check": lambda s, f: quality.primary_key_check({"fact": (f, "order_id")}),
     "revenue_restatement": lambda s, f: sales.revenue_restatement(
         f, tiers(s), s.createDataFrame([("P1", 2.0)], "product_id string, sales_price double"), 2026, END),
