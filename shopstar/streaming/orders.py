@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstar.functions import null_if_missing, parse_mixed_date, read_int, read_long, strip_space
-from shopstar.operators.entities import ORDER_COLUMNS, RatingRule, clean_orders, rating_rule
+from shopstar.functions import clean_text, parse_mixed_date, read_int, read_long
+from shopstar.operators.entities import ORDER_COLUMNS, RatingRule, clean_orders, rating_rule, typed_row
 from shopstar.operators.star import join_known_customers, join_product_price
 from shopstar.sources import schemas
 from shopstar.sources.releases import Releases, read_named_table, replace_table
@@ -87,12 +87,15 @@ def row_level_orders(feed: DataFrame) -> DataFrame:
     """The order cleaning rules that need no whole-column statistic: typed
     ids and quantity, trimmed product key, parsed date; incomplete rows
     dropped."""
-    typed = feed.select(
-        read_long(F.col("order_id")).alias("order_id"),
-        read_long(F.col("customer_id")).alias("customer_id"),
-        strip_space(null_if_missing(F.col("product_id"))).alias("product_id"),
-        read_int(F.col("quantity")).alias("quantity"),
-        parse_mixed_date(F.col("order_date")).alias("order_date"),
+    texts = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
+    typed = feed.select(*[clean_text(c).alias(c) for c in texts]).select(
+        typed_row(
+            read_long("order_id", cleaned=True).alias("order_id"),
+            read_long("customer_id", cleaned=True).alias("customer_id"),
+            read_int("quantity", cleaned=True).alias("quantity"),
+            parse_mixed_date("order_date", cleaned=True).alias("order_date"),
+        ),
+        "product_id",
     )
     return typed.filter(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()

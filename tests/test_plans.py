@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shopstar.jobs import cleaning, quality, reports, star
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators.star import filter_dates, join_known_customers
+from shopstar.sources import landing
 from shopstar.sources.warehouse import write_partitioned_sorted
+from shopstar.streaming.orders import row_level_orders
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -88,3 +90,9 @@ def test_monthly_trend_reads_only_its_columns(spark, data_dir):
     text = plan(reports.monthly_trend(spark, f"{data_dir}/sf0.001"))
     schemas = [line.split("ReadSchema")[1] for line in text.split("\n") if "ReadSchema" in line and "order_date" in line]
     assert schemas and not any(c in s for s in schemas for c in ("order_rating", "ingested_at", "source_file"))
+
+
+def test_feed_rows_are_filtered_by_values_already_parsed(spark, data_dir):
+    text = plan(row_level_orders(landing.raw_orders(spark, f"{data_dir}/sf0.001")))
+    filters = [line for line in text.split("\n") if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
