@@ -56,6 +56,18 @@ def test_clustered_rows_are_found_in_few_places(spark, scratch, share):
     assert max(m.num_rows for m in sizes) < 3 * 200_000 / 64  # the hot values are spread
 
 
+def test_clustered_rows_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(k):
+        computed.add(1)
+        return dt.date(2026, 1, 1 + k % 30), k
+
+    rows = spark.createDataFrame(spark.sparkContext.range(500).map(row), "day date, customer long")
+    write_clustered(rows, scratch, "day", ["customer"], at_most=4)
+    assert computed.value == 500 and spark.read.parquet(scratch).count() == 500
+
+
 def test_bloom_filters_keep_lookups_from_reading_rows(spark, scratch):
     rows = spark.range(100_000).select((F.col("id") * 7919 % 5000).alias("customer"), F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 200).cast("int")).alias("day"))
     write_clustered(rows, scratch, "day", ["customer"], at_most=32)
