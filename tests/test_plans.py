@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstar.jobs import cleaning, quality, reports, star
 from shopstar.jobs.inputs import fact as fact_rows
+from shopstar.operators.entities import order_statistics
 from shopstar.operators.star import filter_dates, join_known_customers
 from shopstar.sources import landing
 from shopstar.sources.warehouse import write_partitioned_sorted
@@ -96,3 +97,8 @@ def test_feed_rows_are_filtered_by_values_already_parsed(spark, data_dir):
     text = plan(row_level_orders(landing.raw_orders(spark, f"{data_dir}/sf0.001")))
     filters = [line for line in text.split("\n") if "Filter" in line]
     assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_rating_statistics_do_not_parse_dates(spark):
+    ratings = spark.createDataFrame([("4",), ("2",), ("43",)], "_order_rating string")
+    assert order_statistics(ratings).asDict() == {"invalid_ratings": 1, "rating_median": 3.0}
