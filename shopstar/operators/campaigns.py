@@ -29,9 +29,10 @@ def buying_history(sales: DataFrame, dates: Sequence[dt.date], ahead: int) -> Da
     """For each date and customer with a sale by then: on how many days they had
     bought, how long ago, and whether they bought in the ``ahead`` days after it.
 
-    Sales are reduced to a customer's buying days first, which the calendar bounds.
+    Sales are reduced to a customer's buying days first, which the calendar bounds. These
+    are dealt out by customer before each is repeated for the dates it counts for.
     """
-    days = sales.select("customer_id", "order_date").distinct()
+    days = sales.select("customer_id", "order_date").distinct().repartition("customer_id")
     each = days.select("*", F.explode(F.lit(list(dates))).alias("score_date")).withColumn("age", F.datediff("score_date", "order_date"))
     past = F.col("age") >= 0
     counts = [F.log1p(F.count_if(past & (F.col("age") < span))).alias(f"days_{span}") for span in SPANS]

@@ -1,10 +1,13 @@
 """Physical plans: native expressions only, pruned scans, pruned partitions."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.jobs import cleaning, quality, reports, star
+from shopstar.jobs import cleaning, quality, reports, sales, star
 from shopstar.jobs.inputs import fact as fact_rows
+from shopstar.operators.campaigns import buying_history
 from shopstar.operators.entities import order_statistics
 from shopstar.operators.star import filter_dates, join_known_customers
 from shopstar.sources import landing
@@ -102,3 +105,15 @@ def test_feed_rows_are_filtered_by_values_already_parsed(spark, data_dir):
 def test_rating_statistics_do_not_parse_dates(spark):
     ratings = spark.createDataFrame([("4",), ("2",), ("43",)], "_order_rating string")
     assert order_statistics(ratings).asDict() == {"invalid_ratings": 1, "rating_median": 3.0}
+
+
+def test_buying_days_need_no_ratings(spark, data_dir):
+    text = plan(sales._buying_days(spark, f"{data_dir}/sf0.001"))
+    schemas = [line.split("ReadSchema")[1] for line in text.split("\n") if "ReadSchema" in line and "order_date" in line]
+    assert schemas and not any(c in s for s in schemas for c in ("order_rating", "source_file"))
+
+
+def test_buying_days_are_shuffled_before_they_are_repeated(spark):
+    days = spark.createDataFrame([(1, dt.date(2026, 1, 5))], "customer_id long, order_date date")
+    text = plan(buying_history(days, [dt.date(2026, 2, 1), dt.date(2026, 3, 1)], 30))
+    assert "Exchange" not in text[:text.index("Generate")]
