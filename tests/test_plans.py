@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shopstar.functions import read_double
 from shopstar.jobs import cleaning, quality, reports, sales, star
 from shopstar.jobs.inputs import fact as fact_rows
 from shopstar.operators.campaigns import buying_history
+from shopstar.operators.cleaning import text_rating_statistics
 from shopstar.operators.entities import order_statistics
 from shopstar.operators.star import filter_dates, join_known_customers
 from shopstar.sources import landing
@@ -107,6 +109,20 @@ def test_rating_statistics_do_not_parse_dates(spark):
     assert order_statistics(ratings).asDict() == {"invalid_ratings": 1, "rating_median": 3.0}
 
 
+def test_repeated_ratings_are_read_once(spark):
+    ratings = spark.createDataFrame([(r,) for r in ["4"] * 5 + ["2"] * 2 + ["1", "43", "43", "x", None]], "_order_rating string")
+    found = text_rating_statistics(ratings, "_order_rating", read_double)
+    assert found.first().asDict() == {"invalid_ratings": 4, "rating_median": 4.0}
+    below = plan(found)
+    assert "RLIKE" not in below[below.rindex("HashAggregate(keys=[_order_rating"):]  # rows are counted before a text is read
+    assert text_rating_statistics(ratings.limit(0), "_order_rating", read_double).first().asDict() == {"invalid_ratings": 0, "rating_median": 3.0}
+
+
+def test_latest_orders_are_cleaned_once(spark, data_dir):
+    text = full_plan(sales._latest_orders(spark, f"{data_dir}/sf0.001"))
+    assert "LeftSemi" in text and "RLIKE" not in text  # both sides read values that are clean already
+
+
 def test_buying_days_need_no_ratings(spark, data_dir):
     text = plan(sales._buying_days(spark, f"{data_dir}/sf0.001"))
     schemas = [line.split("ReadSchema")[1] for line in text.split("\n") if "ReadSchema" in line and "order_date" in line]
